@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+@lru_cache(maxsize=32)
+def of_column(function: Callable[..., Column], column: str, *arguments: Hashable, **options: Hashable) -> Column:
+    """``function(col(column), ...)``, built once for equal arguments.
+
+    A cleaning or search expression takes about a thousand calls into the JVM to build, and jobs need the
+    same one for both extracts and for every batch. Only the expression is remembered, never any data.
+    """
+    return function(F.col(column), *arguments, **options)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

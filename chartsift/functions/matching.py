@@ -52,8 +52,9 @@ def hits_in(text: Column, book: RuleBook, *, context: int = 0, offsets: bool = F
 
 
 def rules_in(text: Column, book: RuleBook) -> Column:
-    """An array with the ``RULE_FIELDS`` of every rule that has a hit."""
-    return let(text, lambda note: F.filter(_candidates(note, book), lambda rule: _has_hit(note, rule)))
+    """An array with the ``rule_id`` and ``concept_term`` of every rule that has a hit."""
+    matching = let(text, lambda note: F.filter(_candidates(note, book), lambda rule: _has_hit(note, rule)))
+    return F.transform(matching, lambda rule: F.struct(rule["rule_id"].alias("rule_id"), rule[LABEL].alias(LABEL)))
 
 
 def labels_in(text: Column, book: RuleBook) -> Column:

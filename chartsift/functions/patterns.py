@@ -8,6 +8,8 @@ from re import _parser as parser
 
 # Ignore case, follow Unicode in case and character classes, and let only LF end a line.
 _JAVA_FLAGS = "(?iUd)"
+# Java also looks for an empty match between the two halves of an emoji, where a split would break it.
+_AT_WHOLE_CHARACTER = r"(?![\x{DC00}-\x{DFFF}])"
 
 _ESCAPE = r"\\(?:N\{[^}]*\}|U[0-9a-fA-F]{8}|0[0-7]{0,2}|[1-3][0-7]{2}|.)"
 _TOKEN = re.compile(
@@ -48,7 +50,9 @@ def java_regex(pattern: str) -> str:
             case _:
                 return ""
 
-    return _JAVA_FLAGS + _TOKEN.sub(respell, pattern)
+    regex = _JAVA_FLAGS + _TOKEN.sub(respell, pattern)
+    can_be_empty = parser.parse(pattern).getwidth()[0] == 0
+    return f"{_AT_WHOLE_CHARACTER}(?:{regex})" if can_be_empty else regex
 
 
 def _java_escape(escape: str) -> str:

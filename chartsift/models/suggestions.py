@@ -62,7 +62,8 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
     frames = checkpoint(frames.where((F.col("wordings") >= _MIN_VARIETY) & ~F.col("lead").rlike(r"(^|[.!?])$")))
 
     fills = checkpoint(_fills(notes, book, frames))
-    phrases = checkpoint(_hit_like_phrases(fills, frames))
+    known = hits.select(F.col("wording").alias("suggestion")).distinct()
+    phrases = _without_fragments(checkpoint(_hit_like_phrases(fills, frames).join(known, "suggestion", "left_anti")))
     affinities = _affinities(fills.join(broadcast_if_small(phrases), "suggestion", "left_semi"), hits)
     options = affinities.join(_near_spellings(phrases, hits), ["suggestion", LABEL], "full").fillna(0.0)
     is_misspelling = F.col("resembles").isNotNull()
@@ -108,11 +109,13 @@ def _fills(notes: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
         .where(F.col("suggestion").rlike(r"\A[\p{L} ]+\z"))
         .groupBy(PATIENT, "lead", "rest")
         .agg(F.min(F.struct("suggestion", "follower")).alias("shortest"))
-        .select(PATIENT, "lead", "shortest.*")
-        .distinct()
+        .select(PATIENT, "lead", "rest", "shortest.*")
     )
-    is_matched = F.size(rules_in(F.col("suggestion"), book)) > 0
-    return with_costly_column(fills, "is_matched", is_matched).where(~F.col("is_matched")).drop("is_matched")
+    # Words that lead up to a hit, as in "nausea on <drug>", need no rule of their own.
+    clause = F.substring_index(F.array_join("rest", " "), ".", 1)
+    is_matched = F.size(rules_in(clause, book)) > 0
+    unmatched = with_costly_column(fills, "is_matched", is_matched).where(~F.col("is_matched"))
+    return unmatched.select(PATIENT, "suggestion", *_FRAME).distinct()
 
 
 def _hit_like_phrases(fills: DataFrame, frames: DataFrame) -> DataFrame:
@@ -132,6 +135,16 @@ def _hit_like_phrases(fills: DataFrame, frames: DataFrame) -> DataFrame:
     return fits.join(patients, "suggestion").where(convincing).drop("leads")
 
 
+def _without_fragments(phrases: DataFrame) -> DataFrame:
+    """Drop the phrases that begin or end a longer phrase which fits its frames better."""
+    text = F.col("suggestion")
+    gaps = F.size(F.split(text, " ")) - 1
+    parts = F.transform(F.sequence(-gaps, gaps), lambda count: F.call_function("substring_index", text, F.lit(" "), count))
+    fragments = phrases.select(F.explode(parts).alias("fragment"), F.col("frame_fit").alias("whole_fit"))
+    is_outdone = (text == F.col("fragment")) & (F.col("frame_fit") <= F.col("whole_fit"))
+    return checkpoint(phrases.join(fragments, is_outdone, "left_anti"))
+
+
 def _affinities(fills: DataFrame, hits: DataFrame) -> DataFrame:
     """Per phrase and label: the ``lift`` among patients with hits, and its z-score as ``evidence``."""
     profiles = checkpoint(hits.groupBy(PATIENT).agg(F.collect_set(LABEL).alias("labels")))

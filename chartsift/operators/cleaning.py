@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.cleaning import clean_text, fired_steps
-from chartsift.functions.expressions import constant
+from chartsift.functions.expressions import constant, of_column
 from chartsift.operators.partitioning import spread
 from chartsift.rules import CleaningStep, RuleBook
 from chartsift.schema import TEXT
@@ -18,7 +18,7 @@ def cleaned_text(book: RuleBook) -> Column:
     """``note_text`` after the book's cleaning; never null."""
     if book.cleaner is not None:
         return F.coalesce(book.cleaner(F.col(TEXT)), F.lit(""))
-    return clean_text(F.col(TEXT), book.cleaning)
+    return of_column(clean_text, TEXT, book.cleaning)
 
 
 def clean(notes: DataFrame, book: RuleBook) -> DataFrame:
@@ -33,6 +33,6 @@ def cleaning_tally(notes: DataFrame, steps: Sequence[CleaningStep], by: Sequence
     accumulators they stay right when tasks are retried.
     """
     patterns = constant({str(step.step): step.pattern for step in steps}, "map<string, string>")
-    fired = spread(notes).select(*by, F.explode(fired_steps(F.col(TEXT), steps)).alias("step"))
+    fired = spread(notes).select(*by, F.explode(of_column(fired_steps, TEXT, tuple(steps))).alias("step"))
     pattern = patterns[F.col("step").cast("string")].alias("pattern")
     return fired.groupBy(*by, pattern).agg(F.count("*").alias("frequency"))

@@ -48,10 +48,14 @@ class Cohort:
         members = F.broadcast(members) if self._is_small else members.distinct()
         return rows.join(members, F.col(key).eqNullSafe(F.col("cohort_member")), "left_semi")
 
-    def search(self, history: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply a row-by-row ``search`` to the members' historical notes without shuffling their text.
+    def search(
+        self, history: DataFrame, search: Callable[..., DataFrame], book: RuleBook, **options: object
+    ) -> DataFrame:
+        """Apply a ``search`` such as ``annotate`` to the members' historical notes, and keep text out of joins.
 
         A cohort that fits a broadcast drops the other notes before they are searched. A larger one
         needs a shuffle join, and there it is cheaper to search first and shuffle only the findings.
         """
-        return search(self.select(history)) if self._is_small else self.select(search(history))
+        if self._is_small:
+            return search(self.select(history), book, **options)
+        return self.select(search(history, book, **options))

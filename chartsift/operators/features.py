@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.frames import union_all
 from chartsift.operators.history import drop_own_encounter, keep_in_window
-from chartsift.operators.hits import annotate, labelled, matched_rules, under_every_label, unnest_hits, with_hits
+from chartsift.operators.hits import annotate, hit_notes, labelled, matched_rules, under_every_label, unnest_hits
 from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT
 from chartsift.storage.scratch import checkpoint
@@ -68,21 +68,20 @@ def build_features(
     def apply_mode(hits: DataFrame) -> DataFrame:
         return under_every_label(hits, book) if label_mode == "all" else hits
 
-    def notes_with_hits(notes: DataFrame, rules: RuleBook = book) -> DataFrame:
-        return with_hits(notes, rules, context=context).where(F.size("hits") > 0)
-
     if context:
         # Hits stay nested in the checkpoints, so that a note's text is kept once and not once per hit.
-        index_hits = apply_mode(unnest_hits(checkpoint(notes_with_hits(index_notes, book.labelled()))))
+        index_hits = unnest_hits(checkpoint(hit_notes(index_notes, book.labelled(), context=context)))
     else:
-        index_hits = apply_mode(annotate(index_notes, book.labelled()))
+        index_hits = annotate(index_notes, book.labelled())
+    index_hits = apply_mode(index_hits)
     nlp_index = checkpoint(index_table(index_hits))
     cohort = Cohort(nlp_index)
 
     if context:
-        history_hits = apply_mode(unnest_hits(checkpoint(cohort.search(history, notes_with_hits))))
+        history_hits = unnest_hits(checkpoint(cohort.search(history, hit_notes, book, context=context)))
     else:
-        history_hits = apply_mode(cohort.search(history, lambda notes: matched_rules(notes, book)))
+        history_hits = cohort.search(history, matched_rules, book)
+    history_hits = apply_mode(history_hits)
     mentions = checkpoint(history_hits.select(*MENTION_COLUMNS).distinct())
 
     nlp_regex = regex_table(index_hits, history_hits) if context else None
@@ -109,7 +108,7 @@ def model_table(history_hits: DataFrame) -> DataFrame:
 
 def cohort_model_table(cohort: Cohort, history: DataFrame, book: RuleBook) -> DataFrame:
     """``nlp_model`` alone, searching only the notes and rules that can contribute to it."""
-    return model_table(cohort.search(drop_own_encounter(history), lambda notes: matched_rules(notes, book.labelled())))
+    return model_table(cohort.search(drop_own_encounter(history), matched_rules, book.labelled()))
 
 
 def positive_table(history_hits: DataFrame, cohort_history: DataFrame) -> DataFrame:

@@ -1,29 +1,31 @@
 """Annotate notes: clean them, search them and label what is found.
 
-The rules are part of the plan, so all of this happens in the task that reads the note.
+The rules are part of the plan, so a large table is searched by the very tasks that read it, and only
+the findings ever reach a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import constant
+from chartsift.functions.expressions import constant, of_column
 from chartsift.functions.matching import RULE_FIELDS, hits_in, labels_in, rule_fields, rules_in
-from chartsift.operators.cleaning import clean
+from chartsift.operators.cleaning import clean, cleaned_text
 from chartsift.operators.frames import small_table, with_costly_column
+from chartsift.operators.partitioning import core_count, has_few_splits
 from chartsift.rules import Rule, RuleBook
-from chartsift.schema import LABEL, TEXT
+from chartsift.schema import INDEX_ENCOUNTER, LABEL, TEXT
 
 
 def annotate(notes: DataFrame, book: RuleBook, *, context: int = 0, offsets: bool = False) -> DataFrame:
-    """One row per hit: the cleaned note's columns and the fields described at ``hits_in``.
+    """One row per hit: the note's columns other than its text, and the fields described at ``hits_in``.
 
     ``concept_term`` is null where the rule earns no label.
     """
-    return clean(notes, book).select("*", F.inline(hits_in(F.col(TEXT), book, context=context, offsets=offsets)))
+    return unnest_hits(with_hits(notes, book, context=context, offsets=offsets))
 
 
 def matched_rules(notes: DataFrame, book: RuleBook) -> DataFrame:
@@ -31,23 +33,33 @@ def matched_rules(notes: DataFrame, book: RuleBook) -> DataFrame:
 
     Cheaper than ``annotate``, because each rule's search stops at its first hit.
     """
-    found = clean(notes, book).withColumn("rule", F.explode(rules_in(F.col(TEXT), book)))
-    return found.select("*", "rule.rule_id", f"rule.{LABEL}").drop("rule", TEXT)
+    return with_rules(notes, book).select("*", F.inline("rules")).drop("rules")
 
 
-def with_hits(notes: DataFrame, book: RuleBook, *, context: int = 0) -> DataFrame:
-    """Every note, cleaned, with its hits in the array column ``hits``."""
-    return with_costly_column(clean(notes, book), "hits", hits_in(F.col(TEXT), book, context=context))
+def with_hits(notes: DataFrame, book: RuleBook, *, context: int = 0, offsets: bool = False) -> DataFrame:
+    """Every note with the array ``hits`` in place of its text."""
+    return _with_findings(notes, book, "hits", hits_in, context=context, offsets=offsets)
 
 
-def unnest_hits(notes: DataFrame) -> DataFrame:
-    """One row per element of ``hits``."""
-    return notes.select("*", F.inline("hits")).drop("hits")
+def with_rules(notes: DataFrame, book: RuleBook) -> DataFrame:
+    """Every note with the array ``rules``, the ids and labels of the rules that match, in place of its text."""
+    return _with_findings(notes, book, "rules", rules_in)
 
 
 def with_labels(notes: DataFrame, book: RuleBook) -> DataFrame:
-    """Every note with the array ``labels``, its distinct labels, in place of the text."""
-    return with_costly_column(clean(notes, book), "labels", labels_in(F.col(TEXT), book)).drop(TEXT)
+    """Every note with the array ``labels``, its distinct labels, in place of its text."""
+    return _with_findings(notes, book, "labels", labels_in)
+
+
+def hit_notes(notes: DataFrame, book: RuleBook, *, context: int = 0) -> DataFrame:
+    """The notes that have a hit, with their cleaned text and the array ``hits``."""
+    hits = of_column(hits_in, TEXT, book, context=context)
+    return with_costly_column(clean(notes, book), "hits", hits).where(F.size("hits") > 0)
+
+
+def unnest_hits(notes: DataFrame) -> DataFrame:
+    """One row per element of ``hits``."""
+    return notes.select("*", F.inline("hits")).drop("hits")
 
 
 def labelled(hits: DataFrame) -> DataFrame:
@@ -91,3 +103,19 @@ def rule_table(spark: SparkSession, book: RuleBook) -> DataFrame:
 def label_table(spark: SparkSession, book: RuleBook) -> DataFrame:
     """The book's labels, for reports that must list labels without hits too."""
     return small_table(spark, [{LABEL: name} for name in book.label_names], f"{LABEL} string")
+
+
+def _with_findings(
+    notes: DataFrame, book: RuleBook, name: str, search: Callable[..., Column], **options: object
+) -> DataFrame:
+    findings = of_column(search, TEXT, book, **options)
+    if INDEX_ENCOUNTER not in notes.columns or not has_few_splits(notes):
+        return with_costly_column(clean(notes, book), name, findings).drop(TEXT)
+
+    # A small input has to be dealt out to the cores anyway. History repeats a note for every index encounter
+    # that follows it, so dealing it out by text lets each text be searched only once.
+    digest = F.coalesce(F.sha2(TEXT, 256), F.lit(""))
+    dealt = notes.withColumn("digest", digest).repartition(core_count(notes.sparkSession), "digest")
+    texts = dealt.select("digest", TEXT).distinct().withColumn(TEXT, cleaned_text(book))
+    found = with_costly_column(texts, name, findings).drop(TEXT)
+    return dealt.drop(TEXT).join(found.hint("merge"), "digest").drop("digest")

@@ -29,13 +29,13 @@ def spread(rows: DataFrame) -> DataFrame:
     Text work costs far more per byte than reading does, so a small input is worth one shuffle.
     A large input already has enough splits and is returned as it is.
     """
-    if rows.isStreaming:
-        return rows
     return rows.repartition(core_count(rows.sparkSession)) if has_few_splits(rows) else rows
 
 
 def has_few_splits(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` may give fewer busy tasks than there are cores."""
+    if rows.isStreaming:
+        return False
     spark = rows.sparkSession
     cores = core_count(spark)
     # The JVM array can be measured without copying a large table's file names to Python.

@@ -62,7 +62,7 @@ def nlp_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Warehouse(spark, data_dir)
     book, history = site.rule_book(), site.historical_notes()
     cohort = Cohort.find(site.index_notes(), book)
-    return positive_table(cohort.search(history, lambda notes: matched_rules(notes, book)), cohort.select(history))
+    return positive_table(cohort.search(history, matched_rules, book), cohort.select(history))
 
 
 def nlp_positive_primary_care(spark: SparkSession, data_dir: str, department: str = "primary_care") -> DataFrame:
@@ -73,7 +73,7 @@ def nlp_positive_primary_care(spark: SparkSession, data_dir: str, department: st
     history = drop_own_encounter(keep_in_window(site.historical_notes()))
     visits = site.table("encounters").where(F.lower(F.trim("department")) == department).select(ENCOUNTER)
     counts = (
-        cohort.search(history, lambda notes: matched_rules(notes, book))
+        cohort.search(history, matched_rules, book)
         .join(visits, ENCOUNTER, "left_semi")
         .groupBy(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER))
         .agg(F.count_distinct("note_date").alias("note_count"))
@@ -114,7 +114,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     book, index_notes, history = site.rule_book(), site.index_notes(), site.historical_notes()
     index_hits = checkpoint(annotate(index_notes, book.labelled()).select(ENCOUNTER, "note_date", LABEL, "capture"))
     cohort = Cohort(index_hits)
-    history_hits = checkpoint(cohort.search(history, lambda notes: annotate(notes, book)).select(*MENTION_COLUMNS))
+    history_hits = checkpoint(cohort.search(history, annotate, book).select(*MENTION_COLUMNS))
     tables = FeatureTables(
         positive_table(history_hits, cohort.select(history)),
         model_table(history_hits),

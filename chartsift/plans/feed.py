@@ -10,7 +10,7 @@ from chartsift.operators.features import features_from_hits, model_table
 from chartsift.operators.hits import unnest_hits, with_hits, with_labels
 from chartsift.operators.revisions import current_notes, revision_periods
 from chartsift.plans.feature_job import Destination, publish_tables
-from chartsift.schema import HISTORICAL, INDEX, LABEL, TEXT, required_columns
+from chartsift.schema import HISTORICAL, INDEX, LABEL, required_columns
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.outputs import new_stamp, write_parquet
 from chartsift.storage.scratch import checkpoint, output_folder
@@ -36,7 +36,7 @@ def features_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     site = Warehouse(spark, data_dir)
     windows = index_windows(site.table("encounters"))
-    notes = checkpoint(current_notes(with_hits(site.table("note_feed"), site.rule_book()).drop(TEXT, "filed_at")))
+    notes = checkpoint(current_notes(with_hits(site.table("note_feed"), site.rule_book()).drop("filed_at")))
     history = checkpoint(historical_extract(windows, notes))
     tables = features_from_hits(unnest_hits(index_extract(windows, notes)), unnest_hits(history), history)
     return publish_tables(tables, Destination(output_folder(spark, out_dir, "feed-features")), new_stamp()).stacked()

@@ -29,10 +29,12 @@ class NoteTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = MergeTable(spark, folder, f"{_NOTE_IDENTITY}, note_text string", ["note_id"], version="revision")
 
+    def has(self, delivery: str) -> bool:
+        return self._table.has(delivery)
+
     def merge(self, delivery: str, messages: DataFrame) -> None:
         """Insert, update and delete notes, unless a delivery of that name has been merged before."""
-        if not self._table.has(delivery):
-            self._table.merge(delivery, newest(messages))
+        self._table.merge(delivery, newest(messages))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -149,15 +151,20 @@ class LabelRegister:
 def merge_note_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored notes table, one month of filing at a time, and return the live notes.
 
-    Started again on the same ``out_dir``, the job continues with the first month that is not merged.
+    Started again on the same ``out_dir``, the job skips the months that it has merged, unless they have
+    gained messages since.
     """
     table = NoteTable(spark, output_folder(spark, out_dir, "notes"))
     feed = Warehouse(spark, data_dir).table("note_feed")
-    # One pass sorts the feed into deliveries, so that each merge reads only its own month.
+    dated = feed.withColumn("month", F.date_format("filed_at", "yyyy-MM"))
+    deliveries = {month: f"{month}_{count}" for month, count in sorted(dated.groupBy("month").count().collect())}
+    pending = [month for month, delivery in deliveries.items() if not table.has(delivery)]
+
+    # One pass sorts the pending messages by month, so that each merge reads only its own.
     inbox = output_folder(spark, None, "deliveries")
-    feed.withColumn("month", F.date_format("filed_at", "yyyy-MM")).write.partitionBy("month").parquet(inbox)
-    for delivery in files.list_names(spark, inbox):
-        table.merge(delivery, spark.read.schema(feed.schema).parquet(files.join(inbox, delivery)))
+    dated.where(F.col("month").isin(pending)).write.partitionBy("month").parquet(inbox)
+    for month in pending:
+        table.merge(deliveries[month], spark.read.schema(feed.schema).parquet(files.join(inbox, f"month={month}")))
     return table.read()
 
 

@@ -10,7 +10,7 @@ from chartsift.operators.cohort import Cohort
 from chartsift.operators.extracts import index_windows
 from chartsift.operators.hits import annotate, earned_labels, unnest_hits, with_hits
 from chartsift.operators.revisions import current_notes
-from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT
+from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT
 from chartsift.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def annotate_cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort history's hits, counted per note, rule and wording, with every label that each could earn."""
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
-    hits = Cohort.find(site.index_notes(), book).search(site.historical_notes(), lambda notes: annotate(notes, book))
+    hits = Cohort.find(site.index_notes(), book).search(site.historical_notes(), annotate, book)
     columns = [INDEX_ENCOUNTER, "note_id", "rule_id", "capture", "concept", "term"]
     counted = hits.groupBy(*columns, LABEL).agg(F.count("*").alias("occurrences"))
     return counted.select(*columns, F.array_join(earned_labels(book), ",").alias("all_labels"), LABEL, "occurrences")
@@ -56,7 +56,7 @@ def attach_hits_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit in the feed's current notes, under every flagged encounter whose window holds the note."""
     site = Warehouse(spark, data_dir)
     # Searching before revisions are resolved costs a few superseded notes, but keeps all text out of the shuffle.
-    notes = current_notes(with_hits(site.table("note_feed"), site.rule_book()).drop(TEXT, ENCOUNTER, "filed_at"))
+    notes = current_notes(with_hits(site.table("note_feed"), site.rule_book()).drop(ENCOUNTER, "filed_at"))
     attached = attach_in_window(index_windows(site.table("encounters")), unnest_hits(notes))
     days_before = F.datediff("enc_date", "note_date").alias("days_before")
     return attached.select(

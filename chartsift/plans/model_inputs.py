@@ -73,7 +73,7 @@ def feature_evidence(spark: SparkSession, data_dir: str, context: int = 40) -> D
     site = Warehouse(spark, data_dir)
     book = site.rule_book().labelled()
     hits = Cohort.find(site.index_notes(), book).search(
-        drop_own_encounter(site.historical_notes()), lambda notes: annotate(notes, book, context=context, offsets=True)
+        drop_own_encounter(site.historical_notes()), annotate, book, context=context, offsets=True
     )
     key = [INDEX_ENCOUNTER, "note_date", LABEL]
     evidence = hits.groupBy(*key).agg(

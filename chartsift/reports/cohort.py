@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import let
+from chartsift.functions.expressions import let, of_column
 from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import Cohort, cohort_ids
 from chartsift.operators.extracts import flagged_encounters
-from chartsift.operators.frames import with_costly_column
 from chartsift.operators.history import is_own_encounter
+from chartsift.operators.hits import with_rules
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, TEXT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.scratch import checkpoint
@@ -25,16 +25,14 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
 
-    def furthest(index_rows: DataFrame) -> DataFrame:
-        return index_rows.groupBy(ENCOUNTER).agg(F.max("reached").alias("reached"))
+    def furthest(rows: DataFrame) -> DataFrame:
+        return rows.toDF(ENCOUNTER, "reached").groupBy(ENCOUNTER).agg(F.max("reached").alias("reached"))
 
-    def history_stages(notes: DataFrame) -> DataFrame:
-        return with_costly_column(clean(notes, book), "reached", let(rules_in(F.col(TEXT), book), _history_stage))
-
-    index_notes = clean(site.index_notes().dropna(subset=ENCOUNTER), book)
-    at_index = checkpoint(furthest(index_notes.withColumn("reached", let(rules_in(F.col(TEXT), book), _index_stage))))
+    index_notes = clean(site.index_notes().where(F.col(ENCOUNTER).isNotNull()), book)
+    at_index = checkpoint(furthest(index_notes.select(ENCOUNTER, let(of_column(rules_in, TEXT, book), _index_stage))))
     cohort = Cohort(at_index.where(F.col("reached") == _STAGE_NO["in_cohort"]))
-    in_history = cohort.search(site.historical_notes(), history_stages).select(INDEX_ENCOUNTER, "reached")
+    history = cohort.search(site.historical_notes(), with_rules, book)
+    in_history = history.select(INDEX_ENCOUNTER, _history_stage(F.col("rules")))
 
     rows = [
         F.struct(

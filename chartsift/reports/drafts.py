@@ -38,7 +38,7 @@ def compare_editions(index_notes: DataFrame, history: DataFrame, current: RuleBo
 
     index_hits = annotate(index_notes, both.with_rules(rule for rule in both.rules if rule.pattern in admitting))
     index_hits = checkpoint(index_hits.select(ENCOUNTER, "note_date", "rule_id", "capture").distinct())
-    history_hits = Cohort(index_hits).search(history, lambda notes: matched_rules(notes, both))
+    history_hits = Cohort(index_hits).search(history, matched_rules, both)
     history_hits = checkpoint(history_hits.select(PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", "rule_id").distinct())
 
     def tables(book: RuleBook) -> DataFrame:

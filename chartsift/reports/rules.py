@@ -76,7 +76,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     members = members.select(ENCOUNTER, sole_rule.alias("member_rule"))
     model_rows = (
         Cohort(index_rows)
-        .search(drop_own_encounter(site.historical_notes()), lambda notes: matched_rules(notes, searched))
+        .search(drop_own_encounter(site.historical_notes()), matched_rules, searched)
         .groupBy(INDEX_ENCOUNTER, "note_date", LABEL)
         .agg(*extremes)
         .join(members, F.col(INDEX_ENCOUNTER).eqNullSafe(F.col(ENCOUNTER)))

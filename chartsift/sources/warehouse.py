@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartsift.operators.frames import by_dataset, union_all
+from chartsift.operators.frames import by_dataset
 from chartsift.operators.partitioning import core_count, has_few_splits
 from chartsift.rules import CleaningStep, LabelRule, Rule, RuleBook
+from chartsift.schema import InputError
 from chartsift.sources.rule_files import accepted_rules, collect_configuration
 from chartsift.storage import files
 
@@ -38,6 +38,8 @@ SCHEMAS = {
     "draft_rule_lines": "line_no bigint, line_text string",
 }
 
+_RULE_TABLES = {"regex_rules": Rule, "label_rules": LabelRule, "cleaning_rules": CleaningStep}
+
 # How much input a micro-batch takes per core, so that a backlog is worked off in bounded steps.
 _STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -78,16 +80,19 @@ class Warehouse:
 
     def rule_book(self, *, rules: bool = True, labels: bool = True, cleaning: bool = True) -> RuleBook:
         """The site's rule tables, fetched in one job. A part that is switched off is left empty."""
-        wanted = {"regex_rules": rules, "label_rules": labels, "cleaning_rules": cleaning}
-        tables = (self.table(name).select(F.struct("*").alias(name)) for name in wanted if wanted[name])
-        rows = collect_configuration(union_all(tables))
-
-        def entries(name: str, entry_type: type) -> list:
-            return [entry_type(*row[name]) for row in rows if wanted[name] and row[name] is not None]
-
-        return RuleBook(
-            entries("regex_rules", Rule), entries("label_rules", LabelRule), entries("cleaning_rules", CleaningStep)
-        )
+        wanted = [name for name, is_wanted in zip(_RULE_TABLES, (rules, labels, cleaning)) if is_wanted]
+        # Read with the columns of all three tables, a row has values only in those of its own.
+        columns = dict.fromkeys(column for name in _RULE_TABLES for column in SCHEMAS[name].split(", "))
+        rows = collect_configuration(self.spark.read.schema(", ".join(columns)).parquet(*map(self.path, wanted)))
+
+        def entries(entry_type: type) -> list:
+            candidates = (entry_type(*(row[name] for name in entry_type._fields)) for row in rows)
+            return [entry for entry in candidates if None not in entry]
+
+        parts = [entries(entry_type) for entry_type in _RULE_TABLES.values()]
+        if incomplete := len(rows) - sum(map(len, parts)):
+            raise InputError(f"{incomplete} rows of {', '.join(wanted)} have missing values")
+        return RuleBook(*parts)
 
     def draft_rules(self) -> list[Rule]:
         """The usable lines of the next edition of the rule file."""

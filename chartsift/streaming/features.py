@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.matching import rules_in
-from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import Cohort, cohort_ids
 from chartsift.operators.features import index_table, model_table
-from chartsift.operators.frames import with_costly_column
-from chartsift.operators.hits import annotate, matched_rules
-from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, PATIENT, TEXT
+from chartsift.operators.hits import annotate, matched_rules, with_rules
+from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, PATIENT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.tables import DELETED, MergeTable
 from chartsift.streaming.runner import StreamRun
@@ -49,17 +46,13 @@ def stream_nlp_positive(
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
     identified = F.col(PATIENT).isNotNull() & F.col(INDEX_ENCOUNTER).isNotNull()
-
-    def mark(notes: DataFrame) -> DataFrame:
-        counts = identified & (F.size(rules_in(F.col(TEXT), book)) > 0)
-        return with_costly_column(clean(notes, book), "counts", counts)
-
     # Every note feeds its encounter's zero row, which has no patient. A note that counts also feeds
     # its patient's row, and retires the zero row for good.
     patients = F.array_distinct(F.array(F.lit(None), F.when(F.col("counts"), F.col(PATIENT))))
     facts = (
         Cohort.find(site.index_notes(), book)
-        .search(site.stream("historical_notes"), mark)
+        .search(site.stream("historical_notes"), with_rules, book)
+        .withColumn("counts", identified & (F.size("rules") > 0))
         .select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), F.explode(patients).alias(PATIENT), "counts", "note_date")
         .withColumn("note_date", F.when(F.col(PATIENT).isNotNull(), F.col("note_date")))
         .dropDuplicates()

@@ -24,7 +24,7 @@ def stream_annotate_notes(
 ) -> DataFrame:
     """Log the labelled hits of every revision once. Later edits and deletions withdraw nothing."""
     site = Warehouse(spark, data_dir)
-    messages = with_hits(_written_notes(site), site.rule_book().labelled()).drop(TEXT).where(F.size("hits") > 0)
+    messages = with_hits(_written_notes(site), site.rule_book().labelled()).where(F.size("hits") > 0)
     hits = unnest_hits(messages.dropDuplicates(_MESSAGE_KEY))
     rows = hits.select(*_MESSAGE_KEY, "rule_id", "hit_pos", PATIENT, ENCOUNTER, "note_date", "capture", LABEL)
     return StreamRun.at(spark, out_dir, "hit-stream", interval).append(rows, "hits")

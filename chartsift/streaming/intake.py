@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.schema import NOTE_COLUMNS
 from chartsift.sources.deliveries import bad_records, check_headers, good_records
 from chartsift.sources.warehouse import Warehouse
+from chartsift.storage import files
 from chartsift.storage.outputs import run_together
 from chartsift.storage.tables import AppendTable
 from chartsift.streaming.runner import StreamRun
@@ -21,31 +24,40 @@ _LEDGER_COLUMNS = (
 )
 
 
+class IntakeTables(NamedTuple):
+    """Good records, bad records with their reasons, and one ledger row per file."""
+
+    notes: AppendTable
+    quarantine: AppendTable
+    ledger: AppendTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> IntakeTables:
+        columns = (_NOTES_COLUMNS, _QUARANTINE_COLUMNS, _LEDGER_COLUMNS)
+        return cls(*(AppendTable(spark, files.join(folder, name), ddl) for name, ddl in zip(cls._fields, columns)))
+
+    def take_in(self, batch: str, deliveries: DataFrame) -> None:
+        """Store a batch of deliveries. A file enters the ledger only after its records are stored."""
+        writes = [
+            lambda: self.notes.append(batch, good_records(deliveries)),
+            lambda: self.quarantine.append(batch, bad_records(deliveries)),
+        ]
+        run_together(deliveries.sparkSession, writes)
+        stored = self.notes.read_last_batch(), self.quarantine.read_last_batch()
+        self.ledger.append(batch, _entries(check_headers(deliveries), *stored))
+
+
 def stream_load_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append good records to ``notes`` and bad ones to ``quarantine``, and return the ``ledger`` of files.
+    """Append arriving files to the ``IntakeTables`` in ``out_dir``, and return the ledger.
 
-    The stored ledger also gives each rejected file's name and missing columns. A file enters it only
-    after its records are stored.
+    The stored ledger also gives each file's name and, if it was rejected for them, its missing columns.
     """
     run = StreamRun.at(spark, out_dir, "intake-stream", interval)
-    notes = AppendTable(spark, run.path("notes"), _NOTES_COLUMNS)
-    quarantine = AppendTable(spark, run.path("quarantine"), _QUARANTINE_COLUMNS)
-    ledger = AppendTable(spark, run.path("ledger"), _LEDGER_COLUMNS)
-
-    def take_in(batch: str, deliveries: DataFrame) -> None:
-        run_together(
-            spark,
-            [
-                lambda: notes.append(batch, good_records(deliveries)),
-                lambda: quarantine.append(batch, bad_records(deliveries)),
-            ],
-        )
-        ledger.append(batch, _entries(check_headers(deliveries), notes.read_last_batch(), quarantine.read_last_batch()))
-
-    run.each_batch(Warehouse(spark, data_dir).stream("export_files"), take_in)
-    return ledger.read().drop("file_name", "dataset", "missing_columns")
+    tables = IntakeTables.at(spark, run.folder)
+    run.each_batch(Warehouse(spark, data_dir).stream("export_files"), tables.take_in)
+    return tables.ledger.read().drop("file_name", "dataset", "missing_columns")
 
 
 def _entries(checks: DataFrame, good: DataFrame, bad: DataFrame) -> DataFrame:
