@@ -13,6 +13,7 @@ from chartsift.schema import InputError
 from chartsift.session import get_session
 from chartsift.sources.database import Database
 from chartsift.sources.notes import read_notes
+from chartsift.sources.options import InputOptions
 from chartsift.sources.rule_files import read_rules
 from chartsift.sources.warehouse import Warehouse
 
@@ -27,6 +28,7 @@ __all__ = [
     "FeatureRun",
     "FeatureTables",
     "InputError",
+    "InputOptions",
     "LabelRule",
     "Rule",
     "RuleBook",

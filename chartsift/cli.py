@@ -16,6 +16,7 @@ from chartsift.rules import STANDARD_LABEL_RULES, RuleBook
 from chartsift.schema import InputError
 from chartsift.session import get_session
 from chartsift.sources.database import Database, TableExistsError
+from chartsift.sources.options import InputOptions
 from chartsift.sources.rule_files import read_cleaning_steps, read_label_rules, read_rules
 
 
@@ -23,8 +24,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser = argparse.ArgumentParser(
         prog="chartsift",
         description="Build mental-health feature tables from clinical notes.",
-        epilog="@FILE reads further arguments from FILE, one per line.",
-        fromfile_prefix_chars="@",
+        epilog="@FILE or !FILE reads further arguments from FILE, one per line.",
+        fromfile_prefix_chars="@!",
     )
     sources = "a CSV or SAS file, a folder of them, a Parquet table or a database table"
 
@@ -33,6 +34,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     inputs.add_argument("-s", "--historical-dataset", required=True, help="notes of the year before each of them")
     inputs.add_argument("--in-connection-string", metavar="JDBC_URL", help="the database that holds input tables")
     inputs.add_argument("--strict", action="store_true", help="fail on a bad CSV record instead of setting it aside")
+    inputs.add_argument("--text-ids", action="store_true", help="patient and encounter ids in files are not numbers")
+    inputs.add_argument("--date-format", metavar="PATTERN", help="how dates are written, such as ddMMMyyyy")
 
     rules = parser.add_argument_group("rules")
     rules.add_argument("-r", "--regex-file", required=True, help="tab-separated lines: concept, term, pattern")
@@ -77,7 +80,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> FeatureRun:
         book,
         destination,
         source_database=Database(options.in_connection_string) if options.in_connection_string else None,
-        strict=options.strict,
+        input_options=InputOptions(options.strict, options.text_ids, options.date_format),
         context=options.include_context,
         label_mode=options.label_mode,
         enforce_window=options.enforce_window,

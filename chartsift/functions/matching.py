@@ -2,6 +2,7 @@
 
 Every function here works within one row, so searching needs no join and no shuffle. Each rule
 is searched by itself, ignoring case, left to right and without overlaps. Empty matches are no hits.
+The text is read once per rule that might match, so pass a plain column and not a costly expression.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from chartsift.schema import LABEL
 
 RULE_FIELDS = f"rule_id bigint, concept string, term string, {LABEL} string"
 
+# With more rules than this, a trip through Python costs much less than scanning for each rule's keywords.
+_MANY_RULES = 100
+
 
 def rule_fields(rule: Rule, book: RuleBook) -> dict[str, object]:
     """The values of ``RULE_FIELDS``: what a hit inherits from its rule."""
@@ -31,7 +35,7 @@ def hits_in(text: Column, book: RuleBook, *, context: int = 0, offsets: bool = F
     if context < 0:
         raise ValueError(f"context must not be negative, got {context}")
 
-    def hits_of(note: Column, rule: Column) -> Column:
+    def hits_of(rule: Column) -> Column:
         def hit(position: Column, *match: Column) -> Column:
             inherited = [rule[name].alias(name) for name in ("rule_id", "concept", "term", LABEL)]
             return F.struct(*inherited, position.alias("hit_pos"), *match)
@@ -45,15 +49,15 @@ def hits_in(text: Column, book: RuleBook, *, context: int = 0, offsets: bool = F
             return let(sums_before(F.transform(pieces, F.length)), lambda starts: located(pieces, starts))
 
         if context or offsets:
-            return let(_cut_at_matches(note, rule["regex"]), located_with_offsets if offsets else located)
-        return F.transform(_captures(note, rule), lambda capture, position: hit(position, capture.alias("capture")))
+            return let(_cut_at_matches(text, rule["regex"]), located_with_offsets if offsets else located)
+        return F.transform(_captures(text, rule), lambda capture, position: hit(position, capture.alias("capture")))
 
-    return let(text, lambda note: F.flatten(F.transform(_candidates(note, book), lambda rule: hits_of(note, rule))))
+    return F.flatten(F.transform(_candidates(text, book), hits_of))
 
 
 def rules_in(text: Column, book: RuleBook) -> Column:
     """An array with the ``rule_id`` and ``concept_term`` of every rule that has a hit."""
-    matching = let(text, lambda note: F.filter(_candidates(note, book), lambda rule: _has_hit(note, rule)))
+    matching = F.filter(_candidates(text, book), lambda rule: _has_hit(text, rule))
     return F.transform(matching, lambda rule: F.struct(rule["rule_id"].alias("rule_id"), rule[LABEL].alias(LABEL)))
 
 
@@ -77,7 +81,8 @@ def snippet() -> Column:
 
 
 def _candidates(text: Column, book: RuleBook) -> Column:
-    return plausible_patterns(text, [(rule.pattern, rule_fields(rule, book)) for rule in book.rules], RULE_FIELDS)
+    entries = [(rule.pattern, rule_fields(rule, book)) for rule in book.rules]
+    return plausible_patterns(text, entries, RULE_FIELDS, in_one_pass=len(entries) > _MANY_RULES)
 
 
 def _captures(text: Column, rule: Column) -> Column:

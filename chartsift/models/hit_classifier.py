@@ -55,7 +55,7 @@ def train_classifier(reviews: DataFrame) -> LogisticRegressionModel:
     number = F.array_position(F.lit(list(VERDICTS)), F.col("verdict")) - 1
     decided = reviews.withColumn("label", number).where(F.col("label") >= 0)
     examples = training.with_blank_examples(decided, "label", len(VERDICTS), dict.fromkeys(_PASSAGE, ""))
-    regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(family="multinomial", regParam=0.05, maxIter=25, tol=1e-3)
     return regression.fit(_with_features(spread(examples)))
 
 

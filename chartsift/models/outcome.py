@@ -75,7 +75,7 @@ def predict_encounter_outcome(
     book = site.rule_book()
     tables = build_features(site.index_notes(), site.historical_notes(), book)
     names, inputs = _risk_inputs(tables, site.table("encounters"), book.label_names)
-    cases = checkpoint(training.with_outcomes(inputs, site.table("encounters"), site.table("encounter_outcomes"), cutoff))
+    cases = checkpoint(training.with_outcomes(inputs, site, cutoff))
 
     features = array_to_vector(F.col("inputs"))
     examples = training.with_blank_examples(

@@ -5,17 +5,16 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.models import training
-from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import cohort_ids
-from chartsift.operators.frames import small_table
 from chartsift.operators.history import index_encounter
+from chartsift.operators.hits import with_findings
+from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, TEXT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
@@ -23,39 +22,36 @@ from chartsift.storage.outputs import run_together, write_csv
 from chartsift.storage.scratch import checkpoint, output_folder
 
 _WORD = r"\p{L}{2,}"
-_MIN_CASES_PER_WORD = 5
+_WORD_CODES = 1 << 17
+_FEATURE_COUNT = 1 << 14
 
 
 def predict_outcome_from_text(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    cutoff: date = training.OUTCOME_CUTOFF,
-    vocabulary_size: int = 2_000,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = training.OUTCOME_CUTOFF
 ) -> DataFrame:
     """Give every dated index encounter a ``score``, its risk, from the words of its index and historical notes.
 
-    The ``model`` and a ``report.json`` are saved. The encounters outside the cohort are written, highest
-    risk first, as ``review_list``.
+    The ``model``, which takes the output of ``with_word_features``, is saved with a ``report.json``. The
+    encounters outside the cohort are written, highest risk first, as ``review_list``.
     """
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
     members = cohort_ids(site.index_notes(), book).withColumn("in_cohort", F.lit(True))
-    visits = site.index_notes().select(ENCOUNTER).distinct().join(members, ENCOUNTER, "left").fillna(False)
-    cases = training.with_outcomes(visits, site.table("encounters"), site.table("encounter_outcomes"), cutoff)
-    note_words = F.array_distinct(F.regexp_extract_all(F.lower(TEXT), F.lit(_WORD), 0))
-    words = clean(site.all_notes(), book).select(index_encounter().alias(ENCOUNTER), F.explode(note_words).alias("word"))
-    cases, words = run_together(spark, [lambda: checkpoint(cases), lambda: checkpoint(words.dropna().distinct())])
+    visits = (
+        encounter_words(site.all_notes(), book)
+        .join(site.index_notes().select(ENCOUNTER).distinct(), ENCOUNTER, "right")
+        .join(members, ENCOUNTER, "left")
+        .fillna(False)
+    )
+    cases = checkpoint(training.with_outcomes(visits, site, cutoff))
 
-    vocabulary = _telling_words(words, training.training_cases(cases), vocabulary_size)
-    known = small_table(spark, [{"word": word} for word in vocabulary], "word string")
-    # Only vocabulary words are gathered, so even the busiest encounter's list is bounded.
-    bags = words.join(F.broadcast(known), "word").groupBy(ENCOUNTER).agg(F.collect_list("word").alias("words"))
-    documents = checkpoint(cases.join(bags, ENCOUNTER, "left").withColumn("words", F.coalesce("words", F.array())))
+    examples = training.with_blank_examples(training.training_cases(cases), "needed_care", 2, {"words": []})
+    regression = LogisticRegression(labelCol="needed_care", regParam=0.03, standardization=False, maxIter=25, tol=1e-4)
+    model = regression.fit(with_word_features(examples))
 
-    model = _fit(training.training_cases(documents), vocabulary)
     score = training.probability_of(1).alias("score")
-    scored = checkpoint(model.transform(documents).select(ENCOUNTER, "in_cohort", "fold", "needed_care", score))
+    scored = model.transform(with_word_features(cases)).select(ENCOUNTER, "in_cohort", "fold", "needed_care", score)
+    scored = checkpoint(scored)
     overlooked = scored.where(~F.col("in_cohort")).select(ENCOUNTER, "score").orderBy(F.desc("score"), ENCOUNTER)
     folder = output_folder(spark, out_dir, "text-model")
     auc, *_ = run_together(
@@ -70,18 +66,19 @@ def predict_outcome_from_text(
     return scored
 
 
-def _telling_words(words: DataFrame, examples: DataFrame, count: int) -> list[str]:
-    """The words whose presence goes most strongly with or against the outcome, by the chi-squared statistic."""
-    total, base_rate = examples.agg(F.count("*"), F.avg("needed_care")).first()
-    usage = words.join(examples, ENCOUNTER).groupBy("word").agg(F.count("*").alias("cases"), F.avg("needed_care").alias("rate"))
-    strength = F.try_divide(F.col("cases") * (F.col("rate") - F.lit(base_rate)) ** 2, total - F.col("cases"))
-    best = usage.where(F.col("cases") >= _MIN_CASES_PER_WORD).orderBy(strength.desc(), "word").limit(count)
-    # A vocabulary cannot be empty, and no text has the empty word.
-    return [row.word for row in best.collect()] or [""]
+def encounter_words(notes: DataFrame, book: RuleBook) -> DataFrame:
+    """Per index encounter, the distinct ``words`` of its cleaned notes in both extracts.
+
+    Words are reduced to a fixed range of codes, which bounds the list of even the busiest encounter.
+    """
+    words = F.regexp_extract_all(F.lower(TEXT), F.lit(_WORD), 0)
+    codes = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_WORD_CODES))))
+    coded = with_findings(notes, book, "codes", codes)
+    pairs = coded.select(index_encounter().alias(ENCOUNTER), F.explode("codes").alias("code")).distinct()
+    return pairs.groupBy(ENCOUNTER).agg(F.collect_list("code").alias("words"))
 
 
-def _fit(examples: DataFrame, vocabulary: list[str]) -> PipelineModel:
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    padded = training.with_blank_examples(examples, "needed_care", 2, {"words": []})
-    regression = LogisticRegression(labelCol="needed_care", regParam=0.03, standardization=False, maxIter=30, tol=1e-4)
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(padded))])
+def with_word_features(encounters: DataFrame) -> DataFrame:
+    """Add ``features``: which words an encounter has, as a sparse vector."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURE_COUNT, binary=True)
+    return hashing.transform(encounters.withColumn("words", F.coalesce("words", F.array())))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartsift.operators.frames import small_table
 from chartsift.schema import ENCOUNTER
+from chartsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +25,10 @@ def fold(day: str, cutoff: date) -> Column:
     return F.when(F.col(day) < cutoff, "train").otherwise("test").alias("fold")
 
 
-def with_outcomes(cases: DataFrame, encounters: DataFrame, outcomes: DataFrame, cutoff: date) -> DataFrame:
-    """The cases whose encounter is dated, with ``enc_date``, ``fold`` and, if known, ``needed_care``."""
-    dated = encounters.where(F.col("enc_date").isNotNull()).select(ENCOUNTER, "enc_date", fold("enc_date", cutoff))
-    return cases.join(dated, ENCOUNTER).join(outcomes, ENCOUNTER, "left")
+def with_outcomes(cases: DataFrame, site: Warehouse, cutoff: date) -> DataFrame:
+    """The cases whose encounter is dated, with their ``fold`` and, if known, ``needed_care``."""
+    dated = site.table("encounters").where(F.col("enc_date").isNotNull()).select(ENCOUNTER, fold("enc_date", cutoff))
+    return cases.join(dated, ENCOUNTER).join(site.table("encounter_outcomes"), ENCOUNTER, "left")
 
 
 def training_cases(cases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the findings ever reach a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from chartsift.functions.expressions import constant, of_column
 from chartsift.functions.matching import RULE_FIELDS, hits_in, labels_in, rule_fields, rules_in
 from chartsift.operators.cleaning import clean, cleaned_text
 from chartsift.operators.frames import small_table, with_costly_column
-from chartsift.operators.partitioning import core_count, has_few_splits
+from chartsift.operators.partitioning import core_count, is_small_input
 from chartsift.rules import Rule, RuleBook
 from chartsift.schema import INDEX_ENCOUNTER, LABEL, TEXT
 
@@ -38,17 +38,31 @@ def matched_rules(notes: DataFrame, book: RuleBook) -> DataFrame:
 
 def with_hits(notes: DataFrame, book: RuleBook, *, context: int = 0, offsets: bool = False) -> DataFrame:
     """Every note with the array ``hits`` in place of its text."""
-    return _with_findings(notes, book, "hits", hits_in, context=context, offsets=offsets)
+    return with_findings(notes, book, "hits", of_column(hits_in, TEXT, book, context=context, offsets=offsets))
 
 
 def with_rules(notes: DataFrame, book: RuleBook) -> DataFrame:
     """Every note with the array ``rules``, the ids and labels of the rules that match, in place of its text."""
-    return _with_findings(notes, book, "rules", rules_in)
+    return with_findings(notes, book, "rules", of_column(rules_in, TEXT, book))
 
 
 def with_labels(notes: DataFrame, book: RuleBook) -> DataFrame:
     """Every note with the array ``labels``, its distinct labels, in place of its text."""
-    return _with_findings(notes, book, "labels", labels_in)
+    return with_findings(notes, book, "labels", of_column(labels_in, TEXT, book))
+
+
+def with_findings(notes: DataFrame, book: RuleBook, name: str, findings: Column) -> DataFrame:
+    """Every note with ``findings``, an expression of the cleaned ``note_text`` alone, in place of its text."""
+    if INDEX_ENCOUNTER not in notes.columns or not is_small_input(notes):
+        return with_costly_column(clean(notes, book), name, findings).drop(TEXT)
+
+    # A small input has to be dealt out to the cores anyway. History repeats a note for every index encounter
+    # that follows it, so dealing it out by text lets each text be searched only once.
+    digest = F.coalesce(F.sha2(TEXT, 256), F.lit(""))
+    dealt = notes.withColumn("digest", digest).repartition(core_count(notes.sparkSession), "digest")
+    texts = dealt.select("digest", TEXT).distinct().withColumn(TEXT, cleaned_text(book))
+    found = with_costly_column(texts, name, findings).drop(TEXT)
+    return dealt.drop(TEXT).join(found.hint("merge"), "digest").drop("digest")
 
 
 def hit_notes(notes: DataFrame, book: RuleBook, *, context: int = 0) -> DataFrame:
@@ -103,19 +117,3 @@ def rule_table(spark: SparkSession, book: RuleBook) -> DataFrame:
 def label_table(spark: SparkSession, book: RuleBook) -> DataFrame:
     """The book's labels, for reports that must list labels without hits too."""
     return small_table(spark, [{LABEL: name} for name in book.label_names], f"{LABEL} string")
-
-
-def _with_findings(
-    notes: DataFrame, book: RuleBook, name: str, search: Callable[..., Column], **options: object
-) -> DataFrame:
-    findings = of_column(search, TEXT, book, **options)
-    if INDEX_ENCOUNTER not in notes.columns or not has_few_splits(notes):
-        return with_costly_column(clean(notes, book), name, findings).drop(TEXT)
-
-    # A small input has to be dealt out to the cores anyway. History repeats a note for every index encounter
-    # that follows it, so dealing it out by text lets each text be searched only once.
-    digest = F.coalesce(F.sha2(TEXT, 256), F.lit(""))
-    dealt = notes.withColumn("digest", digest).repartition(core_count(notes.sparkSession), "digest")
-    texts = dealt.select("digest", TEXT).distinct().withColumn(TEXT, cleaned_text(book))
-    found = with_costly_column(texts, name, findings).drop(TEXT)
-    return dealt.drop(TEXT).join(found.hint("merge"), "digest").drop("digest")

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartsift.storage import files
-
 BROADCAST_SETTING = "spark.chartsift.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A Parquet row group is read by one task and is commonly written up to this size.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# One task reads a whole Parquet row group, and those are commonly written up to the default size.
+SMALL_INPUT_SETTING = "spark.chartsift.smallInputBytesPerCore"
+DEFAULT_SMALL_INPUT_BYTES = 128 * 1024 * 1024
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -24,25 +23,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too few and too small to occupy them.
+    """Deal the rows of a small input out to all cores. A large input is returned as it is.
 
-    Text work costs far more per byte than reading does, so a small input is worth one shuffle.
-    A large input already has enough splits and is returned as it is.
+    Text work costs far more per byte than reading does, so a few files are worth one shuffle.
     """
-    return rows.repartition(core_count(rows.sparkSession)) if has_few_splits(rows) else rows
+    return rows.repartition(core_count(rows.sparkSession)) if is_small_input(rows) else rows
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` may give fewer busy tasks than there are cores."""
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files that are too small to be sure of giving every core a share."""
     if rows.isStreaming:
         return False
     spark = rows.sparkSession
-    cores = core_count(spark)
-    # The JVM array can be measured without copying a large table's file names to Python.
-    paths = rows._jdf.inputFiles()
-    if not 0 < len(paths) < cores:
-        return False
-    return sum(1 + files.file_size(spark, path) // _ROW_GROUP_BYTES for path in paths) < cores
+    limit = core_count(spark) * int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    # Spark has already listed the files, so their total size costs neither a job nor another listing.
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return 0 < sum(int(each.stats().sizeInBytes()) for each in sources if each.nodeName() == "LogicalRelation") < limit
 
 
 def core_count(spark: SparkSession) -> int:

@@ -178,8 +178,10 @@ def upsert_feed_features(
     site = Warehouse(spark, data_dir)
     table = ModelTable(spark, output_folder(spark, out_dir, "feed-model"), site.table("encounters"), site.rule_book())
     feed, is_earlier = site.table("note_feed"), F.col("filed_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    table.merge(f"before-{cutoff}", feed.where(is_earlier))
+    # Names that include the sizes keep a later run from skipping a delivery that has grown.
+    earlier, later = feed.agg(F.count_if(is_earlier), F.count_if(~is_earlier)).first()
+    table.merge(f"before-{cutoff}_{earlier}", feed.where(is_earlier))
     before = table.read()
-    table.merge(f"since-{cutoff}", feed.where(~is_earlier))
+    table.merge(f"since-{cutoff}_{later}", feed.where(~is_earlier))
     kind = F.when(F.col("before") == 0, "inserted").when(F.col("after") == 0, "deleted").otherwise("kept")
     return compare_rows(before, table.read()).select(*before.columns, kind.alias("change_kind"))

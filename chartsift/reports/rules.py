@@ -7,13 +7,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartsift.functions.expressions import of_column
 from chartsift.functions.matching import hits_in, rules_matching_whole
 from chartsift.functions.spans import overlapping_pairs
-from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.frames import small_table, union_all
 from chartsift.operators.history import drop_own_encounter
-from chartsift.operators.hits import annotate, matched_rules, rule_table
+from chartsift.operators.hits import annotate, matched_rules, rule_table, with_findings
 from chartsift.operators.set_cover import greedy_cover
 from chartsift.schema import DATASETS, ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT, VERDICTS
 from chartsift.sources.warehouse import Warehouse
@@ -46,8 +46,8 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         rule = F.struct(hit["rule_id"].alias("id"), hit[LABEL].alias("label"))
         return F.struct(hit["start_offset"].alias("start"), end.alias("end"), rule.alias("rule"))
 
-    spans = F.transform(hits_in(F.col(TEXT), book, offsets=True), span)
-    pairs = clean(site.all_notes(), book).select(F.inline(overlapping_pairs(spans)))
+    spans = F.transform(of_column(hits_in, TEXT, book, offsets=True), span)
+    pairs = with_findings(site.all_notes(), book, "pairs", overlapping_pairs(spans)).select(F.inline("pairs"))
     low, high = F.least("first.rule", "second.rule"), F.greatest("first.rule", "second.rule")
     same = (F.col("first.start") == F.col("second.start")) & (F.col("first.end") == F.col("second.end"))
     return pairs.groupBy(

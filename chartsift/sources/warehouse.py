@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.operators.frames import by_dataset
-from chartsift.operators.partitioning import core_count, has_few_splits
+from chartsift.operators.partitioning import core_count, is_small_input
 from chartsift.rules import CleaningStep, LabelRule, Rule, RuleBook
 from chartsift.schema import InputError
 from chartsift.sources.rule_files import accepted_rules, collect_configuration
@@ -68,7 +68,7 @@ class Warehouse:
         return by_dataset(self.index_notes(), self.historical_notes())
 
     def stream(self, name: str, *, for_text_work: bool = True) -> DataFrame:
-        """A table as a stream of its files. For text work, a table of few files is dealt out to all cores."""
+        """A table as a stream of its files. For text work, a small table is dealt out to all cores."""
         cores = core_count(self.spark)
         path = self.path(name)
         if not files.is_folder(self.spark, path):
@@ -76,7 +76,7 @@ class Warehouse:
             path = re.sub(r"\.parquet$", "[.]parquet", path)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         rows = reader.option("maxBytesPerTrigger", cores * _STREAM_BYTES_PER_CORE).parquet(path)
-        return rows.repartition(cores) if for_text_work and has_few_splits(self.table(name)) else rows
+        return rows.repartition(cores) if for_text_work and is_small_input(self.table(name)) else rows
 
     def rule_book(self, *, rules: bool = True, labels: bool = True, cleaning: bool = True) -> RuleBook:
         """The site's rule tables, fetched in one job. A part that is switched off is left empty."""

@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartsift.storage import files
 from chartsift.storage.scratch import output_folder
 from chartsift.storage.tables import MergeTable
 
+# State that no watermark evicts must not live on the heap. These apply unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """The folder and the pace of one streaming job."""
 
+    spark: SparkSession
     folder: str
     interval: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None, purpose: str, interval: str | None) -> StreamRun:
-        return cls(output_folder(spark, out_dir, purpose), interval)
+        return cls(spark, output_folder(spark, out_dir, purpose), interval)
 
     def path(self, name: str) -> str:
         return files.join(self.folder, name)
@@ -52,8 +63,20 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.path("progress")).trigger(**pace).start()
+        query = self._start(writer.option("checkpointLocation", self.path("progress")).trigger(**pace))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, so they can be put back straight away.
+        with _STARTING:
+            unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+            for name in unset:
+                self.spark.conf.set(name, _STATE_SETTINGS[name])
+            try:
+                return writer.start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)

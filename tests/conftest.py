@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.sessions import NO_BROADCASTS, local_session, settings
+from tests.support.sessions import AS_IF_LARGE, local_session, settings
 from tests.support.sites import Site, make_odd_site
 
 
@@ -42,7 +42,6 @@ def odd_site(small_site: Site, tmp_path_factory: pytest.TempPathFactory) -> Site
 
 
 @pytest.fixture
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Make the jobs take the paths that they take on large data."""
-    with settings(spark, NO_BROADCASTS):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
         yield

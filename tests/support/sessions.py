@@ -10,10 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift import get_session
-from chartsift.operators.partitioning import BROADCAST_SETTING
+from chartsift.operators.partitioning import BROADCAST_SETTING, SMALL_INPUT_SETTING
 
 CORES = 4
-NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these settings the jobs take the paths that they take on large tables.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def local_session(scratch: Path) -> SparkSession:

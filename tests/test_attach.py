@@ -7,7 +7,7 @@ from chartsift.operators.attach import attach_in_window, attach_on_keys
 from tests.support.sessions import bag
 
 
-@pytest.fixture(params=["default", "without_broadcasts"])
+@pytest.fixture(params=["default", "as_if_large"])
 def either_join_strategy(request):
     if request.param != "default":
         request.getfixturevalue(request.param)

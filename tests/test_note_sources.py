@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from chartsift import InputError, RuleBook, read_notes
+from chartsift import InputError, InputOptions, RuleBook, read_notes
 from chartsift.operators.cleaning import clean
 from chartsift.plans.features import build_feature_tables
 from chartsift.plans.feed import build_historical_dataset, build_index_dataset, features_from_feed
@@ -68,6 +68,25 @@ def test_a_sas_file_is_read_by_its_path(spark, tmp_path):
     assert read_notes(spark, tmp_path / "notes.sas7bdat", "index").first()[1:] == (366, 366, day, "ánimo", day, day)
 
 
+def test_files_may_have_text_ids_and_a_date_format_of_their_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{INDEX_HEADER}\nP-007,0042,01JAN1961,from csv,NA,\n")
+    values = dict.fromkeys(required_columns("index"), [366.0]) | {"studyid": ["P-008"], "note_text": ["from sas"]}
+    (tmp_path / "b.sas7bdat").write_bytes(sas_file(values))
+    notes = read_notes(spark, tmp_path, "index", options=InputOptions(text_ids=True, date_format="ddMMMyyyy"))
+    day = date(1961, 1, 1)
+    expected = [("P-007", "0042", day, "from csv", None, None), ("P-008", "366", day, "from sas", day, day)]
+    assert bag(notes.drop("note_id")) == bag(expected)
+
+
+# A cut within the first page of rows already makes the header unreadable, so that file is rejected.
+@pytest.mark.parametrize(("missing_bytes", "error"), [(100, "no index file was accepted"), (1 << 16, "cut.* is damaged")])
+def test_a_truncated_sas_file_is_never_loaded_in_part(spark, tmp_path, missing_bytes, error):
+    content = sas_file(dict.fromkeys(required_columns("index"), [366.0]) | {"note_text": ["lost"]})
+    (tmp_path / "cut.sas7bdat").write_bytes(content[:-missing_bytes])
+    with pytest.raises(Exception, match=error):
+        read_notes(spark, tmp_path / "cut.sas7bdat", "index")
+
+
 def test_a_parquet_folder_is_recognised_by_its_files(spark, tmp_path):
     spark.createDataFrame([index_note(1, 2, "a")]).write.partitionBy("studyid").parquet(str(tmp_path / "notes"))
     assert read_notes(spark, tmp_path / "notes", "index").first()[1:3] == (1, 2)
