@@ -52,12 +52,12 @@ def hits_in(text: Column, book: RuleBook, *, context: int = 0, offsets: bool = F
             return let(_cut_at_matches(text, rule["regex"]), located_with_offsets if offsets else located)
         return F.transform(_captures(text, rule), lambda capture, position: hit(position, capture.alias("capture")))
 
-    return F.flatten(F.transform(_candidates(text, book), hits_of))
+    return F.flatten(F.transform(candidate_rules(text, book), hits_of))
 
 
 def rules_in(text: Column, book: RuleBook) -> Column:
     """An array with the ``rule_id`` and ``concept_term`` of every rule that has a hit."""
-    matching = F.filter(_candidates(text, book), lambda rule: _has_hit(text, rule))
+    matching = F.filter(candidate_rules(text, book), lambda rule: has_hit(text, rule))
     return F.transform(matching, lambda rule: F.struct(rule["rule_id"].alias("rule_id"), rule[LABEL].alias(LABEL)))
 
 
@@ -72,29 +72,26 @@ def rules_matching_whole(text: Column, book: RuleBook) -> Column:
     def spans_text(rule: Column) -> Column:
         return F.regexp_like(text, F.concat(F.lit(r"\A(?:"), rule["regex"], F.lit(r")\z")))
 
-    return F.filter(_candidates(text, book), spans_text)
+    return F.filter(candidate_rules(text, book), spans_text)
 
 
-def snippet() -> Column:
-    """A hit's capture joined with its context."""
-    return F.concat("precontext", "capture", "postcontext")
-
-
-def _candidates(text: Column, book: RuleBook) -> Column:
+def candidate_rules(text: Column, book: RuleBook) -> Column:
+    """An array with the ``RULE_FIELDS`` of the rules whose keywords the text has. Only these are run on it."""
     entries = [(rule.pattern, rule_fields(rule, book)) for rule in book.rules]
     return plausible_patterns(text, entries, RULE_FIELDS, in_one_pass=len(entries) > _MANY_RULES)
 
 
-def _captures(text: Column, rule: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(text, rule["regex"], 0), "")
-
-
-def _has_hit(text: Column, rule: Column) -> Column:
+def has_hit(text: Column, rule: Column) -> Column:
+    """Whether an element of ``candidate_rules`` has a hit."""
     # A pattern that requires a keyword has no empty matches, so its first match settles the question.
     found = F.when(F.size(rule["keywords"]) > 0, F.regexp_like(text, rule["regex"]))
     return found.otherwise(F.size(_captures(text, rule)) > 0)
 
 
+def _captures(text: Column, rule: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, rule["regex"], 0), "")
+
+
 def _cut_at_matches(text: Column, regex: Column) -> Column:
     """The whole text as alternating pieces: gap, match, gap, match and so on."""
 

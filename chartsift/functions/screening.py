@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import zip_longest
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.expressions import constant, contains_any, let
 from chartsift.functions.patterns import java_regex, required_keywords
+from chartsift.schema import InputError
 
 try:
     import ahocorasick
@@ -36,7 +38,9 @@ def plausible_patterns(
     Spark scans the text once per keyword. With ``in_one_pass``, and pyahocorasick installed, a Python
     helper looks for all keywords at once instead, so that the cost no longer grows with their number.
     """
-    prepared = [{**values, **_prepare(pattern)} for pattern, values in entries]
+    # Otherwise a pattern that Java cannot run would fail only when, hours later, a note has its keywords.
+    compile_in_jvm = getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile
+    prepared = [{**values, **_prepare(pattern, compile_in_jvm)} for pattern, values in entries]
     table = constant(prepared, f"array<struct<{fields}, regex string, keywords array<array<string>>>>")
     if in_one_pass and ahocorasick is not None:
         places = _places_with_keywords(text, [entry["keywords"] for entry in prepared])
@@ -48,11 +52,13 @@ def plausible_patterns(
     return let(_fold_case(text), lambda folded: F.filter(table, lambda entry: has_keywords(folded, entry)))
 
 
-def _prepare(pattern: str) -> dict[str, object]:
+def _prepare(pattern: str, compile_in_jvm: Callable[[str], object]) -> dict[str, object]:
     try:
-        return {"regex": java_regex(pattern), "keywords": required_keywords(pattern)}
-    except re.error as error:
-        raise ValueError(f"invalid pattern {pattern!r}: {error}") from None
+        regex = java_regex(pattern)
+        compile_in_jvm(regex)
+    except (re.error, IllegalArgumentException) as error:
+        raise InputError(f"invalid pattern {pattern!r}: {error}") from None
+    return {"regex": regex, "keywords": required_keywords(pattern)}
 
 
 def _fold_case(text: Column) -> Column:

@@ -20,15 +20,15 @@ def overlapping_pairs(spans: Column) -> Column:
             opens = F.lit(side == "start").alias("opens")
             return F.transform(ordered, lambda span, at: F.struct(span[side].alias("offset"), opens, at.alias("span")))
 
-        ranked = F.transform(
-            F.sort_array(F.concat(borders("start"), borders("end"))), lambda border, rank: border.withField("rank", rank)
-        )
+        in_order = F.sort_array(F.concat(borders("start"), borders("end")))
+        ranked = F.transform(in_order, lambda border, rank: border.withField("rank", rank))
 
         def partners(end: Column, earlier_ends: Column) -> Column:
             # A span overlaps exactly those later spans that open before it ends.
             opened = end["rank"] - earlier_ends
             later = F.slice(ordered, end["span"] + 2, opened - end["span"] - 1)
-            return F.transform(later, lambda other: F.struct(ordered[end["span"]].alias("first"), other.alias("second")))
+            first = ordered[end["span"]].alias("first")
+            return F.transform(later, lambda other: F.struct(first, other.alias("second")))
 
         return F.flatten(F.transform(F.filter(ranked, lambda border: ~border["opens"]), partners))
 

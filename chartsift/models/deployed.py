@@ -60,7 +60,8 @@ def score_features(tables: FeatureTables, labels: Sequence[str], model_path: str
     else:
         scored = PipelineModel.load(model_path).transform(matrix)
         scored = scored.withColumns({"score": probability_of(1), "main_factor": F.lit(None).cast("string")})
-    return scored.select(ENCOUNTER, "note_count", "score", (F.col("score") >= threshold).alias("at_risk"), "main_factor")
+    at_risk = (F.col("score") >= threshold).alias("at_risk")
+    return scored.select(ENCOUNTER, "note_count", "score", at_risk, "main_factor")
 
 
 def score_cohort(

@@ -40,12 +40,9 @@ def fit_outcome_weights(
     cohort = Cohort.find(site.index_notes(), book)
     # Encounters with the same labels and outcome are one weighted example, so each iteration is cheap.
     examples = checkpoint(outcome_profiles(cohort, site.historical_notes(), site.table("encounter_outcomes"), book))
-    has_label = [F.array_contains("labels", name) for name in names]
-    positives, *cases = examples.agg(
-        *(F.sum(F.when(condition, F.col("cases")).otherwise(0)) for condition in (F.col("needed_care") == 1, *has_label)),
-        F.sum("cases"),
-    ).first()
-    if not positives or positives == cases[-1]:
+    with_label = [F.sum(F.array_contains("labels", name).cast("int") * F.col("cases")) for name in names]
+    total, positives, *cases = examples.agg(F.sum("cases"), F.expr("sum(needed_care * cases)"), *with_label).first()
+    if not positives or positives == total:
         return small_table(spark, [], _WEIGHT_COLUMNS)
 
     regression = LogisticRegression(
@@ -56,10 +53,8 @@ def fit_outcome_weights(
     model.save(files.join(folder, "model"))
     files.publish_text(spark, folder, "report.json", json.dumps({"features": names}))
 
-    rows = [
-        {"feature": name, "cases": count, "odds_ratio": math.exp(weight)}
-        for name, count, weight in zip([*names, "intercept"], cases, [*model.coefficients.toArray(), model.intercept])
-    ]
+    weights = [*zip(names, cases, model.coefficients.toArray()), ("intercept", total, model.intercept)]
+    rows = [{"feature": name, "cases": count, "odds_ratio": math.exp(weight)} for name, count, weight in weights]
     return small_table(spark, rows, _WEIGHT_COLUMNS)
 
 

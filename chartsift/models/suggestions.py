@@ -72,8 +72,9 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
     order = [is_misspelling.desc(), (F.col("evidence") * F.col("frame_fit")).desc(), F.col("suggestion")]
     kind = F.when(is_misspelling, "misspelling").when(F.col("suggestion").contains(" "), "phrase").otherwise("word")
     pattern = F.concat(F.lit(r"\b"), F.replace("suggestion", F.lit(" "), F.lit(r"\W+")), F.lit(r"\b"))
-    return first_rows(chosen.join(phrases, "suggestion"), LABEL, order, per_label, "place").select(
-        LABEL, "place", "suggestion", kind.alias("kind"), "resembles", "patients", "frame_fit", "lift", pattern.alias("pattern")
+    ranked = first_rows(chosen.join(phrases, "suggestion"), LABEL, order, per_label, "place")
+    return ranked.withColumns({"kind": kind, "pattern": pattern}).select(
+        LABEL, "place", "suggestion", "kind", "resembles", "patients", "frame_fit", "lift", "pattern"
     )
 
 
@@ -121,7 +122,8 @@ def _fills(notes: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
 def _hit_like_phrases(fills: DataFrame, frames: DataFrame) -> DataFrame:
     uses = fills.groupBy("suggestion", *_FRAME).agg(F.count("*").alias("uses"))
     others = uses.groupBy(*_FRAME).agg(F.sum("uses").alias("others"))
-    purity = frames.join(others, _FRAME).select(*_FRAME, (F.col("hits") / (F.col("hits") + F.col("others"))).alias("purity"))
+    share_of_hits = F.col("hits") / (F.col("hits") + F.col("others"))
+    purity = broadcast_if_small(checkpoint(frames.join(others, _FRAME).select(*_FRAME, share_of_hits.alias("purity"))))
     fits = (
         uses.join(purity, _FRAME)
         .groupBy("suggestion")
@@ -139,7 +141,7 @@ def _without_fragments(phrases: DataFrame) -> DataFrame:
     """Drop the phrases that begin or end a longer phrase which fits its frames better."""
     text = F.col("suggestion")
     gaps = F.size(F.split(text, " ")) - 1
-    parts = F.transform(F.sequence(-gaps, gaps), lambda count: F.call_function("substring_index", text, F.lit(" "), count))
+    parts = F.transform(F.sequence(-gaps, gaps), lambda at: F.call_function("substring_index", text, F.lit(" "), at))
     fragments = phrases.select(F.explode(parts).alias("fragment"), F.col("frame_fit").alias("whole_fit"))
     is_outdone = (text == F.col("fragment")) & (F.col("frame_fit") <= F.col("whole_fit"))
     return checkpoint(phrases.join(fragments, is_outdone, "left_anti"))
@@ -169,7 +171,8 @@ def _near_spellings(phrases: DataFrame, hits: DataFrame) -> DataFrame:
     def with_keys(rows: DataFrame, name: str) -> DataFrame:
         text = F.col(name)
         shortened = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
-        return rows.where(F.length(text) >= _MIN_MISSPELLED_LENGTH).withColumn("key", F.explode(F.array_distinct(shortened)))
+        long_enough = rows.where(F.length(text) >= _MIN_MISSPELLED_LENGTH)
+        return long_enough.withColumn("key", F.explode(F.array_distinct(shortened)))
 
     wordings = hits.where(F.size(F.split("wording", " ")) <= _MAX_WORDS).groupBy(LABEL, "wording").count()
     near = with_keys(phrases, "suggestion").join(with_keys(wordings, "wording"), "key")

@@ -16,21 +16,21 @@ from chartsift.storage.scratch import checkpoint
 _PERIOD_DAYS = 64
 
 
-def attach_in_window(windows: DataFrame, notes: DataFrame) -> DataFrame:
-    """Pair each row of ``notes`` with every window of its patient that holds its ``note_date``.
+def attach_in_window(windows: DataFrame, rows: DataFrame, day: str = "note_date") -> DataFrame:
+    """Pair each of ``rows`` with every window of its patient that holds its ``day``, both ends included.
 
     ``windows`` has ``studyid``, ``start_date`` and ``end_date``; the frames share no other column.
-    The join key includes a coarse period of time, so a note is compared only with windows near
-    its date, and a patient with very many notes is divided among several keys.
+    The join key includes a coarse period of time, so a row is compared only with windows near
+    its date, and a patient with very many rows is divided among several keys.
     """
 
-    def period(day: str) -> Column:
-        return F.floor(F.unix_date(day) / _PERIOD_DAYS)
+    def period(column: str) -> Column:
+        return F.floor(F.unix_date(column) / _PERIOD_DAYS)
 
     proper = windows.where(F.col("start_date") <= F.col("end_date"))
     covered = proper.withColumn("period", F.explode(F.sequence(period("start_date"), period("end_date"))))
-    dated = notes.withColumn("period", period("note_date"))
-    return dated.join(covered, [PATIENT, "period"]).where(in_window()).drop("period")
+    nearby = rows.withColumn("period", period(day)).join(covered, [PATIENT, "period"])
+    return nearby.where(in_window(day)).drop("period")
 
 
 def attach_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], *, slice_rows: int = 500) -> DataFrame:

@@ -45,8 +45,11 @@ class Cohort:
     def select(self, rows: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
         """The rows whose ``key`` is a member, each as often as it occurs. Null matches null."""
         members = self._ids.toDF("cohort_member")
-        members = F.broadcast(members) if self._is_small else members.distinct()
-        return rows.join(members, F.col(key).eqNullSafe(F.col("cohort_member")), "left_semi")
+        is_member = F.col(key).eqNullSafe(F.col("cohort_member"))
+        if self._is_small:
+            return rows.join(F.broadcast(members), is_member, "left_semi")
+        # Not a semi-join: the optimizer would move that ahead of a search, and shuffle the notes' text.
+        return rows.join(members.distinct(), is_member).drop("cohort_member")
 
     def search(
         self, history: DataFrame, search: Callable[..., DataFrame], book: RuleBook, **options: object

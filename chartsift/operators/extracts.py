@@ -36,3 +36,15 @@ def index_extract(windows: DataFrame, notes: DataFrame) -> DataFrame:
 def historical_extract(windows: DataFrame, notes: DataFrame) -> DataFrame:
     """Each flagged encounter paired with its patient's notes of the year before, its own notes aside."""
     return drop_own_encounter(attach_in_window(windows, notes))
+
+
+def condensed_history(windows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Like ``historical_extract``, for facts about a patient's day that count once however many notes state them.
+
+    Equal facts are merged before they meet the windows. Otherwise a patient with very many notes and very
+    many visits, such as a placeholder id, would produce every pair of the two. A merged fact keeps its
+    encounter only if all its notes share it, because only then can it be an index encounter's own.
+    """
+    is_shared = (F.min(ENCOUNTER) == F.max(ENCOUNTER)) & (F.count(ENCOUNTER) == F.count("*"))
+    merged = facts.groupBy(facts.drop(ENCOUNTER).columns).agg(F.when(is_shared, F.min(ENCOUNTER)).alias(ENCOUNTER))
+    return historical_extract(windows, merged)

@@ -13,9 +13,9 @@ def index_encounter() -> Column:
     return F.when(F.col("dataset") == INDEX, F.col(ENCOUNTER)).otherwise(F.col(INDEX_ENCOUNTER))
 
 
-def in_window() -> Column:
-    """The note is dated within its window, both ends included. Null if that cannot be told."""
-    return F.col("note_date").between(F.col("start_date"), F.col("end_date"))
+def in_window(day: str = "note_date") -> Column:
+    """The day lies within the row's window, both ends included. Null if that cannot be told."""
+    return F.col(day).between(F.col("start_date"), F.col("end_date"))
 
 
 def is_own_encounter() -> Column:

@@ -106,6 +106,7 @@ def reassign_hits(hits: DataFrame, searched: Sequence[Rule], book: RuleBook) ->
     ]
     table = small_table(hits.sparkSession, heirs, f"source_id bigint, {RULE_FIELDS}")
     found = hits.drop("concept", "term", LABEL).withColumnRenamed("rule_id", "source_id")
+    # The table is no larger than the rule book.
     return found.join(F.broadcast(table), "source_id").drop("source_id")
 
 

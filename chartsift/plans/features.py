@@ -74,7 +74,7 @@ def nlp_positive_primary_care(spark: SparkSession, data_dir: str, department: st
     visits = site.table("encounters").where(F.lower(F.trim("department")) == department).select(ENCOUNTER)
     counts = (
         cohort.search(history, matched_rules, book)
-        .join(visits, ENCOUNTER, "left_semi")
+        .join(visits, ENCOUNTER)
         .groupBy(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER))
         .agg(F.count_distinct("note_date").alias("note_count"))
     )

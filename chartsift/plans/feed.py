@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.operators.extracts import historical_extract, index_extract, index_windows
+from chartsift.operators.extracts import condensed_history, historical_extract, index_extract, index_windows
 from chartsift.operators.features import features_from_hits, model_table
 from chartsift.operators.hits import unnest_hits, with_hits, with_labels
 from chartsift.operators.revisions import current_notes, revision_periods
 from chartsift.plans.feature_job import Destination, publish_tables
-from chartsift.schema import HISTORICAL, INDEX, LABEL, required_columns
+from chartsift.schema import ENCOUNTER, HISTORICAL, INDEX, LABEL, PATIENT, required_columns
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.outputs import new_stamp, write_parquet
 from chartsift.storage.scratch import checkpoint, output_folder
@@ -37,8 +37,10 @@ def features_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     site = Warehouse(spark, data_dir)
     windows = index_windows(site.table("encounters"))
     notes = checkpoint(current_notes(with_hits(site.table("note_feed"), site.rule_book()).drop("filed_at")))
-    history = checkpoint(historical_extract(windows, notes))
-    tables = features_from_hits(unnest_hits(index_extract(windows, notes)), unnest_hits(history), history)
+    facts = notes.select(PATIENT, ENCOUNTER, "note_date", F.explode_outer("hits").alias("hit"))
+    facts = facts.select("*", F.col("hit").isNotNull().alias("has_hit"), f"hit.{LABEL}").drop("hit")
+    history = checkpoint(condensed_history(windows, facts))
+    tables = features_from_hits(unnest_hits(index_extract(windows, notes)), history.where("has_hit"), history)
     return publish_tables(tables, Destination(output_folder(spark, out_dir, "feed-features")), new_stamp()).stacked()
 
 
@@ -46,9 +48,11 @@ def model_features_as_filed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged encounter's history labels as they stood when its day began, safe from later edits."""
     site = Warehouse(spark, data_dir)
     revisions = revision_periods(with_labels(site.table("note_feed"), site.rule_book()))
-    history = historical_extract(index_windows(site.table("encounters")), revisions.where(F.size("labels") > 0))
-    known = history.where(F.col("enc_date").between(F.col("known_from"), F.coalesce("known_until", "enc_date")))
-    return model_table(known.withColumn(LABEL, F.explode("labels")))
+    label = F.explode("labels").alias(LABEL)
+    facts = revisions.select(PATIENT, ENCOUNTER, "note_date", label, "known_from", "known_until")
+    history = condensed_history(index_windows(site.table("encounters")), facts)
+    was_known = F.col("enc_date").between(F.col("known_from"), F.coalesce("known_until", "enc_date"))
+    return model_table(history.where(was_known))
 
 
 def _write_extract(spark: SparkSession, data_dir: str, out_dir: str | None, dataset: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators.attach import attach_in_window
-from chartsift.operators.extracts import historical_extract, index_windows
+from chartsift.operators.extracts import condensed_history, index_windows
 from chartsift.operators.features import model_table
 from chartsift.operators.frames import compare_rows
 from chartsift.operators.hits import with_labels
@@ -102,15 +102,16 @@ class ModelTable:
 
     def _affected_windows(self, changes: DataFrame) -> DataFrame:
         touched = self._notes.touched(changes)
-        as_history = attach_in_window(self._windows, touched).select(INDEX_ENCOUNTER)
+        days = touched.select(PATIENT, "note_date").distinct()
+        as_history = attach_in_window(self._windows, days).select(INDEX_ENCOUNTER)
         return self._windows.join(as_history.union(touched.select(ENCOUNTER)).distinct(), INDEX_ENCOUNTER, "left_semi")
 
     def _rebuild(self, windows: DataFrame, changes: DataFrame) -> DataFrame:
         own_notes = self._notes.current(changes, windows.select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER)))
         admitted = own_notes.select(F.col(ENCOUNTER).alias(INDEX_ENCOUNTER)).distinct()
         patient_notes = self._notes.current(changes, windows.select(PATIENT).distinct())
-        history = historical_extract(windows.join(admitted, INDEX_ENCOUNTER, "left_semi"), patient_notes)
-        return model_table(history.withColumn(LABEL, F.explode("labels")))
+        facts = patient_notes.select(PATIENT, ENCOUNTER, "note_date", F.explode("labels").alias(LABEL))
+        return model_table(condensed_history(windows.join(admitted, INDEX_ENCOUNTER, "left_semi"), facts))
 
 
 class LabelRegister:

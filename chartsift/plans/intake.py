@@ -10,7 +10,7 @@ from chartsift.operators.partitioning import spread
 from chartsift.plans.feature_job import Destination, run_feature_job
 from chartsift.rules import STANDARD_LABEL_RULES, LabelRule
 from chartsift.schema import DATASETS
-from chartsift.sources.deliveries import CSV, SAS, bad_records, check_headers, load_deliveries
+from chartsift.sources.deliveries import CSV, SAS, bad_records, check_headers, load_deliveries, read_records
 from chartsift.sources.notes import delivered_notes
 from chartsift.sources.options import InputOptions
 from chartsift.sources.rule_files import accepted_rule_table, read_lines, vet_rule_lines
@@ -40,7 +40,7 @@ def quarantine_csv_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store and list the CSV records that sites must send again. In strict mode, fail on the first instead."""
-    bad = bad_records(spread(_export_files(spark, data_dir)), InputOptions(strict=strict))
+    bad = bad_records(read_records(spread(_export_files(spark, data_dir)), [CSV], InputOptions(strict=strict)))
     folder = files.join(output_folder(spark, out_dir, "bad-records"), "quarantine")
     return write_parquet(bad, folder).select("file_id", "reason", "bad_value")
 

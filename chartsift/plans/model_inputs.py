@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.matching import snippet
+from chartsift.functions.context import snippet
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.extracts import LOOKBACK_DAYS
 from chartsift.operators.features import build_features, cohort_model_table, feature_matrix

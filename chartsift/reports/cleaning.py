@@ -6,12 +6,13 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsift.functions.cleaning import excluding_step, flatten_lines, strip_boilerplate
+from chartsift.functions.context import snippet
 from chartsift.functions.expressions import let
-from chartsift.functions.matching import hits_in, snippet
+from chartsift.functions.matching import hits_in
 from chartsift.operators.cleaning import cleaned_text
 from chartsift.operators.frames import small_table
 from chartsift.operators.history import index_encounter
@@ -24,8 +25,8 @@ from chartsift.storage.scratch import checkpoint
 
 TREATMENTS = ("flattened", "excluded", "cleaned")
 
-# Ranks are right to one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+# Sketches are merged in two steps, so that no task has to read the sketch of every other.
+_SKETCHES_PER_MERGE = 512
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,19 +87,25 @@ def exclusion_candidates(spark: SparkSession, data_dir: str, length: int = 40, m
 def approx_note_length_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Approximate percentiles of note length per extract, ``raw`` and ``cleaned``."""
+    """Percentiles of note length per extract, ``raw`` and ``cleaned``, to within one row.
+
+    They are read off a histogram. Notes have few distinct lengths, so that is smaller than a quantile
+    sketch per task would be, and it is summed up in parallel.
+    """
     site = Warehouse(spark, data_dir)
     lengths = spread(site.all_notes()).select(
         "dataset",
         F.coalesce(F.length(TEXT), F.lit(0)).alias("raw"),
         F.length(cleaned_text(site.rule_book(rules=False, labels=False))).alias("cleaned"),
     )
-    quantiles = F.percentile_approx("length", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
+    group = ["dataset", "text_form"]
+    histogram = lengths.unpivot("dataset", ["raw", "cleaned"], "text_form", "length").groupBy(*group, "length").count()
+    whole = Window.partitionBy(*group)
     return (
-        lengths.unpivot("dataset", ["raw", "cleaned"], "text_form", "length")
-        .groupBy("dataset", "text_form")
-        .agg(F.lit(list(percents)).alias("pct"), quantiles.alias("note_length"))
-        .select("dataset", "text_form", F.inline(F.arrays_zip("pct", "note_length")))
+        histogram.withColumn("reached", F.sum("count").over(whole.orderBy("length")) * 100 / F.sum("count").over(whole))
+        .withColumn("pct", F.explode(F.filter(F.lit(list(percents)), lambda percent: percent <= F.col("reached"))))
+        .groupBy(*group, "pct")
+        .agg(F.min("length").alias("note_length"))
     )
 
 
@@ -113,9 +120,17 @@ def approx_repeated_lines(spark: SparkSession, data_dir: str, min_share: float =
     lines = notes.select(F.explode(F.split(TEXT, "\n")).alias("line")).select(line.alias("line"))
     # The sketch overcounts by less than four in every `tracked` lines, a fifth of the share asked for.
     listed, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    summary = lines.where(F.col("line") != "").agg(
-        F.call_function("approx_top_k", "line", F.lit(listed), F.lit(tracked)).alias("top"),
-        F.count("*").alias("lines"),
+    sketch = F.call_function("approx_top_k_accumulate", "line", F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
+    summary = (
+        lines.where(F.col("line") != "")
+        .withColumn("merger", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Grouped, the merge is skipped where there are no lines. Ungrouped, Spark fails on an empty one.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("lines").alias("lines"))
     )
     frequent = summary.select("lines", F.inline("top")).where(F.col("count") >= F.col("lines") * min_share * 0.75)
     return frequent.select(F.col("item").alias("line_text"), F.col("count").alias("occurrences"))

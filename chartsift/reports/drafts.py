@@ -9,11 +9,11 @@ from chartsift.functions.expressions import constant
 from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import Cohort
-from chartsift.operators.features import features_from_hits
+from chartsift.operators.features import MENTION_COLUMNS, features_from_hits
 from chartsift.operators.frames import compare_rows
 from chartsift.operators.hits import annotate, matched_rules, reassign_hits
 from chartsift.rules import Rule, RuleBook
-from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, PATIENT, TEXT
+from chartsift.schema import ENCOUNTER, TEXT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.scratch import checkpoint
 
@@ -39,7 +39,7 @@ def compare_editions(index_notes: DataFrame, history: DataFrame, current: RuleBo
     index_hits = annotate(index_notes, both.with_rules(rule for rule in both.rules if rule.pattern in admitting))
     index_hits = checkpoint(index_hits.select(ENCOUNTER, "note_date", "rule_id", "capture").distinct())
     history_hits = Cohort(index_hits).search(history, matched_rules, both)
-    history_hits = checkpoint(history_hits.select(PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", "rule_id").distinct())
+    history_hits = checkpoint(history_hits.select(*MENTION_COLUMNS, "rule_id").distinct())
 
     def tables(book: RuleBook) -> DataFrame:
         hits = (reassign_hits(found, both.rules, book) for found in (index_hits, history_hits))
@@ -66,4 +66,5 @@ def estimate_draft_rule_yield(spark: SparkSession, data_dir: str, fraction: floa
     )
     line_numbers = constant([rule.rule_id for rule in book.rules], "array<bigint>")
     share = F.try_divide(F.coalesce(F.col("matched")[F.col("line_no")], F.lit(0)), "sample_rows")
-    return summary.withColumn("line_no", F.explode(line_numbers)).select("line_no", "sample_rows", share.alias("hit_share"))
+    by_rule = summary.withColumn("line_no", F.explode(line_numbers))
+    return by_rule.select("line_no", "sample_rows", share.alias("hit_share"))

@@ -7,16 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import contains_any
-from chartsift.functions.matching import snippet
+from chartsift.functions.context import NEGATION_CONTEXT, NEGATION_CUES, is_negated, snippet
 from chartsift.operators.frames import first_rows
 from chartsift.operators.hits import annotate
 from chartsift.schema import LABEL, PATIENT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.scratch import checkpoint
 
-NEGATION_CUES = ("denies", "no sign of", "negative for", "without")
-
 
 def copied_forward_hits(spark: SparkSession, data_dir: str, context: int = 30) -> DataFrame:
     """Passages around a labelled hit that stand unchanged in a patient's notes of several dates."""
@@ -31,14 +28,13 @@ def copied_forward_hits(spark: SparkSession, data_dir: str, context: int = 30) -
 
 
 def negated_hit_rates(
-    spark: SparkSession, data_dir: str, cues: Sequence[str] = NEGATION_CUES, context: int = 40
+    spark: SparkSession, data_dir: str, cues: Sequence[str] = NEGATION_CUES, context: int = NEGATION_CONTEXT
 ) -> DataFrame:
     """Per extract and label, the share of hits that follow a negation cue in the same sentence."""
-    lead = F.lower(F.substring_index("precontext", ".", -1))
     return (
         _labelled_hits(spark, data_dir, context)
         .groupBy("dataset", LABEL)
-        .agg(F.count("*").alias("hits"), F.count_if(contains_any(lead, cues)).alias("negated_hits"))
+        .agg(F.count("*").alias("hits"), F.count_if(is_negated(cues)).alias("negated_hits"))
         .withColumn("negated_share", F.col("negated_hits") / F.col("hits"))
     )
 

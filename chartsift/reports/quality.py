@@ -7,14 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartsift.operators.components import connected_components
 from chartsift.operators.extracts import LOOKBACK_DAYS
 from chartsift.operators.features import build_features
 from chartsift.operators.frames import union_all
 from chartsift.operators.history import in_window, index_encounter, is_own_encounter
+from chartsift.operators.patients import patient_groups
 from chartsift.schema import DATASETS, ENCOUNTER, HISTORICAL, INDEX, LABEL, PATIENT, TEXT, required_columns
 from chartsift.sources.warehouse import Warehouse
-from chartsift.storage.scratch import checkpoint
 
 # The widths of the text columns in the model's target tables.
 MAX_LABEL_LENGTH = 50
@@ -59,25 +58,13 @@ def check_output_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the patient ids that shared encounters tie together. A group is named by its smallest id."""
-    filings = checkpoint(Warehouse(spark, data_dir).all_notes().select(PATIENT, ENCOUNTER).dropna(subset=PATIENT).distinct())
-    # Linking everyone to the encounter's first patient connects the same ids as linking all pairs would.
-    extremes = filings.dropna().groupBy(ENCOUNTER).agg(F.min(PATIENT).alias("a"), F.max(PATIENT).alias("last"))
-    shared = checkpoint(extremes.where(F.col("a") != F.col("last")))
-    components = connected_components(filings.join(shared, ENCOUNTER).select("a", F.col(PATIENT).alias("b")))
-
-    groups = checkpoint(components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size")))
-    linked = components.join(groups, "component").withColumnRenamed("node", PATIENT)
-    everyone = filings.select(PATIENT).distinct().join(linked, PATIENT, "left")
-    return everyone.select(
-        PATIENT, F.coalesce("first", PATIENT).alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
-    )
+    return patient_groups(Warehouse(spark, data_dir).all_notes())
 
 
 def _row_checks(notes: DataFrame) -> DataFrame:
     # Rows are compared by a digest of their text, which spares the shuffle the text itself.
-    text = F.col(TEXT)
-    digests = notes.withColumn(TEXT, F.when(text == "", text).otherwise(F.sha2(text, 256)))
-    rows = digests.groupBy(notes.columns).agg(F.count("*").alias("copies"))
+    digests = notes.withColumns({"digest": F.sha2(TEXT, 256), "has_text": F.col(TEXT) != ""}).drop(TEXT)
+    rows = digests.groupBy(digests.columns).agg(F.count("*").alias("copies"))
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("copies"))
@@ -87,9 +74,10 @@ def _row_checks(notes: DataFrame) -> DataFrame:
         (HISTORICAL, "outside_window"): rows_where(~in_window() & ~_any_null(["start_date", "end_date"])),
     }
     for dataset in DATASETS:
+        fields = [name for name in required_columns(dataset) if name != TEXT]
         checks |= {
-            (dataset, "null_field"): rows_where(_any_null([name for name in required_columns(dataset) if name != TEXT])),
-            (dataset, "no_text"): rows_where(text.isNull() | (text == "")),
+            (dataset, "null_field"): rows_where(_any_null(fields)),
+            (dataset, "no_text"): rows_where(~F.col("has_text").eqNullSafe(True)),
             (dataset, "bad_window"): rows_where(F.datediff("end_date", "start_date") != LOOKBACK_DAYS - 1),
             (dataset, "repeated_row"): F.col("copies") - 1,
         }

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.expressions import of_column
-from chartsift.functions.matching import hits_in, rules_matching_whole
+from chartsift.functions.matching import candidate_rules, has_hit, hits_in, rules_matching_whole
+from chartsift.functions.patterns import required_keywords
 from chartsift.functions.spans import overlapping_pairs
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.frames import small_table, union_all
@@ -91,6 +92,37 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_table(spark, book).select("rule_id").join(counts, "rule_id", "left").fillna(0)
 
 
+def rule_search_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much text each rule's pattern has to be run on, to find the rules that make a large run slow.
+
+    A pattern is tried only on notes that have its ``keywords``. One with short keywords or none is tried on
+    many more notes than it matches, and gets cheaper when a longer word is spelled out in it.
+    """
+    site = Warehouse(spark, data_dir)
+    book = site.rule_book(labels=False)
+
+    def trial(rule: Column) -> Column:
+        matched = has_hit(F.col(TEXT), rule).alias("matched")
+        return F.struct(rule["rule_id"].alias("rule_id"), F.length(TEXT).alias("length"), matched)
+
+    trials = F.transform(of_column(candidate_rules, TEXT, book), trial)
+    costs = (
+        with_findings(site.all_notes(), book, "trials", trials)
+        .select(F.inline("trials"))
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("notes_tried"),
+            F.count_if("matched").alias("notes_matched"),
+            F.sum("length").alias("characters_tried"),
+        )
+    )
+    described = [
+        {"rule_id": rule.rule_id, "keywords": " ".join(map("|".join, required_keywords(rule.pattern)))}
+        for rule in book.rules
+    ]
+    return small_table(spark, described, "rule_id bigint, keywords string").join(costs, "rule_id", "left").fillna(0)
+
+
 def rule_precision_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, the chart-review verdicts on the captures that it matches in full, and the share affirmed."""
     site = Warehouse(spark, data_dir)

@@ -14,7 +14,8 @@ WITH checked AS (
            start_date IS NOT NULL AND end_date IS NOT NULL AND note_date NOT BETWEEN start_date AND end_date
                AS outside_window,
            index_pat_enc_csn_id IS NOT NULL
-               AND NOT EXISTS (SELECT 1 FROM index_notes WHERE pat_enc_csn_id = n.index_pat_enc_csn_id) AS unknown_index,
+               AND NOT EXISTS (SELECT 1 FROM index_notes WHERE pat_enc_csn_id = n.index_pat_enc_csn_id)
+               AS unknown_index,
            index_pat_enc_csn_id IS NOT NULL AND studyid IS NOT NULL
                AND EXISTS (SELECT 1 FROM index_notes WHERE pat_enc_csn_id = n.index_pat_enc_csn_id)
                AND NOT EXISTS (

@@ -10,5 +10,6 @@ WITH cells AS (
       ON index_pat_enc_csn_id = member AND has.concept_term = labels.concept_term
     GROUP BY ALL
 )
-SELECT *, ((label_care + 0.5) * (other_no_care + 0.5))::DOUBLE / ((label_no_care + 0.5) * (other_care + 0.5)) AS odds_ratio
+SELECT *, ((label_care + 0.5) * (other_no_care + 0.5))::DOUBLE
+          / ((label_no_care + 0.5) * (other_care + 0.5)) AS odds_ratio
 FROM cells

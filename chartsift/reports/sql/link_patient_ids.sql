@@ -1,8 +1 @@
-WITH RECURSIVE filings AS (SELECT DISTINCT studyid, pat_enc_csn_id FROM notes WHERE studyid IS NOT NULL),
-links AS (SELECT DISTINCT a.studyid AS a, b.studyid AS b FROM filings AS a JOIN filings AS b USING (pat_enc_csn_id)),
-reachable (studyid, other) AS (
-    SELECT studyid, studyid FROM filings
-    UNION
-    SELECT studyid, b FROM reachable JOIN links ON a = other
-)
-SELECT studyid, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL
+SELECT * FROM patient_groups

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-# Rules travel to every task inside the query plan, so readers refuse rule tables longer than this.
+# Rules travel to every task inside the query plan, so there may be no more than this many.
 MAX_RULES = 100_000
 
 
@@ -84,6 +84,8 @@ class RuleBook:
         object.__setattr__(self, "rules", _without_repeats(self.rules))
         object.__setattr__(self, "label_rules", tuple(sorted(self.label_rules)))
         object.__setattr__(self, "cleaning", tuple(sorted(self.cleaning)))
+        if len(self.rules) > MAX_RULES:
+            raise ValueError(f"more than {MAX_RULES} rules; split them over several runs")
         _require_known("label field", {entry.field for entry in self.label_rules}, {"concept", "term"})
         _require_known("cleaning kind", {entry.kind for entry in self.cleaning}, {"exclude", "strip"})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -18,10 +18,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by an encoded URI, as ``DataFrame.inputFiles`` gives them."""
-    system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
+def count_inputs(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without copying the names to Python."""
+    return len(rows._jdf.inputFiles())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -55,6 +54,6 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(join(folder, name))
 
 
-def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.cleaning import fired_steps
-from chartsift.functions.expressions import constant
-from chartsift.operators.extracts import historical_extract, index_windows
+from chartsift.functions.expressions import constant, of_column
+from chartsift.operators.attach import attach_in_window
+from chartsift.operators.extracts import LOOKBACK_DAYS, index_windows
+from chartsift.operators.history import drop_own_encounter
 from chartsift.operators.hits import unnest_hits, with_hits, with_labels
 from chartsift.plans.feed_updates import LabelRegister
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT
@@ -59,7 +61,9 @@ def stream_cleaning_audit(
     site = Warehouse(spark, data_dir)
     steps = site.rule_book(rules=False, labels=False).cleaning
     messages = _written_notes(site).select(
-        *_MESSAGE_KEY, F.to_date("filed_at").alias("filed_day"), fired_steps(F.col(TEXT), steps).alias("fired_steps")
+        *_MESSAGE_KEY,
+        F.to_date("filed_at").alias("filed_day"),
+        of_column(fired_steps, TEXT, steps).alias("fired_steps"),
     )
     tallies = (
         messages.dropDuplicates(_MESSAGE_KEY)
@@ -77,12 +81,17 @@ def stream_late_history_alerts(
 ) -> DataFrame:
     """Notes in a flagged encounter's window that were filed or changed on or after the day of the visit."""
     site = Warehouse(spark, data_dir)
-    messages = site.stream("note_feed", for_text_work=False).drop(TEXT)
-    days_late = F.datediff(F.to_date("filed_at"), "enc_date").alias("days_late")
+    visits = index_windows(site.table("encounters")).select(INDEX_ENCOUNTER, PATIENT, "enc_date")
+    # A message is late for the visits between its note's date and its filing: for most messages, no day at all.
+    filed_on = F.to_date("filed_at")
+    delays = (
+        site.stream("note_feed", for_text_work=False)
+        .withColumn("start_date", F.date_add("note_date", 1))
+        .withColumn("end_date", F.least(filed_on, F.date_add("note_date", LOOKBACK_DAYS)))
+    )
     alerts = (
-        historical_extract(index_windows(site.table("encounters")), messages)
-        .select(INDEX_ENCOUNTER, *_MESSAGE_KEY, days_late)
-        .where(F.col("days_late") >= 0)
+        drop_own_encounter(attach_in_window(delays, visits, day="enc_date"))
+        .select(INDEX_ENCOUNTER, *_MESSAGE_KEY, F.datediff(filed_on, "enc_date").alias("days_late"))
         .dropDuplicates([INDEX_ENCOUNTER, *_MESSAGE_KEY])
         .groupBy(INDEX_ENCOUNTER, "note_id")
         .agg(F.count("*").alias("late_revisions"), F.min("days_late").alias("days_late"))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.schema import NOTE_COLUMNS
-from chartsift.sources.deliveries import bad_records, check_headers, good_records
+from chartsift.sources.deliveries import bad_records, check_headers, good_records, read_records
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
-from chartsift.storage.outputs import run_together
 from chartsift.storage.tables import AppendTable
 from chartsift.streaming.runner import StreamRun
 
@@ -38,11 +37,12 @@ class IntakeTables(NamedTuple):
 
     def take_in(self, batch: str, deliveries: DataFrame) -> None:
         """Store a batch of deliveries. A file enters the ledger only after its records are stored."""
-        writes = [
-            lambda: self.notes.append(batch, good_records(deliveries)),
-            lambda: self.quarantine.append(batch, bad_records(deliveries)),
-        ]
-        run_together(deliveries.sparkSession, writes)
+        records = read_records(deliveries).persist()
+        try:
+            self.notes.append(batch, good_records(records))
+            self.quarantine.append(batch, bad_records(records))
+        finally:
+            records.unpersist()
         stored = self.notes.read_last_batch(), self.quarantine.read_last_batch()
         self.ledger.append(batch, _entries(check_headers(deliveries), *stored))
 

@@ -46,7 +46,11 @@ HISTORICAL_NOTES = [
 ]
 
 POSITIVE = [(100, 4), (200, 0)]
-MODEL = [(100, date(2020, 1, 1), "depression"), (100, date(2022, 1, 10), "ENV_STRESS"), (100, date(2022, 1, 10), "drug")]
+MODEL = [
+    (100, date(2020, 1, 1), "depression"),
+    (100, date(2022, 1, 10), "ENV_STRESS"),
+    (100, date(2022, 1, 10), "drug"),
+]
 INDEX = [
     (100, VISIT, "anger", "angry at school"),
     (100, VISIT, "depression", "Depressed"),

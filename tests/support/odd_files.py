@@ -15,7 +15,9 @@ _ENCODING_CODES = {"utf-8": 20, "latin-1": 29}
 
 
 def sas_file(
-    columns: Mapping[str, Sequence[float | str | None]], encoding: str = "utf-8", formats: Mapping[str, str] | None = None
+    columns: Mapping[str, Sequence[float | str | None]],
+    encoding: str = "utf-8",
+    formats: Mapping[str, str] | None = None,
 ) -> bytes:
     """A minimal uncompressed 32-bit SAS7BDAT file: one page that describes the columns, and one of rows."""
     cells = []

@@ -54,6 +54,9 @@ class Site:
     def rows(self, table: str) -> list[dict]:
         return pq.read_table(self.path(table)).to_pylist()
 
+    def extracts(self) -> tuple[list[dict], list[dict]]:
+        return self.rows("index_notes"), self.rows("historical_notes")
+
     def add(self, table: str, rows: Iterable[Mapping[str, object]]) -> Site:
         """Add one file to a table. Columns that a row does not name are null."""
         columns = (column.split() for column in SCHEMAS[table].split(","))

@@ -45,7 +45,7 @@ def notes(spark):
 
 def test_cleaned_text_and_fired_steps(notes):
     text = F.col("note_text")
-    assert [tuple(row) for row in notes.select(text, clean_text(text, STEPS), fired_steps(text, STEPS)).collect()] == CASES
+    assert notes.select(text, clean_text(text, STEPS), fired_steps(text, STEPS)).collect() == CASES
 
 
 def test_without_steps_only_nulls_and_line_feeds_change(notes):
@@ -58,7 +58,8 @@ def test_tally_counts_rows_and_not_matches(notes):
 
 
 def test_a_python_cleaner_sees_none_and_replaces_the_standard_cleaning(spark):
-    book = RuleBook(cleaning=STEPS, cleaner=python_cleaner(lambda text: "missing" if text is None else text.upper() or None))
+    cleaner = python_cleaner(lambda text: "missing" if text is None else text.upper() or None)
+    book = RuleBook(cleaning=STEPS, cleaner=cleaner)
     notes = spark.createDataFrame([(None,), ("",), ("wrong chart\n",)], "note_text string")
     assert [row.note_text for row in clean(notes, book).collect()] == ["missing", "", "WRONG CHART\n"]
 

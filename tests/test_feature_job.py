@@ -64,7 +64,8 @@ def test_context_adds_a_fourth_csv_table(spark, sources, tmp_path):
 
 
 def test_csv_values_read_back_unchanged(spark, tmp_path):
-    texts = [" outer ", '"quoted"', '"', "a,b", "a\rb", "a\r\nb", "\n", "\r", "back\\", '\\"', "#x", "NA", "🙂", "", None]
+    texts = [" outer ", '"quoted"', '"', "a,b", "a\rb", "a\r\nb", "\n", "\r", "back\\", '\\"', "#x", "🙂"]
+    texts += ["NA", "", None]
     rows = spark.createDataFrame([(text, number) for number, text in enumerate(texts)], "text string, number int")
     assert bag(write_csv(rows, str(tmp_path / "out"))) == bag(rows)
     assert bag(read_with_python(tmp_path / "out")[1]) == bag((text or "", str(at)) for at, text in enumerate(texts))
@@ -86,10 +87,8 @@ def test_the_log_has_counts_but_no_text_and_no_connection_string(spark, sources,
 
 def test_from_database_to_database_without_cutting_text(spark):
     source, long_text = new_database(), "safety plan " + "é" * 50_000
-    for name, notes in {
-        "visits": [example.index_note(1, 1, long_text), example.index_note(1, None, "safety plan"), *example.INDEX_NOTES],
-        "history": example.HISTORICAL_NOTES,
-    }.items():
+    visits = [example.index_note(1, 1, long_text), example.index_note(1, None, "safety plan"), *example.INDEX_NOTES]
+    for name, notes in {"visits": visits, "history": example.HISTORICAL_NOTES}.items():
         frame = spark.createDataFrame(notes)
         frame.toDF(*(column.title() for column in frame.columns)).write.jdbc(source.url, name)
     book = BOOK.with_rules([*BOOK.rules, Rule(9, "RISK", "suicide", "safety plan.*")])

@@ -30,8 +30,8 @@ def test_context_adds_the_debugging_table_and_changes_no_other(spark):
     assert contents(tables) == contents([example.POSITIVE, example.MODEL, example.INDEX])
     rows = tables.nlp_regex.collect()
     assert sorted(row.is_index for row in rows) == [0] * 5 + [1] * 5
-    twice = sorted((row.hit_pos, row.precontext, row.postcontext) for row in rows if row.note_text == "divorce, divorce")
-    assert twice == [(0, "", ", div"), (1, "rce, ", "")]
+    twice = {(row.hit_pos, row.precontext, row.postcontext) for row in rows if row.note_text == "divorce, divorce"}
+    assert twice == {(0, "", ", div"), (1, "rce, ", "")}
 
 
 def test_all_labels_add_rows_but_keep_the_cohort(spark):
@@ -72,16 +72,15 @@ def test_without_hits_the_tables_are_empty_but_typed(spark, rules):
 
 
 def test_the_whole_job_agrees_with_plain_python(spark, odd_site):
-    expected = brute_force.feature_rows(odd_site.rows("index_notes"), odd_site.rows("historical_notes"), odd_site.book())
+    expected = brute_force.feature_rows(*odd_site.extracts(), odd_site.book())
     assert bag(build_feature_tables(spark, odd_site.dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("site_name", ["odd_site", "medium_site"])
 def test_draft_impact_is_the_difference_of_two_separate_runs(spark, request, site_name):
     site = request.getfixturevalue(site_name)
-    notes, book = (site.rows("index_notes"), site.rows("historical_notes")), site.book()
-    before = bag(brute_force.feature_rows(*notes, book))
-    after = bag(brute_force.feature_rows(*notes, book.with_rules(brute_force.draft_rules(site.rows("draft_rule_lines")))))
+    draft = site.book().with_rules(brute_force.draft_rules(site.rows("draft_rule_lines")))
+    before, after = (bag(brute_force.feature_rows(*site.extracts(), book)) for book in (site.book(), draft))
     expected = [("added", *row) for row in (after - before).elements()]
     expected += [("removed", *row) for row in (before - after).elements()]
     assert expected

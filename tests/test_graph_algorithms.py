@@ -25,7 +25,8 @@ def greedy_by_python(pairs):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
     chain, star, cycle = list(range(1000, 1300)), list(range(-50, 0)), [2**63 - 1, -(2**63), 7]
     edges = [*zip(chain, chain[1:]), *((leaf, -1) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1]), (9, 9)]
-    components = connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint"), edges_per_task=edges_per_task)
+    graph = spark.createDataFrame(edges * 2, "a bigint, b bigint")
+    components = connected_components(graph, edges_per_task=edges_per_task)
     members = defaultdict(list)
     for node, component in components.collect():
         members[component].append(node)

@@ -1,13 +1,15 @@
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartsift import Rule, RuleBook, annotate
+from chartsift import InputError, Rule, RuleBook, annotate
 from chartsift.functions.expressions import sums_before
 from chartsift.functions.spans import overlapping_pairs
 from chartsift.operators.hits import matched_rules
+from chartsift.reports.rules import rule_search_cost
 from chartsift.sources.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.sessions import bag
@@ -53,8 +55,9 @@ def test_random_texts_give_the_hits_that_python_finds(spark, context):
     chance = random.Random(context)
     pieces = ["a", "A", "b", "ab", "c", " ", "\n", "\r", ".", "é", "É", "🙂", "_", "1"]
     texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(400))]
-    patterns = ["a", "(a)(b)", "a+b?", r"\bab\b", "(?<=b)a", "a(?!b)", r"é\W+\w", "a.c", r"^\w", r"\W$", "b*", r"\b", "🙂+"]
-    assert_like_python(spark, texts, book_of(*patterns), context)
+    patterns = ["a", "(a)(b)", "a+b?", r"\bab\b", "(?<=b)a", "a(?!b)", r"é\W+\w", "a.c", r"^\w", r"\W$", "🙂+"]
+    can_be_empty = ["b*", r"\b"]
+    assert_like_python(spark, texts, book_of(*patterns, *can_be_empty), context)
 
 
 def test_screening_keeps_letters_that_match_only_when_case_is_ignored(spark):
@@ -82,14 +85,28 @@ def test_the_site_rules_give_the_hits_that_python_finds(spark, medium_site):
     assert bag(hits.select(LOCATED)) == bag(located_by_python(notes, book, 50))
 
 
-def test_an_invalid_pattern_fails_before_any_note_is_read(spark):
-    with pytest.raises(ValueError, match="invalid pattern"):
-        annotate(notes_of(spark, []), book_of("(sad"))
+@pytest.mark.parametrize("pattern", ["(sad", "(very )?(?(1)sad|low)"])
+def test_a_pattern_that_cannot_run_fails_before_any_note_is_read(spark, pattern):
+    with pytest.raises(InputError, match="invalid pattern"):
+        annotate(notes_of(spark, []), book_of(pattern))
+
+
+def test_search_cost_counts_the_notes_that_have_a_rules_keywords(spark, odd_site):
+    book = odd_site.book()
+    texts = [brute_force.clean(note["note_text"], book.cleaning) for notes in odd_site.extracts() for note in notes]
+    costs = sorted(rule_search_cost(spark, odd_site.dir).collect())
+    for rule, cost in zip(book.rules, costs, strict=True):
+        lists = [choices.split("|") for choices in cost.keywords.split()]
+        tried = [text for text in texts if all(any(word in text.lower() for word in choices) for choices in lists)]
+        matched = [text for text in texts if re.search(rule.pattern, text, re.IGNORECASE)]
+        assert cost == (rule.rule_id, cost.keywords, len(tried), len(matched), sum(map(len, tried)))
+    assert sum(cost.notes_tried for cost in costs) < len(texts) * len(costs) / 10
 
 
 def test_sums_before(spark):
     lists = [list(range(size)) for size in (0, 1, 2, 63, 64, 65, 128, 1000)]
-    sums = spark.createDataFrame([(numbers,) for numbers in lists], "numbers array<int>").select(sums_before(F.col("numbers")))
+    rows = spark.createDataFrame([(numbers,) for numbers in lists], "numbers array<int>")
+    sums = rows.select(sums_before(F.col("numbers")))
     assert [row[0] for row in sums.collect()] == [[0, *itertools.accumulate(numbers)][:-1] for numbers in lists]
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 
@@ -27,9 +27,7 @@ from tests.support.sites import Site
 def labels_by_encounter(site, *tables):
     """Each known cohort encounter with its labels in the given feature tables."""
     labels = {}
-    for table, encounter, _, label, _, _ in brute_force.feature_rows(
-        site.rows("index_notes"), site.rows("historical_notes"), site.book()
-    ):
+    for table, encounter, _, label, _, _ in brute_force.feature_rows(*site.extracts(), site.book()):
         if encounter is not None:
             labels.setdefault(encounter, set()).update([label] if table in tables else [])
     return labels
@@ -49,8 +47,8 @@ def with_table(site, folder, table, rows):
 def test_outcome_weights_are_the_optimum_that_newtons_method_finds(spark, odd_site, tmp_path):
     names = odd_site.book().label_names
     history = labels_by_encounter(odd_site, "nlp_model")
-    outcomes = [row for row in odd_site.rows("encounter_outcomes") if row["needed_care"] is not None]
-    cases = [(history[row["pat_enc_csn_id"]], row["needed_care"]) for row in outcomes if row["pat_enc_csn_id"] in history]
+    outcomes = {row["pat_enc_csn_id"]: row["needed_care"] for row in odd_site.rows("encounter_outcomes")}
+    cases = [(labels, outcomes[each]) for each, labels in history.items() if outcomes.get(each) is not None]
     inputs = np.array([[name in labels for name in names] + [True] for labels, _ in cases], dtype=float)
     targets = np.array([outcome for _, outcome in cases])
     penalty, weights = np.diag([0.01] * len(names) + [0]), np.zeros(len(names) + 1)
@@ -84,7 +82,7 @@ def test_the_text_model_ranks_later_encounters_and_lists_the_overlooked(spark, l
     listed = pd.concat(map(pd.read_csv, sorted((tmp_path / "review_list").glob("part-*.csv"))))
     assert listed.score.is_monotonic_decreasing
     assert sorted(listed.pat_enc_csn_id) == sorted(scored.pat_enc_csn_id[~scored.in_cohort])
-    assert PipelineModel.load(str(tmp_path / "model")).stages[0].vocabulary
+    assert LogisticRegressionModel.load(str(tmp_path / "model")).coefficients.numNonzeros() > 0
 
 
 @pytest.mark.parametrize("job", [predict_encounter_outcome, predict_outcome_from_text])
@@ -93,7 +91,8 @@ def test_everyone_is_scored_and_later_outcomes_have_no_influence(spark, odd_site
     earlier = {encounter for encounter, day in days.items() if day < date(2024, 3, 1)}
     outcomes = {row["pat_enc_csn_id"]: row["needed_care"] for row in odd_site.rows("encounter_outcomes")}
     cohort = labels_by_encounter(odd_site).keys()
-    eligible = cohort if job is predict_encounter_outcome else {row["pat_enc_csn_id"] for row in odd_site.rows("index_notes")}
+    with_notes = {row["pat_enc_csn_id"] for row in odd_site.rows("index_notes")}
+    eligible = cohort if job is predict_encounter_outcome else with_notes
 
     scored = sorted(job(spark, odd_site.dir).collect())
     assert [row.pat_enc_csn_id for row in scored] == sorted(eligible & days.keys())
@@ -125,7 +124,8 @@ def test_every_passage_and_hit_is_classified_and_later_verdicts_have_no_influenc
     reviews = sorted(odd_site.rows("hit_reviews"), key=lambda row: row["review_id"])
     folds = ["train" if row["reviewed_on"] and row["reviewed_on"] < date(2024, 4, 1) else "test" for row in reviews]
     result = sorted(classify_hits(spark, odd_site.dir, tmp_path / "out").collect())
-    assert [row[:3] for row in result] == [(row["review_id"], fold, row["verdict"]) for row, fold in zip(reviews, folds)]
+    assert [(row.review_id, row.verdict) for row in result] == [(row["review_id"], row["verdict"]) for row in reviews]
+    assert [row.fold for row in result] == folds
     assert all(row.predicted in VERDICTS and 0 <= row.affirmed_score <= 1 for row in result)
     book = odd_site.book()
     hit_count = sum(len(list(brute_force.hits(note["note_text"], book))) for note in odd_site.rows("index_notes"))
@@ -173,8 +173,8 @@ def test_a_scorecard_with_unknown_features_is_refused(spark):
 
 def test_a_saved_spark_model_is_applied_to_the_feature_matrix(spark, small_site, tmp_path):
     examples = spark.createDataFrame([(0, 0), (1, 0), (4, 1), (9, 1)], "note_count bigint, label int")
-    stages = [VectorAssembler(inputCols=["note_count"], outputCol="features"), LogisticRegression(regParam=0.1, maxIter=5)]
-    model = Pipeline(stages=stages).fit(examples)
+    assembler = VectorAssembler(inputCols=["note_count"], outputCol="features")
+    model = Pipeline(stages=[assembler, LogisticRegression(regParam=0.1, maxIter=5)]).fit(examples)
     model.save(str(tmp_path / "model"))
     regression = model.stages[-1]
     for row in score_cohort(spark, small_site.dir, tmp_path / "model").collect():

@@ -61,11 +61,13 @@ def test_an_unreadable_date_fails_unless_its_format_is_given(spark):
         conform_notes(notes, "index").collect()
 
 
-def test_a_sas_file_is_read_by_its_path(spark, tmp_path):
+@pytest.mark.parametrize("options", [InputOptions(), InputOptions(whole_file_bytes=1_000)])
+def test_a_sas_file_is_read_whole_or_streamed(spark, tmp_path, options):
     values = dict.fromkeys(required_columns("index"), [366.0]) | {"note_text": ["ánimo"]}
-    (tmp_path / "notes.sas7bdat").write_bytes(sas_file(values, "latin-1"))
+    (tmp_path / "my notes.sas7bdat").write_bytes(sas_file(values, "latin-1"))
     day = date(1961, 1, 1)
-    assert read_notes(spark, tmp_path / "notes.sas7bdat", "index").first()[1:] == (366, 366, day, "ánimo", day, day)
+    notes = read_notes(spark, tmp_path / "my notes.sas7bdat", "index", options=options)
+    assert notes.first()[1:] == (366, 366, day, "ánimo", day, day)
 
 
 def test_files_may_have_text_ids_and_a_date_format_of_their_own(spark, tmp_path):
@@ -79,7 +81,7 @@ def test_files_may_have_text_ids_and_a_date_format_of_their_own(spark, tmp_path)
 
 
 # A cut within the first page of rows already makes the header unreadable, so that file is rejected.
-@pytest.mark.parametrize(("missing_bytes", "error"), [(100, "no index file was accepted"), (1 << 16, "cut.* is damaged")])
+@pytest.mark.parametrize(("missing_bytes", "error"), [(100, "no index file"), (1 << 16, "cut.sas7bdat is damaged")])
 def test_a_truncated_sas_file_is_never_loaded_in_part(spark, tmp_path, missing_bytes, error):
     content = sas_file(dict.fromkeys(required_columns("index"), [366.0]) | {"note_text": ["lost"]})
     (tmp_path / "cut.sas7bdat").write_bytes(content[:-missing_bytes])

@@ -33,7 +33,8 @@ DIALECT_CASES = [
 
 @pytest.mark.filterwarnings("ignore:Possible (nested )?set:FutureWarning")
 def test_translated_patterns_match_what_python_matches(spark):
-    cases = spark.createDataFrame([(java_regex(pattern), text) for pattern, text in DIALECT_CASES], "regex string, text string")
+    translated = [(java_regex(pattern), text) for pattern, text in DIALECT_CASES]
+    cases = spark.createDataFrame(translated, "regex string, text string")
     found = cases.select(F.regexp_extract_all("text", F.col("regex"), 0)).collect()
     for (pattern, text), (matches,) in zip(DIALECT_CASES, found):
         assert matches == [match[0] for match in re.finditer(pattern, text, re.IGNORECASE)], pattern

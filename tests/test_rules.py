@@ -34,7 +34,8 @@ def test_labels_follow_concept_and_term_and_the_last_one_wins(spark):
 
 
 def test_a_label_earned_twice_is_listed_first_and_still_wins():
-    book = RuleBook(label_rules=[LabelRule(1, "term", "a", "A"), LabelRule(2, "term", "b", "B"), LabelRule(3, "term", "c", "A")])
+    label_rules = [LabelRule(1, "term", "a", "A"), LabelRule(2, "term", "b", "B"), LabelRule(3, "term", "c", "A")]
+    book = RuleBook(label_rules=label_rules)
     assert book.labels_of(Rule(1, "x", "abc", "x")) == ["A", "B"]
     assert book.label_of(Rule(1, "x", "abc", "x")) == "A"
 

@@ -55,7 +55,8 @@ def test_history_waits_for_the_index_note_that_admits_it(spark, small_site, tmp_
     assert features.stream_nlp_model(spark, site.dir, out).isEmpty()
     site.add("historical_notes", [historical_note(2, None, None, None, "depressed")])
     site.add("index_notes", [index_note(1, 100, "anxious")] * 2)
-    assert bag(features.stream_nlp_model(spark, site.dir, out)) == bag([(100, VISIT, "bully"), (None, None, "depression")])
+    expected = [(100, VISIT, "bully"), (None, None, "depression")]
+    assert bag(features.stream_nlp_model(spark, site.dir, out)) == bag(expected)
 
 
 def test_a_zero_row_gives_way_and_does_not_come_back(spark, small_site, tmp_path):
@@ -71,7 +72,8 @@ def test_the_ledger_accounts_for_every_file_and_record(spark, odd_site, tmp_path
 
     def entry(file):
         days = [note["note_date"] for note in file.notes if note["note_date"]]
-        return file.file_id, file.status, len(file.notes), len(file.faults), min(days, default=None), max(days, default=None)
+        extremes = min(days, default=None), max(days, default=None)
+        return file.file_id, file.status, len(file.notes), len(file.faults), *extremes
 
     assert bag(intake.stream_load_exports(spark, odd_site.dir, tmp_path)) == bag(map(entry, files))
     tables = intake.IntakeTables.at(spark, str(tmp_path))
