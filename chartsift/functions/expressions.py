@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Hashable, Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether any of the phrases is a substring of the text, case-sensitively."""
-    listed = constant(list(phrases), "array<string>")
-    return let(text, lambda whole: F.exists(listed, lambda phrase: F.contains(whole, phrase)))
+    return reduce(operator.or_, map(text.contains, phrases), F.lit(False))
 
 
 def sums_before(numbers: Column) -> Column:

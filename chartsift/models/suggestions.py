@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import let
 from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.frames import first_rows, with_costly_column
@@ -84,28 +83,15 @@ def _tokens(text: Column) -> Column:
 
 def _fills(notes: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
     """Distinct patient, frame and ``suggestion``: the shortest run of words that fills the frame and has no hit."""
-
-    def openings(tokens: Column) -> Column:
-        return F.transform(
-            tokens,
-            lambda token, at: F.struct(
-                F.concat_ws(" ", F.get(tokens, at - 1), token).alias("lead"),
-                F.slice(tokens, at + 2, _MAX_WORDS + 1).alias("rest"),
-            ),
-        )
-
-    def endings(rest: Column) -> Column:
-        def ending(token: Column, at: Column) -> Column:
-            return F.struct(F.array_join(F.slice(rest, 1, at), " ").alias("suggestion"), token.alias("follower"))
-
-        return F.transform(rest, ending)
-
     frames = broadcast_if_small(frames)
+    lead = F.concat_ws(" ", F.get("tokens", F.col("at") - 1), "token").alias("lead")
     fills = (
-        clean(notes, book)
-        .select(PATIENT, F.inline(let(_tokens(F.col(TEXT)), openings)))
+        with_costly_column(clean(notes, book), "tokens", _tokens(F.col(TEXT)))
+        .select(PATIENT, "tokens", F.posexplode("tokens").alias("at", "token"))
+        .select(PATIENT, lead, F.slice("tokens", F.col("at") + 2, _MAX_WORDS + 1).alias("rest"))
         .join(frames, "lead", "left_semi")
-        .select(PATIENT, "lead", "rest", F.inline(endings(F.col("rest"))))
+        .select("*", F.posexplode("rest").alias("length", "follower"))
+        .withColumn("suggestion", F.array_join(F.slice("rest", 1, F.col("length")), " "))
         .join(frames, _FRAME, "left_semi")
         .where(F.col("suggestion").rlike(r"\A[\p{L} ]+\z"))
         .groupBy(PATIENT, "lead", "rest")

@@ -15,7 +15,7 @@ from chartsift.functions.expressions import constant, of_column
 from chartsift.functions.matching import RULE_FIELDS, hits_in, labels_in, rule_fields, rules_in
 from chartsift.operators.cleaning import clean, cleaned_text
 from chartsift.operators.frames import small_table, with_costly_column
-from chartsift.operators.partitioning import core_count, is_small_input
+from chartsift.operators.partitioning import is_small_input, spread
 from chartsift.rules import Rule, RuleBook
 from chartsift.schema import INDEX_ENCOUNTER, LABEL, TEXT
 
@@ -56,13 +56,12 @@ def with_findings(notes: DataFrame, book: RuleBook, name: str, findings: Column)
     if INDEX_ENCOUNTER not in notes.columns or not is_small_input(notes):
         return with_costly_column(clean(notes, book), name, findings).drop(TEXT)
 
-    # A small input has to be dealt out to the cores anyway. History repeats a note for every index encounter
-    # that follows it, so dealing it out by text lets each text be searched only once.
-    digest = F.coalesce(F.sha2(TEXT, 256), F.lit(""))
-    dealt = notes.withColumn("digest", digest).repartition(core_count(notes.sparkSession), "digest")
-    texts = dealt.select("digest", TEXT).distinct().withColumn(TEXT, cleaned_text(book))
+    # A small input has to be shuffled anyway, to give every core a share. History repeats a note for every
+    # index encounter that follows it, so it pays to deal out only the distinct texts.
+    digest = F.coalesce(F.sha2(TEXT, 256), F.lit("")).alias("digest")
+    texts = spread(notes.select(TEXT).distinct()).select(digest, cleaned_text(book).alias(TEXT))
     found = with_costly_column(texts, name, findings).drop(TEXT)
-    return dealt.drop(TEXT).join(found.hint("merge"), "digest").drop("digest")
+    return notes.select("*", digest).drop(TEXT).join(found, "digest").drop("digest")
 
 
 def hit_notes(notes: DataFrame, book: RuleBook, *, context: int = 0) -> DataFrame:

@@ -3,7 +3,9 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from chartsift import Rule, build_features, read_notes
+from chartsift import Rule, annotate, build_features, read_notes
+from chartsift.operators.attach import attach_on_keys
+from chartsift.operators.features import features_from_hits
 from chartsift.plans.features import build_feature_tables
 from chartsift.reports.drafts import compare_editions, draft_rule_impact
 from tests.support import brute_force, example
@@ -71,6 +73,16 @@ def test_without_hits_the_tables_are_empty_but_typed(spark, rules):
     assert tables.nlp_positive.dtypes == [("pat_enc_csn_id", "bigint"), ("note_count", "bigint")]
 
 
+def test_attaching_hits_to_all_notes_of_their_visit_changes_no_table(spark):
+    def attached(notes):
+        keys = notes.drop("note_id", "note_text").columns
+        return attach_on_keys(notes.union(notes).repartition(5), annotate(notes, BOOK), keys)
+
+    index_notes, history = extracts(spark)
+    tables = features_from_hits(attached(index_notes), attached(history), history)
+    assert contents(tables) == contents([example.POSITIVE, example.MODEL, example.INDEX])
+
+
 def test_the_whole_job_agrees_with_plain_python(spark, odd_site):
     expected = brute_force.feature_rows(*odd_site.extracts(), odd_site.book())
     assert bag(build_feature_tables(spark, odd_site.dir)) == bag(expected)

@@ -24,7 +24,8 @@ def nodes(rows):
     """The operators of a physical plan, top down, each as its name, its output columns and its expressions."""
 
     def walk(node):
-        yield node.nodeName(), node.output().mkString(", "), node.expressions().mkString(", ")
+        name = f"Exchange {node.outputPartitioning()}" if node.nodeName() == "Exchange" else node.nodeName()
+        yield name, node.output().mkString(", "), node.expressions().mkString(", ")
         for place in range(node.children().size()):
             yield from walk(node.children().apply(place))
 
@@ -71,13 +72,16 @@ def test_a_small_cohort_drops_notes_before_they_are_searched(spark, small_site):
     operators = [operator for operator, _, _ in plan]
     (search,) = [place for place, (_, _, expressions) in enumerate(plan) if SEARCH in expressions]
     assert search < operators.index("BroadcastHashJoin")
-    assert "Exchange" not in operators
+    assert not [operator for operator in operators if operator.startswith("Exchange")]
 
 
 def test_a_small_input_is_searched_on_all_cores(spark, small_site):
     site = Warehouse(spark, small_site.dir)
     for notes in (site.index_notes(), site.historical_notes()):
-        assert matched_rules(notes, site.rule_book()).rdd.getNumPartitions() == CORES
+        plan = nodes(matched_rules(notes, site.rule_book()))
+        (search,) = [place for place, (_, _, expressions) in enumerate(plan) if SEARCH in expressions]
+        feeding = next(operator for operator, _, _ in plan[search:] if "Exchange" in operator)
+        assert feeding == f"Exchange RoundRobinPartitioning({CORES})"
 
 
 def test_scans_read_only_what_is_needed(spark, small_site):
