@@ -1,4 +1,7 @@
-"""Prepare rule patterns, which are written in Python syntax, for Spark's Java regular expressions."""
+"""Prepare rule patterns, which are written in Python syntax, for Spark's Java regular expressions.
+
+Patterns are analysed with the parser inside Python's own ``re`` package, so they are read exactly as it reads them.
+"""
 
 from __future__ import annotations
 

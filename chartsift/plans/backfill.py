@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -63,10 +65,10 @@ class Backfill:
         names = sorted(name for (name,) in months.select(_month_name()).distinct().collect())
         self._journal.commit("prepare", {"inputs": inputs, "months": names, "done": {}})
 
-    def pending(self) -> list[str]:
-        """The months that are not done, earliest first."""
-        state = self._journal.state
-        return [month for month in state["months"] if month not in state["done"]]
+    def pending(self, book: RuleBook) -> list[str]:
+        """The months that are not done, or were done under other rules, earliest first."""
+        state, edition = self._journal.state, _edition(book)
+        return [month for month in state["months"] if state["done"].get(month, {}).get("edition") != edition]
 
     def build(self, months: Sequence[str], book: RuleBook) -> None:
         """Build or rebuild the given months, and then record them as done. Other months are left alone."""
@@ -81,13 +83,14 @@ class Backfill:
             divided.parquet(self._journal.path(folder, name))
 
         run_together(self._spark, [partial(write, name, rows) for name, rows in tables.by_name().items()])
-        self._journal.commit("build", {**state, "done": {**state["done"], **dict.fromkeys(months, folder)}})
+        finished = dict.fromkeys(months, {"folder": folder, "edition": _edition(book)})
+        self._journal.commit("build", {**state, "done": state["done"] | finished})
 
     def read(self) -> FeatureTables:
         """The tables of the finished months, each with ``index_month``."""
         months_in: dict[str, list[str]] = {}
-        for month, folder in self._journal.state["done"].items():
-            months_in.setdefault(folder, []).append(month)
+        for month, piece in self._journal.state["done"].items():
+            months_in.setdefault(piece["folder"], []).append(month)
 
         def table(name: str, columns: str) -> DataFrame:
             pieces = [self._read(columns, folder, name, months) for folder, months in months_in.items()]
@@ -115,9 +118,13 @@ def backfill_features_by_month(
     while True:
         backfill = Backfill(spark, folder)
         backfill.prepare(site.index_notes(), site.historical_notes())
-        if not backfill.pending():
+        if not (pending := backfill.pending(book)):
             return backfill.read().stacked(MONTH)
-        backfill.build(backfill.pending()[:months_per_run], book)
+        backfill.build(pending[:months_per_run], book)
+
+
+def _edition(book: RuleBook) -> str:
+    return hashlib.sha256(json.dumps([book.rules, book.label_rules, book.cleaning]).encode()).hexdigest()
 
 
 def _month_name() -> Column:

@@ -6,5 +6,5 @@ without losing or doubling rows. By default it works off what has arrived, stops
 With an ``interval`` such as ``"5 minutes"`` it keeps running.
 
 Notes are filed months late and must still count, so no job has a watermark. To keep the state small
-all the same, text is searched before anything is remembered, and the state holds ids, dates and labels.
+all the same, text is searched before anything is remembered, and the state holds only ids, dates and findings.
 """

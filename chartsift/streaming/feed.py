@@ -83,18 +83,18 @@ def stream_late_history_alerts(
     site = Warehouse(spark, data_dir)
     visits = index_windows(site.table("encounters")).select(INDEX_ENCOUNTER, PATIENT, "enc_date")
     # A message is late for the visits between its note's date and its filing: for most messages, no day at all.
-    filed_on = F.to_date("filed_at")
     delays = (
         site.stream("note_feed", for_text_work=False)
+        .select(*_MESSAGE_KEY, PATIENT, ENCOUNTER, "note_date", F.to_date("filed_at").alias("filed_on"))
+        .where(F.col("filed_on") > F.col("note_date"))
+        .dropDuplicates(_MESSAGE_KEY)
         .withColumn("start_date", F.date_add("note_date", 1))
-        .withColumn("end_date", F.least(filed_on, F.date_add("note_date", LOOKBACK_DAYS)))
+        .withColumn("end_date", F.least("filed_on", F.date_add("note_date", LOOKBACK_DAYS)))
     )
     alerts = (
         drop_own_encounter(attach_in_window(delays, visits, day="enc_date"))
-        .select(INDEX_ENCOUNTER, *_MESSAGE_KEY, F.datediff(filed_on, "enc_date").alias("days_late"))
-        .dropDuplicates([INDEX_ENCOUNTER, *_MESSAGE_KEY])
         .groupBy(INDEX_ENCOUNTER, "note_id")
-        .agg(F.count("*").alias("late_revisions"), F.min("days_late").alias("days_late"))
+        .agg(F.count("*").alias("late_revisions"), F.min(F.datediff("filed_on", "enc_date")).alias("days_late"))
     )
     run = StreamRun.at(spark, out_dir, "alert-stream", interval)
     columns = f"{INDEX_ENCOUNTER} bigint, note_id bigint, late_revisions bigint, days_late int"

@@ -23,6 +23,7 @@ def local_session(scratch: Path) -> SparkSession:
         {
             # A task may fail once, so that tests can exercise retries.
             "spark.master": f"local[{CORES}, 2]",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

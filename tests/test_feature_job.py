@@ -161,6 +161,25 @@ def test_the_command_runs_from_an_argument_file(spark, sources, tmp_path):
     assert sorted(row.status for row in checks.collect()) == ["accepted", "accepted", "unrecognized_type"]
 
 
+def test_the_command_passes_its_options_on(spark, sources, tmp_path):
+    database = new_database()
+    spark.createDataFrame(example.INDEX_NOTES).write.jdbc(database.url, "visits")
+    sources[1].to_parquet(tmp_path / "history.parquet")
+    (tmp_path / "rules.tsv").write_text("MOOD\tlow\tdepressed\n")
+    (tmp_path / "labels.tsv").write_text("concept\tMOOD\tmood\nterm\tlow\tsadness\n")
+    arguments = f"""
+        -i visits -s {tmp_path}/history.parquet -r {tmp_path}/rules.tsv --label-file {tmp_path}/labels.tsv
+        --in-connection-string {database.url} --out-connection-string {database.url} --nlp-regex-table debugging
+        --cleaner builtins:repr --label-mode all --enforce-window --include-context 1
+        --outpath {tmp_path}/out --dont-output-to-csv
+    """
+    run = cli.run_command(spark, cli.parse_arguments(arguments.split()))
+    assert bag(run.tables.nlp_positive) == bag([(100, 0)])
+    first_hits = database.read(spark, "debugging").where("hit_pos = 0").select("precontext", "concept_term")
+    assert bag(first_hits) == bag([("'", "mood"), ("'", "sadness")])
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_command_reports_unusable_input_in_one_line(spark, tmp_path):
     (tmp_path / "rules.tsv").write_text("MOOD\tsad\tsad\n")
     with pytest.raises(SystemExit, match="cannot tell the format of notes.xlsx"):

@@ -1,5 +1,8 @@
 """Streams give the same result whatever the batch boundaries, and survive stops at the worst moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartsift.sources.warehouse import SCHEMAS
@@ -67,6 +70,26 @@ def test_a_zero_row_gives_way_and_does_not_come_back(spark, small_site, tmp_path
         assert bag(features.stream_nlp_positive(spark, site.dir, out)) == bag([expected])
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, small_site, tmp_path):
+    site = Site(tmp_path / "site").copy(small_site, *RULE_TABLES).add("index_notes", [index_note(1, 1, "anxious")])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(features.stream_nlp_index, spark, site.dir, tmp_path / "out", "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrival = Site(tmp_path / "arrival").add("index_notes", [index_note(2, 2, "bullied")])
+            (site.path("index_notes") / "later.parquet").hardlink_to(arrival.path("index_notes") / "part-0.parquet")
+            query.processAllAvailable()
+            state_metrics = query.recentProgress[0].stateOperators[0].customMetrics
+        finally:
+            query.stop()
+    assert sorted(row.pat_enc_csn_id for row in job.result().collect()) == [1, 2]
+    assert any(name.startswith("rocksdb") for name in state_metrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_the_ledger_accounts_for_every_file_and_record(spark, odd_site, tmp_path):
     files = [Delivery(**row) for row in odd_site.rows("export_files")]
 
