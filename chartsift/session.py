@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column makes planning markedly slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many similar stages. These two let them reuse compiled code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
