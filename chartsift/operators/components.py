@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.operators.partitioning import broadcast_if_small
 from chartsift.storage.scratch import checkpoint
 
 
-def connected_components(edges: DataFrame, *, edges_per_task: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of an edge (``a``, ``b``) between different nodes, a ``component``: one of its members.
 
-    The graph is contracted again and again: each node merges into whichever of itself and its
+    The graph is contracted until no edge is left: each node merges into whichever of itself and its
     neighbours has the lowest pseudo-random rank. A fixed share of the nodes is expected to vanish each time,
     even from a long chain, and the edges never become more (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Once no more than ``edges_per_task`` remain, a task finishes them.
+    connected component analysis", 2020). The merges are then composed from the last to the first.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     edges = _simplified(edges)
-    while edges.count() > edges_per_task:
+    while node_bound := 2 * edges.count():
         merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = _simplified(_renamed(_renamed(edges, "a", merge), "b", merge))
-
-    components = checkpoint(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
-    for merge in reversed(merges):
-        components = checkpoint(_renamed(merge, "component", components))
+        merges.append((merge, node_bound))
+        names = broadcast_if_small(merge, node_bound)
+        edges = _simplified(_renamed(_renamed(edges, "a", names), "b", names))
+
+    components, known_bound = merges.pop() if merges else (edges.toDF("node", "component"), 0)
+    for merge, node_bound in reversed(merges):
+        components = checkpoint(_renamed(merge, "component", broadcast_if_small(components, known_bound)))
+        known_bound = node_bound
     return components
 
 
@@ -48,21 +47,3 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they merged into."""
     joined = rows.join(merge.toDF(column, "merged"), column, "left")
     return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    parent = list(range(len(nodes)))
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in ends.reshape(-1, 2).tolist():
-        parent[root(a)] = root(b)
-    yield pa.record_batch({"node": nodes, "component": nodes[[root(node) for node in range(len(nodes))]]})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartsift.storage import files
+
 BROADCAST_SETTING = "spark.chartsift.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -17,9 +19,13 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count stored or checkpointed rows and mark them for broadcast if they fit. Otherwise joins shuffle them."""
-    return rows.hint("broadcast") if fits_broadcast(rows.sparkSession, rows.count()) else rows
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if they fit. Otherwise joins shuffle them.
+
+    Unless the caller knows a bound on their number they are counted, so they should be stored or checkpointed.
+    """
+    fits = fits_broadcast(rows.sparkSession, rows.count() if at_most is None else at_most)
+    return rows.hint("broadcast") if fits else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -31,7 +37,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def is_small_input(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from files that are too small to be sure of giving every core a share."""
+    """Whether ``rows`` come from files that are too few and too small to be sure of giving every core a share."""
     if rows.isStreaming:
         return False
     spark = rows.sparkSession
@@ -39,7 +45,8 @@ def is_small_input(rows: DataFrame) -> bool:
     # Spark has already listed the files, so their total size costs neither a job nor another listing.
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
-    return 0 < sum(int(each.stats().sizeInBytes()) for each in sources if each.nodeName() == "LogicalRelation") < limit
+    size = sum(int(each.stats().sizeInBytes()) for each in sources if each.nodeName() == "LogicalRelation")
+    return 0 < size < limit and files.count_inputs(rows) < core_count(spark)
 
 
 def core_count(spark: SparkSession) -> int:

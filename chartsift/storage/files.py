@@ -54,6 +54,12 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(join(folder, name))
 
 
+def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
+    system, source = _locate(spark, join(folder, name))
+    if not system.rename(source, _locate(spark, join(folder, new_name))[1]):
+        raise OSError(f"cannot rename {join(folder, name)} to {new_name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

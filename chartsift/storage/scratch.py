@@ -32,3 +32,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: it is compressed, and later reads skip the columns they do not need."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, folder, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

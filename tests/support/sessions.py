@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartsift import get_session
 from chartsift.operators.partitioning import BROADCAST_SETTING, SMALL_INPUT_SETTING
@@ -15,6 +16,8 @@ from chartsift.operators.partitioning import BROADCAST_SETTING, SMALL_INPUT_SETT
 CORES = 4
 # With these settings the jobs take the paths that they take on large tables.
 AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, a hot key is spread only if the plan itself spreads it.
+NO_ADAPTIVE_HELP = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -57,3 +60,8 @@ def bag(rows: DataFrame | Iterable[Iterable[object]]) -> Counter:
     """Rows as a multiset, with floating-point noise removed."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in listed)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(partition for (partition,) in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()

@@ -7,6 +7,7 @@ from chartsift.operators.components import connected_components
 from chartsift.operators.set_cover import greedy_cover
 from chartsift.reports.rules import smallest_screening_rules
 from tests.support import brute_force
+from tests.support.sessions import AS_IF_LARGE, settings
 
 
 def greedy_by_python(pairs):
@@ -21,12 +22,13 @@ def greedy_by_python(pairs):
     return picks
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 500_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
+@pytest.mark.parametrize("chosen", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, chosen):
     chain, star, cycle = list(range(1000, 1300)), list(range(-50, 0)), [2**63 - 1, -(2**63), 7]
     edges = [*zip(chain, chain[1:]), *((leaf, -1) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1]), (9, 9)]
     graph = spark.createDataFrame(edges * 2, "a bigint, b bigint")
-    components = connected_components(graph, edges_per_task=edges_per_task)
+    with settings(spark, chosen):
+        components = connected_components(graph)
     members = defaultdict(list)
     for node, component in components.collect():
         members[component].append(node)
