@@ -17,9 +17,6 @@ from chartsift.schema import LABEL
 
 RULE_FIELDS = f"rule_id bigint, concept string, term string, {LABEL} string"
 
-# With more rules than this, a trip through Python costs much less than scanning for each rule's keywords.
-_MANY_RULES = 100
-
 
 def rule_fields(rule: Rule, book: RuleBook) -> dict[str, object]:
     """The values of ``RULE_FIELDS``: what a hit inherits from its rule."""
@@ -78,7 +75,7 @@ def rules_matching_whole(text: Column, book: RuleBook) -> Column:
 def candidate_rules(text: Column, book: RuleBook) -> Column:
     """An array with the ``RULE_FIELDS`` of the rules whose keywords the text has. Only these are run on it."""
     entries = [(rule.pattern, rule_fields(rule, book)) for rule in book.rules]
-    return plausible_patterns(text, entries, RULE_FIELDS, in_one_pass=len(entries) > _MANY_RULES)
+    return plausible_patterns(text, entries, RULE_FIELDS)
 
 
 def has_hit(text: Column, rule: Column) -> Column:

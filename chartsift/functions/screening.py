@@ -3,48 +3,42 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import zip_longest
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.expressions import constant, contains_any, let
 from chartsift.functions.patterns import java_regex, required_keywords
+from chartsift.functions.repeats import MAX_NESTED_REPEATS, without_deep_repeats
 from chartsift.schema import InputError
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
 # Long s and dotless i match "s" and "i" when case is ignored, yet lower-casing keeps them;
 # the combining dot is what it leaves over from a dotted capital I.
 _CASE_VARIANTS = "\u017f\u0131\u0307"
 _CASE_VARIANTS_FOLDED = "si"
 
 
-def plausible_patterns(
-    text: Column, entries: Iterable[tuple[str, Mapping[str, object]]], fields: str, *, in_one_pass: bool = False
-) -> Column:
+def plausible_patterns(text: Column, entries: Sequence[tuple[str, Mapping[str, object]]], fields: str) -> Column:
     """The entries whose pattern could match ``text``, in their given order.
 
-    An entry is a pattern and the values of ``fields`` (a DDL column list) that go with it. The
+    An entry is a pattern and the values of ``fields`` (a DDL column list, its id first) that go with it. The
     result is an array of structs with those fields, the pattern's required ``keywords`` and
     ``regex``, the form of it that Spark's functions take. No pattern that does match is left out.
 
-    Spark scans the text once per keyword. With ``in_one_pass``, and pyahocorasick installed, a Python
-    helper looks for all keywords at once instead, so that the cost no longer grows with their number.
+    A pattern that Java cannot run, or cannot run safely on a long text, is refused here. Otherwise it would
+    fail only when, hours later, a note has its keywords.
     """
-    # Otherwise a pattern that Java cannot run would fail only when, hours later, a note has its keywords.
     compile_in_jvm = getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile
     prepared = [{**values, **_prepare(pattern, compile_in_jvm)} for pattern, values in entries]
+    id_field = fields.split()[0]
+    if unsafe := [str(entry[id_field]) for entry in prepared if entry["regex"] is None]:
+        raise InputError(
+            f"{id_field} {', '.join(unsafe)}: a group of varying length is repeated without a small bound, which"
+            f" overflows the stack on a long note; write a bound such as {{1,{MAX_NESTED_REPEATS}}}, or ++ or *+"
+        )
     table = constant(prepared, f"array<struct<{fields}, regex string, keywords array<array<string>>>>")
-    if in_one_pass and ahocorasick is not None:
-        places = _places_with_keywords(text, [entry["keywords"] for entry in prepared])
-        return F.transform(places, lambda place: table[place])
 
     def has_keywords(folded: Column, entry: Column) -> Column:
         return F.forall(entry["keywords"], lambda choices: F.exists(choices, lambda word: F.contains(folded, word)))
@@ -54,8 +48,8 @@ def plausible_patterns(
 
 def _prepare(pattern: str, compile_in_jvm: Callable[[str], object]) -> dict[str, object]:
     try:
-        regex = java_regex(pattern)
-        compile_in_jvm(regex)
+        if regex := without_deep_repeats(java_regex(pattern)):
+            compile_in_jvm(regex)
     except (re.error, IllegalArgumentException) as error:
         raise InputError(f"invalid pattern {pattern!r}: {error}") from None
     return {"regex": regex, "keywords": required_keywords(pattern)}
@@ -67,32 +61,3 @@ def _fold_case(text: Column) -> Column:
         return F.when(unusual, F.translate(lowered, _CASE_VARIANTS, _CASE_VARIANTS_FOLDED)).otherwise(lowered)
 
     return let(F.lower(text), without_variants)
-
-
-def _places_with_keywords(text: Column, keywords: Sequence[list[list[str]]]) -> Column:
-    """The places, in order, of the entries whose required keywords the text has."""
-    unconditional = {place for place, required in enumerate(keywords) if not required}
-    # Every keyword, with the entries that have it in their first and most telling list.
-    triggers = {word: set() for required in keywords for choices in required for word in choices}
-    for place, required in enumerate(keywords):
-        for word in required[0] if required else ():
-            triggers[word].add(place)
-
-    def screen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for word in triggers:
-            automaton.add_word(word, word)
-        automaton.make_automaton()
-
-        def places_in(note: str) -> list[int]:
-            folded = note.lower()
-            for variant, plain in zip_longest(_CASE_VARIANTS, _CASE_VARIANTS_FOLDED, fillvalue=""):
-                folded = folded.replace(variant, plain)
-            found = {word for _, word in automaton.iter(folded)} if triggers else set()
-            suspects = sorted(unconditional.union(*(triggers[word] for word in found)))
-            return [place for place in suspects if not any(map(found.isdisjoint, keywords[place]))]
-
-        for notes in batches:
-            yield pa.array([places_in(note or "") for note in notes.to_pylist()], pa.list_(pa.int32()))
-
-    return F.arrow_udf(screen, "array<int>")(text)

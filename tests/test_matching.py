@@ -1,11 +1,12 @@
 import itertools
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartsift import InputError, Rule, RuleBook, annotate
+from chartsift import CleaningStep, InputError, Rule, RuleBook, annotate
 from chartsift.functions.expressions import sums_before
 from chartsift.functions.spans import overlapping_pairs
 from chartsift.operators.hits import matched_rules
@@ -91,6 +92,19 @@ def test_a_pattern_that_cannot_run_fails_before_any_note_is_read(spark, pattern)
         annotate(notes_of(spark, []), book_of(pattern))
 
 
+def test_repeated_groups_match_a_very_long_note_as_rules_and_as_strip_patterns(spark):
+    texts = [f"Plan:{words * 20_000}. End" for words in (" rest", " rest 🙂é")]
+    patterns = [r"plan:(?:\w|\s)+", r"plan:(.|\n)*?end", r"plan:(?:[^.]|x){2,}\.", r"plan:(?:\W+\w+)+"]
+    assert_like_python(spark, texts, book_of(*patterns), 5)
+    assert_like_python(spark, texts, replace(book_of("rest|end"), cleaning=[CleaningStep(1, "strip", patterns[0])]), 5)
+
+
+def test_patterns_that_could_overflow_the_stack_are_named_before_any_note_is_read(spark):
+    book = book_of(r"(?:very\W+){1,9}sad", r"(?:very\W+)+sad", r"(?:very\W+)++sad", r"(?:ab|ac)*?d", r"(?:ab)+c")
+    with pytest.raises(InputError, match="rule_id 1, 3: "):
+        annotate(notes_of(spark, []), book)
+
+
 def test_search_cost_counts_the_notes_that_have_a_rules_keywords(spark, odd_site):
     book = odd_site.book()
     texts = [brute_force.clean(note["note_text"], book.cleaning) for notes in odd_site.extracts() for note in notes]

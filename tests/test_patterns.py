@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartsift.functions.patterns import java_regex, required_keywords
+from chartsift.functions.repeats import without_deep_repeats
 
 # Python constructs that Java rejects or reads differently, each with a text that shows the difference.
 DIALECT_CASES = [
@@ -27,13 +28,18 @@ DIALECT_CASES = [
     (r"a.b", "a\rb a\nb a\u2028b"),
     (r"\bsi\b", "sión SI ñsi"),
     (r"á\w+\W\d", "ÁNIMÓ\xa0٣"),
+    (r"(?:a|-|\]|&|\^|[^\w ])+", "A-]&^b !"),
+    (r"(a|b)+c\1", "abca abcb"),
+    (r"(?s)(?:.|x)+?b", "a\nb"),
+    (r"(?x) (?: a | b )+ c  # not (a group", "ab c abc"),
+    (r"x(?:ab|a)*", "xaabb xb"),
     (r"\\Z\[", "\\Z["),
 ]
 
 
 @pytest.mark.filterwarnings("ignore:Possible (nested )?set:FutureWarning")
 def test_translated_patterns_match_what_python_matches(spark):
-    translated = [(java_regex(pattern), text) for pattern, text in DIALECT_CASES]
+    translated = [(without_deep_repeats(java_regex(pattern)), text) for pattern, text in DIALECT_CASES]
     cases = spark.createDataFrame(translated, "regex string, text string")
     found = cases.select(F.regexp_extract_all("text", F.col("regex"), 0)).collect()
     for (pattern, text), (matches,) in zip(DIALECT_CASES, found):
