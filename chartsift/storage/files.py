@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark's writers leave beside their data, and partition folders, which are read whatever they start with.
+_NOT_HIDDEN_DATA = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(?:common_)?metadata|\..*\.crc|_.*=.*")
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -32,6 +36,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at any depth of a path that Spark's readers skip for their names, its markers aside."""
+    system, location = _locate(spark, path)
+    if not system.isDirectory(location):
+        return [path] if location.getName().startswith((".", "_")) and system.exists(location) else []
+    hidden, level = [], re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path).rstrip("/"))
+    # Only the hidden names leave the JVM.
+    while len(system.globStatus(_locate(spark, f"{level}/*")[1])):
+        hidden += (each.getPath().toString() for each in system.globStatus(_locate(spark, f"{level}/[._]*")[1]))
+        level += "/[^._]*"
+    return [each for each in hidden if not _NOT_HIDDEN_DATA.fullmatch(each.rpartition("/")[2])]
+
+
+def input_names(rows: DataFrame) -> DataFrame:
+    """``rows.inputFiles()`` as a table with the column ``value``, without copying the names to Python."""
+    spark = rows.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

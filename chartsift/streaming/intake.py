@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.schema import NOTE_COLUMNS
-from chartsift.sources.deliveries import bad_records, check_headers, good_records, read_records
+from chartsift.sources.deliveries import bad_records, check_headers, good_records, read_records, with_damage
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
 from chartsift.storage.tables import AppendTable
@@ -67,5 +67,5 @@ def _entries(checks: DataFrame, good: DataFrame, bad: DataFrame) -> DataFrame:
         F.max("note_date").alias("last_note_date"),
     )
     refused = bad.groupBy("file_id").agg(F.count("*").alias("bad_records"))
-    entries = checks.join(loaded, "file_id", "left").join(refused, "file_id", "left")
+    entries = with_damage(checks, bad).join(loaded, "file_id", "left").join(refused, "file_id", "left")
     return entries.fillna(0, ["good_records", "bad_records"])

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -81,14 +82,49 @@ def test_files_may_have_text_ids_and_a_date_format_of_their_own(spark, tmp_path)
 
 
 # A cut within the first page of rows already makes the header unreadable, so that file is rejected.
-@pytest.mark.parametrize(("missing_bytes", "error"), [(100, "no index file"), (1 << 16, "cut.sas7bdat is damaged")])
-def test_a_truncated_sas_file_is_never_loaded_in_part(spark, tmp_path, missing_bytes, error):
+@pytest.mark.parametrize(("missing_bytes", "status"), [(100, "missing_columns"), (1 << 16, "damaged_file")])
+def test_a_truncated_sas_file_is_never_loaded_in_part(spark, tmp_path, missing_bytes, status):
     content = sas_file(dict.fromkeys(required_columns("index"), [366.0]) | {"note_text": ["lost"]})
     (tmp_path / "cut.sas7bdat").write_bytes(content[:-missing_bytes])
-    with pytest.raises(Exception, match=error):
+    with pytest.raises(InputError, match=f"no index file was accepted: 1 with {status}"):
         read_notes(spark, tmp_path / "cut.sas7bdat", "index")
 
 
+def test_unusable_files_are_set_aside_with_reasons_while_the_others_load(spark, tmp_path):
+    sas = sas_file(dict.fromkeys(required_columns("index"), [366.0]) | {"note_text": ["from\nsas"]})
+    csv = f"{INDEX_HEADER}\n1,2,,from csv,,\n".encode()
+    # Made-up files, most of them broken or misnamed on purpose.
+    sent = {
+        "a.csv": (csv, "accepted"),
+        "a.sas7bdat": (sas, "accepted"),
+        "cut.sas7bdat": (sas[: -(1 << 16)], "damaged_file"),
+        "open.csv": (csv + b'1,2,,"never closed,,\n' + b"1,2,,lost,,\n" * 2000, "unclosed_quote"),
+        "_b.csv": (csv, "hidden_name"),
+        "deep/er/.c.csv": (csv, "hidden_name"),
+        "_SUCCESS": (b"", None),
+    }
+    for name, (content, _) in sent.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    options = InputOptions(whole_file_bytes=4_000, max_record_length=10_000)
+    notes = read_notes(spark, tmp_path / "in", "index", intake_folder=str(tmp_path / "out"), options=options)
+    assert sorted(row.note_text for row in notes.collect()) == ["from\nsas", "from csv"]
+    checks = spark.read.parquet(str(tmp_path / "out" / "file_checks")).collect()
+    statuses = [(row.file_name.rpartition("/in/")[2], row.status) for row in checks]
+    assert bag(statuses) == bag((name, status) for name, (_, status) in sent.items() if status)
+    with pytest.raises(InputError, match="open.csv has a quote that is never closed"):
+        read_notes(spark, tmp_path / "in" / "open.csv", "index", options=replace(options, strict=True))
+
+
+def test_streamed_sas_files_give_the_records_of_whole_ones(spark, odd_site, tmp_path):
+    for row in odd_site.rows("export_files"):
+        if row["file_name"].endswith("sas7bdat") and row["dataset"] == "index":
+            (tmp_path / f"{row['file_id']}.sas7bdat").write_bytes(row["file_bytes"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        streamed = read_notes(spark, tmp_path, "index", options=InputOptions(whole_file_bytes=40))
+    assert bag(streamed) == bag(read_notes(spark, tmp_path, "index"))
+
+
 def test_a_parquet_folder_is_recognised_by_its_files(spark, tmp_path):
     spark.createDataFrame([index_note(1, 2, "a")]).write.partitionBy("studyid").parquet(str(tmp_path / "notes"))
     assert read_notes(spark, tmp_path / "notes", "index").first()[1:3] == (1, 2)

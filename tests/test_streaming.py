@@ -10,6 +10,7 @@ from chartsift.streaming import features, feed, intake
 from tests.support.brute_force import Delivery
 from tests.support.example import VISIT, historical_note, index_note
 from tests.support.jobs import stopped_at_commit
+from tests.support.odd_files import odd_deliveries
 from tests.support.sessions import bag
 from tests.support.sites import RULE_TABLES, Site
 
@@ -103,3 +104,10 @@ def test_the_ledger_accounts_for_every_file_and_record(spark, odd_site, tmp_path
     assert bag(tables.notes.read()) == bag((f.file_id, f.dataset, *note.values()) for f in files for note in f.notes)
     set_aside = tables.quarantine.read().select("file_id", "reason", "bad_value")
     assert bag(set_aside) == bag((file.file_id, *fault) for file in files for fault in file.faults)
+
+
+def test_a_damaged_file_does_not_stop_the_stream(spark, tmp_path):
+    whole = next(row for row in odd_deliveries() if row["file_name"] == "utf8.sas7bdat")
+    cut = whole | {"file_id": -1, "file_bytes": whole["file_bytes"][: -(1 << 16)]}
+    ledger = intake.stream_load_exports(spark, Site(tmp_path).add("export_files", [whole, cut]).dir)
+    assert [row[1:4] for row in sorted(ledger.collect())] == [("damaged_file", 0, 1), ("accepted", 3, 0)]
