@@ -8,7 +8,7 @@ from chartsift.functions.cleaning import python_cleaner
 from chartsift.operators.features import FeatureTables, build_features
 from chartsift.operators.hits import annotate
 from chartsift.plans.feature_job import Destination, FeatureRun, run_feature_job
-from chartsift.rules import STANDARD_LABEL_RULES, CleaningStep, LabelRule, Rule, RuleBook
+from chartsift.rules import STANDARD_LABEL_RULES, CleaningStep, LabelRule, ReportingCleaner, Rule, RuleBook
 from chartsift.schema import InputError
 from chartsift.session import get_session
 from chartsift.sources.database import Database
@@ -30,6 +30,7 @@ __all__ = [
     "InputError",
     "InputOptions",
     "LabelRule",
+    "ReportingCleaner",
     "Rule",
     "RuleBook",
     "Warehouse",

@@ -33,7 +33,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     inputs.add_argument("-i", "--index-dataset", required=True, help=f"notes of the index encounters: {sources}")
     inputs.add_argument("-s", "--historical-dataset", required=True, help="notes of the year before each of them")
     inputs.add_argument("--in-connection-string", metavar="JDBC_URL", help="the database that holds input tables")
-    inputs.add_argument("--strict", action="store_true", help="fail on a bad CSV record instead of setting it aside")
+    inputs.add_argument("--strict", action="store_true", help="fail on a bad record or file; do not set it aside")
     inputs.add_argument("--text-ids", action="store_true", help="patient and encounter ids in files are not numbers")
     inputs.add_argument("--date-format", metavar="PATTERN", help="how dates are written, such as ddMMMyyyy")
 
@@ -49,6 +49,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     outputs = parser.add_argument_group("outputs")
     outputs.add_argument("--outpath", default=".", help="the folder in which each run makes a stamped folder")
     outputs.add_argument("--dont-output-to-csv", action="store_true", help="write no CSV")
+    outputs.add_argument("--write-tallies", action="store_true", help="write what the cleaning did as <dataset>.tsv")
     outputs.add_argument("--include-context", type=int, default=0, metavar="N", help="add nlp_regex, with context N")
     outputs.add_argument("--out-connection-string", metavar="JDBC_URL", help="a database to publish the tables to")
     outputs.add_argument("--overwrite", action="store_true", help="replace database tables that exist")
@@ -72,6 +73,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> FeatureRun:
         database=Database(options.out_connection_string) if options.out_connection_string else None,
         table_names={table: name for table in FeatureTables._fields if (name := getattr(options, table))},
         overwrite=options.overwrite,
+        tally_files=options.write_tallies,
     )
     return run_feature_job(
         spark,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.expressions import constant, let
 from chartsift.functions.screening import plausible_patterns
-from chartsift.rules import Cleaner, CleaningStep
+from chartsift.rules import CleaningStep, ReportingCleaner
 
 # An exclusion phrase counts only within this many characters from the start of a note.
 OPENING_LENGTH = 100
@@ -48,33 +48,47 @@ def strip_boilerplate(text: Column, steps: Sequence[CleaningStep]) -> Column:
 
 def fired_steps(text: Column, steps: Sequence[CleaningStep]) -> Column:
     """The numbers of the steps that act on a raw note: its exclusion, or the strips that change it."""
+    return traced_cleaning(text, steps)["fired"]
+
+
+def traced_cleaning(text: Column, steps: Sequence[CleaningStep]) -> Column:
+    """``clean_text`` and ``fired_steps`` from one pass, as a struct of ``text`` and ``fired``."""
     none = F.array().cast("array<bigint>")
 
+    def outcome(cleaned: Column, fired: Column) -> Column:
+        return F.struct(cleaned.alias("text"), fired.alias("fired"))
+
     def strip_and_record(state: Column, strip: Column) -> Column:
         def after(stripped: Column) -> Column:
             fired = F.when(stripped != state["text"], F.array_append(state["fired"], strip["step"]))
-            return F.struct(stripped.alias("text"), F.coalesce(fired, state["fired"]).alias("fired"))
+            return outcome(stripped, F.coalesce(fired, state["fired"]))
 
         return let(_strip(state["text"], strip), after)
 
-    def fired_strips(flat: Column) -> Column:
-        start = F.struct(flat.alias("text"), none.alias("fired"))
-        return F.aggregate(_plausible_strips(flat, steps), start, strip_and_record)["fired"]
+    def strip_all(flat: Column) -> Column:
+        return F.aggregate(_plausible_strips(flat, steps), outcome(flat, none), strip_and_record)
+
+    def exclude_or_strip(exclusion: Column) -> Column:
+        excluded = F.when(exclusion.isNotNull(), outcome(F.lit(""), F.array(exclusion["step"])))
+        return excluded.otherwise(let(flatten_lines(text), strip_all))
+
+    return F.when(text.isNull(), outcome(F.lit(""), none)).otherwise(let(excluding_step(text, steps), exclude_or_strip))
 
-    def exclusion_or_strips(exclusion: Column) -> Column:
-        excluded = F.when(exclusion.isNotNull(), F.array(exclusion["step"]))
-        return F.coalesce(excluded, let(flatten_lines(text), fired_strips))
 
-    return F.when(text.isNull(), none).otherwise(let(excluding_step(text, steps), exclusion_or_strips))
+def python_cleaner(function: Callable[[str | None], str | tuple[str | None, Iterable[str]] | None]) -> ReportingCleaner:
+    """Turn a site's plain Python function into a cleaner. It receives ``None`` for a missing note.
 
+    The function returns the cleaned text, or a pair of that and the names of what it removed.
+    """
 
-def python_cleaner(function: Callable[[str | None], str | None]) -> Cleaner:
-    """Turn a site's plain Python text function into a cleaner. It receives ``None`` for a missing note."""
+    def outcome(text: str | None) -> tuple[str | None, list[str]]:
+        result = function(None if pd.isna(text) else text)
+        return (result[0], list(result[1])) if isinstance(result, tuple) else (result, [])
 
-    def clean_batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([function(None if pd.isna(text) else text) for text in texts], dtype=object)
+    def clean_batch(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(outcome, texts), columns=["text", "reported"], dtype=object)
 
-    return lambda text: F.pandas_udf(clean_batch, "string")(text)
+    return ReportingCleaner(lambda text: F.pandas_udf(clean_batch, "text string, reported array<string>")(text))
 
 
 def _strip(text: Column, strip: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.history import in_window
+from chartsift.operators.joins import salted_join
 from chartsift.operators.partitioning import fits_broadcast
 from chartsift.schema import PATIENT
 from chartsift.storage.scratch import checkpoint
@@ -16,12 +17,15 @@ from chartsift.storage.scratch import checkpoint
 _PERIOD_DAYS = 64
 
 
-def attach_in_window(windows: DataFrame, rows: DataFrame, day: str = "note_date") -> DataFrame:
+def attach_in_window(
+    windows: DataFrame, rows: DataFrame, day: str = "note_date", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Pair each of ``rows`` with every window of its patient that holds its ``day``, both ends included.
 
     ``windows`` has ``studyid``, ``start_date`` and ``end_date``; the frames share no other column.
     The join key includes a coarse period of time, so a row is compared only with windows near
-    its date, and a patient with very many rows is divided among several keys.
+    its date, and a patient with very many rows is divided among several keys. If very many windows can
+    share a patient and a period, name columns of theirs to ``spread_by``.
     """
 
     def period(column: str) -> Column:
@@ -29,7 +33,13 @@ def attach_in_window(windows: DataFrame, rows: DataFrame, day: str = "note_date"
 
     proper = windows.where(F.col("start_date") <= F.col("end_date"))
     covered = proper.withColumn("period", F.explode(F.sequence(period("start_date"), period("end_date"))))
-    nearby = rows.withColumn("period", period(day)).join(covered, [PATIENT, "period"])
+    dated = rows.withColumn("period", period(day))
+    if spread_by:
+        key = F.struct(PATIENT, "period")
+        covered, dated = (each.dropna(subset=PATIENT).withColumn("period", key) for each in (covered, dated))
+        nearby = salted_join(covered, dated.drop(PATIENT), "period", spread_by)
+    else:
+        nearby = dated.join(covered, [PATIENT, "period"])
     return nearby.where(in_window(day)).drop("period")
 
 
@@ -61,7 +71,11 @@ def attach_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], *, sl
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return rows.withColumn("slice_no", slice_no).drop("slices").repartition(tasks, "join_key", "slice_no")
 
-    slices = F.coalesce("slices", F.lit(1))
-    one_slice = sliced(left, F.pmod(F.xxhash64(*left.columns), slices))
+    # Equal rows hash alike, so they are merged and then dealt out in lots of no more than a slice.
+    slices, lot = F.coalesce("slices", F.lit(1)), F.col("lot")
+    merged = left.groupBy(left.columns).agg(F.count("*").alias("copies"))
+    lots = merged.withColumn("lot", F.explode(F.sequence(F.lit(0), F.ceil(F.col("copies") / slice_rows) - 1)))
+    one_slice = sliced(lots, (F.pmod(F.xxhash64(*left.columns), slices) + lot) % slices)
     every_slice = sliced(right, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return one_slice.join(every_slice, ["join_key", "slice_no"]).select(columns)
+    copy = F.explode(F.sequence(F.lit(1), F.least(F.col("copies") - lot * slice_rows, F.lit(slice_rows))))
+    return one_slice.withColumn("copy", copy).join(every_slice, ["join_key", "slice_no"]).select(columns)

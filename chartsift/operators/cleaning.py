@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.functions.cleaning import clean_text, fired_steps
+from chartsift.functions.cleaning import clean_text, traced_cleaning
 from chartsift.functions.expressions import constant, of_column
+from chartsift.operators.frames import with_costly_column
 from chartsift.operators.partitioning import spread
-from chartsift.rules import CleaningStep, RuleBook
+from chartsift.rules import CleaningStep, ReportingCleaner, RuleBook
 from chartsift.schema import TEXT
 
 
@@ -26,13 +27,29 @@ def clean(notes: DataFrame, book: RuleBook) -> DataFrame:
     return spread(notes).withColumn(TEXT, cleaned_text(book))
 
 
+def clean_and_report(notes: DataFrame, book: RuleBook) -> DataFrame:
+    """Like ``clean``, adding ``reported``: the patterns that acted on the note, or what the site's cleaner named."""
+    if book.cleaner is None:
+        patterns = constant({str(step.step): step.pattern for step in book.cleaning}, "map<string, string>")
+        outcome = of_column(traced_cleaning, TEXT, book.cleaning)
+        reported = F.transform("outcome.fired", lambda step: patterns[step.cast("string")])
+    elif isinstance(book.cleaner, ReportingCleaner):
+        outcome, reported = book.cleaner.outcome(F.col(TEXT)), F.coalesce("outcome.reported", F.array())
+    else:
+        return without_reports(clean(notes, book))
+    cleaned = with_costly_column(spread(notes), "outcome", outcome)
+    return cleaned.withColumns({TEXT: F.coalesce("outcome.text", F.lit("")), "reported": reported}).drop("outcome")
+
+
+def without_reports(cleaned: DataFrame) -> DataFrame:
+    return cleaned.withColumn("reported", F.array().cast("array<string>"))
+
+
 def cleaning_tally(notes: DataFrame, steps: Sequence[CleaningStep], by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` and ``pattern``, the ``frequency``: how many note rows the pattern blanked or changed.
 
     Patterns that never fire have no row. The counts come from an aggregation, so unlike
     accumulators they stay right when tasks are retried.
     """
-    patterns = constant({str(step.step): step.pattern for step in steps}, "map<string, string>")
-    fired = spread(notes).select(*by, F.explode(of_column(fired_steps, TEXT, tuple(steps))).alias("step"))
-    pattern = patterns[F.col("step").cast("string")].alias("pattern")
-    return fired.groupBy(*by, pattern).agg(F.count("*").alias("frequency"))
+    reports = clean_and_report(notes, RuleBook(cleaning=steps)).select(*by, F.explode("reported").alias("pattern"))
+    return reports.groupBy(*by, "pattern").agg(F.count("*").alias("frequency"))

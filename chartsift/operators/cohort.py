@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.hits import matched_rules
-from chartsift.operators.partitioning import fits_broadcast
+from chartsift.operators.joins import mark_by_keys, salted_join, screen_by_keys
 from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER
 from chartsift.storage.scratch import checkpoint
@@ -21,7 +18,10 @@ def cohort_ids(index_notes: DataFrame, book: RuleBook) -> DataFrame:
 
 
 class Cohort:
-    """Narrows other tables to the encounters named in ``rows``.
+    """Narrows other tables to the encounters named in ``rows``. Null matches null.
+
+    A job narrows history in the same steps whatever the cohort's size: it ``screen``s the notes, searches those
+    that pass, merges what it finds, and ``select``s the members among the merged rows.
 
     ``rows`` may repeat an id. It is read several times, so it should be stored or checkpointed.
     """
@@ -34,31 +34,22 @@ class Cohort:
         """Search the index notes once and keep the result."""
         return cls(checkpoint(cohort_ids(index_notes, book)))
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self._ids.sparkSession, self._ids.count())
-
     def encounters(self) -> DataFrame:
         """One row per member with a known id."""
         return self._ids.dropna().distinct()
 
-    def select(self, rows: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
-        """The rows whose ``key`` is a member, each as often as it occurs. Null matches null."""
-        members = self._ids.toDF("cohort_member")
-        is_member = F.col(key).eqNullSafe(F.col("cohort_member"))
-        if self._is_small:
-            return rows.join(F.broadcast(members), is_member, "left_semi")
-        # Not a semi-join: the optimizer would move that ahead of a search, and shuffle the notes' text.
-        return rows.join(members.distinct(), is_member).drop("cohort_member")
-
-    def search(
-        self, history: DataFrame, search: Callable[..., DataFrame], book: RuleBook, **options: object
-    ) -> DataFrame:
-        """Apply a ``search`` such as ``annotate`` to the members' historical notes, and keep text out of joins.
-
-        A cohort that fits a broadcast drops the other notes before they are searched. A larger one
-        needs a shuffle join, and there it is cheaper to search first and shuffle only the findings.
-        """
-        if self._is_small:
-            return search(self.select(history), book, **options)
-        return self.select(search(history, book, **options))
+    def screen(self, notes: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
+        """All rows of members and a few others, picked in the task that reads them."""
+        return screen_by_keys(notes, F.col(key), self._ids)
+
+    def mark(self, notes: DataFrame, name: str) -> DataFrame:
+        """All historical notes, with a boolean column that tells which of them ``screen`` would keep."""
+        return mark_by_keys(notes, name, F.col(INDEX_ENCOUNTER), self._ids)
+
+    def select(self, merged: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
+        """Exactly the rows whose ``key`` is a member, from a table in which no key has very many rows."""
+        return merged.join(self._ids.toDF("cohort_member"), F.col(key).eqNullSafe(F.col("cohort_member")), "left_semi")
+
+    def select_notes(self, screened: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
+        """Like ``select``, for notes that cannot be merged. A busy member's notes are shared among tasks."""
+        return salted_join(screened, self._ids.distinct().toDF(key), key, ["note_id"])

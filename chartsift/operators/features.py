@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.functions.expressions import of_column
+from chartsift.functions.matching import hits_in, rules_in
+from chartsift.operators.cleaning import clean, clean_and_report, without_reports
 from chartsift.operators.cohort import Cohort
-from chartsift.operators.frames import union_all
-from chartsift.operators.history import drop_own_encounter, keep_in_window
-from chartsift.operators.hits import annotate, hit_notes, labelled, matched_rules, under_every_label, unnest_hits
+from chartsift.operators.frames import by_dataset, union_all, with_costly_column
+from chartsift.operators.history import drop_own_encounter, in_window, is_own_encounter
+from chartsift.operators.hits import labelled, matched_rules, under_every_label, unnest_hits
 from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT
-from chartsift.storage.scratch import checkpoint
-
-# All that the positive and model tables need to know about a hit in a historical note.
-MENTION_COLUMNS = (PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", LABEL)
+from chartsift.storage.scratch import checkpoint, store
 
 _STACKED_COLUMNS = ("table_name", ENCOUNTER, "note_date", LABEL, "text_string", "note_count")
 _REGEX_NOTE_COLUMNS = ("note_id", PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", "start_date", "end_date", TEXT)
@@ -45,6 +45,13 @@ class FeatureTables(NamedTuple):
         ).select(*leading, *_STACKED_COLUMNS)
 
 
+class Search(NamedTuple):
+    """The feature tables, and per ``dataset`` the ``frequency`` with which the cleaning reported each ``pattern``."""
+
+    tables: FeatureTables
+    cleaning_tally: DataFrame
+
+
 def build_features(
     index_notes: DataFrame,
     historical_notes: DataFrame,
@@ -54,46 +61,90 @@ def build_features(
     label_mode: Literal["last", "all"] = "last",
     enforce_window: bool = False,
 ) -> FeatureTables:
-    """Search both extracts once and derive the feature tables from the checkpointed findings.
+    """Search both extracts once and derive the feature tables from the merged, checkpointed findings.
 
     Args:
         context: if positive, also build ``nlp_regex`` with this many characters around each hit.
         label_mode: whether a hit counts under the last label that its rule earns or under all of them.
         enforce_window: ignore historical notes dated outside their ``start_date`` and ``end_date``.
     """
+    choices = {"context": context, "label_mode": label_mode, "enforce_window": enforce_window}
+    return search_extracts(index_notes, historical_notes, book, tally=False, **choices).tables
+
+
+def search_extracts(
+    index_notes: DataFrame,
+    historical_notes: DataFrame,
+    book: RuleBook,
+    *,
+    tally: bool = True,
+    context: int = 0,
+    label_mode: Literal["last", "all"] = "last",
+    enforce_window: bool = False,
+) -> Search:
+    """``build_features`` and, from the same single pass over the text, the tally of the cleaning.
+
+    Only the cohort's history is searched. The tally covers all notes, so for its sake the others are cleaned too;
+    without ``tally`` they are dropped as they are read, and the tally is empty.
+    """
     if label_mode not in ("last", "all"):
         raise ValueError(f"label_mode must be 'last' or 'all', not {label_mode!r}")
-    history = keep_in_window(historical_notes) if enforce_window else historical_notes
 
     def apply_mode(hits: DataFrame) -> DataFrame:
         return under_every_label(hits, book) if label_mode == "all" else hits
 
-    if context:
-        # Hits stay nested in the checkpoints, so that a note's text is kept once and not once per hit.
-        index_hits = unnest_hits(checkpoint(hit_notes(index_notes, book.labelled(), context=context)))
-    else:
-        index_hits = annotate(index_notes, book.labelled())
-    index_hits = apply_mode(index_hits)
-    nlp_index = checkpoint(index_table(index_hits))
-    cohort = Cohort(nlp_index)
+    def survey(notes: DataFrame, hits: Column) -> DataFrame:
+        cleaned = clean_and_report(notes, book) if tally else without_reports(clean(notes, book))
+        found = with_costly_column(cleaned, "hits", hits)
+        # Hits stay nested, so that a note's text is stored once; and as Parquet, so that it is read back only once.
+        return store(found.withColumn(TEXT, F.when(_has_label(), F.col(TEXT))), "findings") if context else found
 
-    if context:
-        history_hits = unnest_hits(checkpoint(cohort.search(history, hit_notes, book, context=context)))
-    else:
-        history_hits = cohort.search(history, matched_rules, book)
-    history_hits = apply_mode(history_hits)
-    mentions = checkpoint(history_hits.select(*MENTION_COLUMNS).distinct())
+    at_index = survey(index_notes, of_column(hits_in, TEXT, book.labelled(), context=context))
+    visit = [ENCOUNTER, "note_date"]
+    index_facts = checkpoint(_facts(at_index, visit).groupBy(*visit, "rule_id", LABEL, "capture", "pattern").count())
+    cohort = Cohort(labelled(index_facts))
 
-    nlp_regex = regex_table(index_hits, history_hits) if context else None
-    return FeatureTables(positive_table(mentions, cohort.select(history)), model_table(mentions), nlp_index, nlp_regex)
+    counts = in_window() if enforce_window else F.lit(True)
+    if tally:
+        history = cohort.mark(historical_notes, "wanted").withColumn("wanted", F.col("wanted") & counts)
+    else:
+        history = cohort.screen(historical_notes.where(counts)).withColumn("wanted", F.lit(True))
+    search = of_column(hits_in, TEXT, book, context=context) if context else of_column(rules_in, TEXT, book)
+    in_history = survey(history, F.when(F.col("wanted"), search).otherwise(F.array()))
+    history_facts = _facts(in_history, [PATIENT, ENCOUNTER, "note_date"])
+    history_facts = history_facts.withColumn(INDEX_ENCOUNTER, F.when(F.col("wanted"), F.col(INDEX_ENCOUNTER)))
+    history_facts = checkpoint(merged_mentions(history_facts, "wanted", "rule_id", "pattern"))
+
+    mentions = apply_mode(history_facts.dropna(subset="rule_id"))
+    tables = FeatureTables(
+        cohort_positive_table(cohort, mentions, history_facts.where("wanted")),
+        cohort.select(model_table(mentions)),
+        index_table(apply_mode(index_facts)),
+    )
+    if context:
+        members = cohort.select_notes(in_history.where(_has_label()))
+        nlp_regex = regex_table(apply_mode(unnest_hits(at_index)), apply_mode(unnest_hits(members)))
+        tables = tables._replace(nlp_regex=nlp_regex)
+    reports = by_dataset(*(facts.select("pattern", "count").dropna() for facts in (index_facts, history_facts)))
+    return Search(tables, reports.groupBy("dataset", "pattern").agg(F.sum("count").alias("frequency")))
 
 
 def features_from_hits(index_hits: DataFrame, history_hits: DataFrame, history: DataFrame) -> FeatureTables:
     """The feature tables from hits found earlier. Of ``history`` only the index ids are read."""
     nlp_index = checkpoint(index_table(index_hits))
     cohort = Cohort(nlp_index)
-    mentions = cohort.select(history_hits)
-    return FeatureTables(positive_table(mentions, cohort.select(history)), model_table(mentions), nlp_index)
+    mentions = cohort.screen(history_hits)
+    nlp_positive = cohort_positive_table(cohort, mentions, history)
+    return FeatureTables(nlp_positive, cohort.select(model_table(mentions)), nlp_index)
+
+
+def merged_mentions(history_hits: DataFrame, *more: str) -> DataFrame:
+    """Hits reduced to what the positive and model tables need, and to ``more``, with the ``count`` of each kind.
+
+    A hit keeps its encounter only if that is the index encounter, so the calendar bounds a patient's rows.
+    """
+    own = F.when(is_own_encounter(), F.col(ENCOUNTER)).alias(ENCOUNTER)
+    return history_hits.groupBy(PATIENT, INDEX_ENCOUNTER, own, "note_date", LABEL, *more).count()
 
 
 def index_table(index_hits: DataFrame) -> DataFrame:
@@ -108,13 +159,13 @@ def model_table(history_hits: DataFrame) -> DataFrame:
 
 def cohort_model_table(cohort: Cohort, history: DataFrame, book: RuleBook) -> DataFrame:
     """``nlp_model`` alone, searching only the notes and rules that can contribute to it."""
-    return model_table(cohort.search(drop_own_encounter(history), matched_rules, book.labelled()))
+    return cohort.select(model_table(matched_rules(cohort.screen(drop_own_encounter(history)), book.labelled())))
 
 
-def positive_table(history_hits: DataFrame, cohort_history: DataFrame) -> DataFrame:
-    """Per patient and index encounter, ``note_count``: the number of dates with a hit, labelled or not.
+def cohort_positive_table(cohort: Cohort, history_hits: DataFrame, history: DataFrame) -> DataFrame:
+    """Per patient and cohort encounter, ``note_count``: the number of dates with a hit, labelled or not.
 
-    Hits without a patient or an index id are not counted. Any other index id in ``cohort_history``
+    Hits without a patient or an index id are not counted. Any other member that is an index id in ``history``
     gets one row with 0. An encounter with hits under two patients has two rows.
     """
     counts = (
@@ -122,7 +173,7 @@ def positive_table(history_hits: DataFrame, cohort_history: DataFrame) -> DataFr
         .groupBy(PATIENT, INDEX_ENCOUNTER)
         .agg(F.count_distinct("note_date").alias("dates"))
     )
-    filled = cohort_history.select(INDEX_ENCOUNTER).distinct().join(counts, INDEX_ENCOUNTER, "left")
+    filled = cohort.select(history.select(INDEX_ENCOUNTER).distinct()).join(counts, INDEX_ENCOUNTER, "left")
     return filled.select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), F.coalesce("dates", F.lit(0)).alias("note_count"))
 
 
@@ -146,3 +197,17 @@ def feature_matrix(tables: FeatureTables, labels: Sequence[str]) -> DataFrame:
             for name in dict.fromkeys(label.lower() for label in labels)
         ),
     )
+
+
+def _has_label() -> Column:
+    return F.exists(F.col("hits")[LABEL], F.isnotnull)
+
+
+def _facts(found: DataFrame, details: Sequence[str]) -> DataFrame:
+    """At least a row per note, with each hit and each reported ``pattern`` in one of them.
+
+    The note's ``details`` matter only beside a hit. Elsewhere they are null, so that those rows merge.
+    """
+    rows = found.select("*", F.inline_outer(F.arrays_zip("hits", "reported")).alias("hit", "pattern"))
+    beside_hit = {name: F.when(F.col("hit").isNotNull(), F.col(name)) for name in details}
+    return rows.withColumns(beside_hit).select("*", "hit.*")

@@ -51,3 +51,15 @@ def first_rows(rows: DataFrame, group: str, order: Sequence[Column], count: int,
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)
+
+
+def digest_of(*columns: Column | str) -> Column:
+    """An aggregate that names rows by their content, whatever their order: equal rows give the same short text."""
+    values = [F.col(column) if isinstance(column, str) else column for column in columns]
+    # A hash skips nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return F.md5(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))))
+
+
+def table_digest(rows: DataFrame) -> str:
+    return rows.agg(digest_of(*rows.columns)).first()[0]

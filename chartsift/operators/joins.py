@@ -14,29 +14,25 @@ DEFAULT_FILTER_WORDS = 1 << 20
 SALTS = 4096
 _SALT = "_chartsift_salt"
 _OTHER_KEY = "_chartsift_key"
+_WORD = "_filter_word"
+_BITS = "_filter_bits"
 
 
 def screen_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` may be in the one column of ``keys``, found without shuffling ``rows``.
 
-    The keys, which must be of the same type, are summarised in a Bloom filter with four bits per key in one
-    64-bit word. The filter is broadcast as a table of its non-zero words, of which there are at most
-    ``spark.chartsift.keyFilterWords`` however many keys there are. No member is lost, and null can be one.
-    About one other row in a hundred passes at five keys per word, so an exact join has to follow.
+    The keys are summarised in a Bloom filter with four bits per key in one 64-bit word. The filter is broadcast
+    as a table of its non-zero words, of which there are at most ``spark.chartsift.keyFilterWords`` however many
+    keys there are. No member is lost, and null can be one. About one other row in a hundred passes at five keys
+    per word, and more as the filter fills up, so an exact join has to follow.
     """
-    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+    return rows.join(*_key_filter(rows, key, keys), "left_semi")
 
-    def place(value: Column) -> tuple[Column, Column]:
-        digest = F.xxhash64(value)
-        shifts = (F.shiftrightunsigned(digest, first).bitwiseAND(63).cast("int") for first in (40, 46, 52, 58))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
-        return F.pmod(digest, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)
 
-    word, mask = place(keys[0])
-    summary = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
-    word, mask = place(key)
-    passes = (word == F.col("_filter_word")) & (mask.bitwiseAND(F.bitwise_not("_filter_bits")) == 0)
-    return rows.join(summary.hint("broadcast"), passes, "left_semi")
+def mark_by_keys(rows: DataFrame, name: str, key: Column, keys: DataFrame) -> DataFrame:
+    """All rows, with a boolean column that tells which of them ``screen_by_keys`` would keep."""
+    marked = rows.join(*_key_filter(rows, key, keys), "left")
+    return marked.withColumn(name, F.col(_BITS).isNotNull()).drop(_WORD, _BITS)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,3 +45,21 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence
     wanted = salted.select(_SALT).distinct()
     copies = wanted.join(table.withColumnRenamed(key, _OTHER_KEY), F.col(_SALT)[key].eqNullSafe(F.col(_OTHER_KEY)))
     return salted.join(copies.drop(_OTHER_KEY), _SALT, how).drop(_SALT)
+
+
+def _key_filter(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's table, and the condition on which a row that passes joins it."""
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+    # Equal values hash alike only if they have the same type.
+    common_type = rows.select(F.coalesce(key, F.lit(None).cast(keys.schema[0].dataType))).schema[0].dataType
+
+    def place(value: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(value.cast(common_type))
+        shifts = (F.shiftrightunsigned(digest, first).cast("int") for first in (40, 46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
+        return F.pmod(digest, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    word, mask = place(keys[0])
+    summary = keys.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS))
+    word, mask = place(key)
+    return summary.hint("broadcast"), (word == F.col(_WORD)) & (mask.bitwiseAND(F.bitwise_not(_BITS)) == 0)

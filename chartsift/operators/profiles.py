@@ -16,9 +16,9 @@ from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL
 
 
 def history_mentions(cohort: Cohort, history: DataFrame, book: RuleBook) -> DataFrame:
-    """The labels in other encounters' notes before a cohort encounter, under that encounter's id. Rows repeat."""
-    found = cohort.search(drop_own_encounter(history), matched_rules, book.labelled())
-    return found.select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), LABEL)
+    """The labels in other encounters' notes before a cohort encounter, under that encounter's id."""
+    found = matched_rules(cohort.screen(drop_own_encounter(history)), book.labelled())
+    return cohort.select(found.select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), LABEL).distinct(), ENCOUNTER)
 
 
 def label_profiles(mentions: DataFrame) -> DataFrame:

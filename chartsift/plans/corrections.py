@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.context import NEGATION_CONTEXT, is_negated, snippet
 from chartsift.operators.cohort import Cohort
-from chartsift.operators.features import MENTION_COLUMNS, FeatureTables, index_table, model_table, positive_table
+from chartsift.operators.features import FeatureTables, cohort_positive_table, index_table, merged_mentions, model_table
 from chartsift.operators.hits import annotate, matched_rules
 from chartsift.operators.patients import patient_groups
 from chartsift.rules import RuleBook
@@ -25,8 +25,8 @@ def features_without_negated_hits(spark: SparkSession, data_dir: str) -> DataFra
     book, history = site.rule_book(), site.historical_notes()
     nlp_index = checkpoint(index_table(_unnegated_hits(site.index_notes(), book.labelled())))
     cohort = Cohort(nlp_index)
-    mentions = checkpoint(cohort.search(history, _unnegated_hits, book).select(*MENTION_COLUMNS).distinct())
-    return FeatureTables(positive_table(mentions, cohort.select(history)), model_table(mentions), nlp_index).stacked()
+    mentions = checkpoint(cohort.select(merged_mentions(_unnegated_hits(cohort.screen(history), book))))
+    return FeatureTables(cohort_positive_table(cohort, mentions, history), model_table(mentions), nlp_index).stacked()
 
 
 def nlp_positive_without_copies(spark: SparkSession, data_dir: str, context: int = 30) -> DataFrame:
@@ -34,9 +34,9 @@ def nlp_positive_without_copies(spark: SparkSession, data_dir: str, context: int
     site = Warehouse(spark, data_dir)
     book, history = site.rule_book(), site.historical_notes()
     cohort = Cohort.find(site.index_notes(), book)
-    hits = cohort.search(history, annotate, book, context=context)
+    hits = annotate(cohort.screen(history), book, context=context)
     originals = hits.groupBy(PATIENT, INDEX_ENCOUNTER, snippet()).agg(F.min("note_date").alias("note_date"))
-    return positive_table(originals, cohort.select(history))
+    return cohort_positive_table(cohort, originals, history)
 
 
 def nlp_positive_linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def nlp_positive_linked_patients(spark: SparkSession, data_dir: str) -> DataFram
     site = Warehouse(spark, data_dir)
     book, history = site.rule_book(), site.historical_notes()
     cohort = Cohort.find(site.index_notes(), book)
-    days = cohort.search(history, matched_rules, book).select(PATIENT, INDEX_ENCOUNTER, "note_date").distinct()
+    days = matched_rules(cohort.screen(history), book).select(PATIENT, INDEX_ENCOUNTER, "note_date").distinct()
     linked = days.join(checkpoint(patient_groups(site.all_notes())), PATIENT).withColumn(PATIENT, F.col("group_id"))
-    return positive_table(linked, cohort.select(history))
+    return cohort_positive_table(cohort, linked, history)
 
 
 def _unnegated_hits(notes: DataFrame, book: RuleBook) -> DataFrame:

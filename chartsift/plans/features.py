@@ -7,23 +7,23 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import contains_any
+from chartsift.functions.expressions import let
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.features import (
-    MENTION_COLUMNS,
     FeatureTables,
     build_features,
     cohort_model_table,
+    cohort_positive_table,
     index_table,
+    merged_mentions,
     model_table,
-    positive_table,
 )
 from chartsift.operators.frames import union_all
 from chartsift.operators.history import drop_own_encounter, keep_in_window
 from chartsift.operators.hits import annotate, labelled, matched_rules
 from chartsift.operators.summary import control_totals
 from chartsift.plans.feature_job import Destination, FeatureRun, run_feature_job
-from chartsift.rules import Cleaner
+from chartsift.rules import Cleaner, ReportingCleaner
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.scratch import checkpoint, output_folder
@@ -62,7 +62,7 @@ def nlp_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Warehouse(spark, data_dir)
     book, history = site.rule_book(), site.historical_notes()
     cohort = Cohort.find(site.index_notes(), book)
-    return positive_table(cohort.search(history, matched_rules, book), cohort.select(history))
+    return cohort_positive_table(cohort, matched_rules(cohort.screen(history), book), history)
 
 
 def nlp_positive_primary_care(spark: SparkSession, data_dir: str, department: str = "primary_care") -> DataFrame:
@@ -73,7 +73,9 @@ def nlp_positive_primary_care(spark: SparkSession, data_dir: str, department: st
     history = drop_own_encounter(keep_in_window(site.historical_notes()))
     visits = site.table("encounters").where(F.lower(F.trim("department")) == department).select(ENCOUNTER)
     counts = (
-        cohort.search(history, matched_rules, book)
+        matched_rules(cohort.screen(history), book)
+        .select(INDEX_ENCOUNTER, ENCOUNTER, "note_date")
+        .distinct()
         .join(visits, ENCOUNTER)
         .groupBy(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER))
         .agg(F.count_distinct("note_date").alias("note_count"))
@@ -93,10 +95,22 @@ def features_window_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(site.index_notes(), site.historical_notes(), site.rule_book(), enforce_window=True).stacked()
 
 
+@ReportingCleaner
 def drop_misleading_lines(text: Column) -> Column:
     """A site cleaner: remove lines about family history or denied symptoms, and join the rest by spaces."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.array_join(F.filter(lines, lambda line: ~contains_any(F.lower(line), _MISLEADING_PHRASES)), " ")
+
+    def first_phrase(lowered: Column) -> Column:
+        return F.coalesce(*(F.when(lowered.contains(phrase), phrase) for phrase in _MISLEADING_PHRASES))
+
+    def judged(line: Column) -> Column:
+        reason = let(F.lower(line), first_phrase)
+        return let(reason, lambda found: F.struct(F.when(found.isNull(), line).alias("kept"), found.alias("reason")))
+
+    def outcome(lines: Column) -> Column:
+        kept, reasons = F.array_join(lines["kept"], " "), F.array_compact(lines["reason"])
+        return F.struct(kept.alias("text"), reasons.alias("reported"))
+
+    return let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), judged), outcome)
 
 
 def features_with_site_cleaner(
@@ -108,15 +122,26 @@ def features_with_site_cleaner(
     return build_features(site.index_notes(), site.historical_notes(), book).stacked()
 
 
+def site_cleaner_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cleaner: Cleaner = drop_misleading_lines
+) -> DataFrame:
+    """Run the whole job with the site's own cleaner, and return how often it reported each name, as written."""
+    site = Warehouse(spark, data_dir)
+    book = replace(site.rule_book(cleaning=False), cleaner=cleaner)
+    destination = Destination(output_folder(spark, out_dir, "cleaner-audit"), tally_files=True)
+    return run_feature_job(spark, site.index_notes(), site.historical_notes(), book, destination).cleaning_tally
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals that a debugging run would have, without building contexts or publishing anything."""
     site = Warehouse(spark, data_dir)
     book, index_notes, history = site.rule_book(), site.index_notes(), site.historical_notes()
-    index_hits = checkpoint(annotate(index_notes, book.labelled()).select(ENCOUNTER, "note_date", LABEL, "capture"))
+    index_hits = annotate(index_notes, book.labelled())
+    index_hits = checkpoint(index_hits.groupBy(ENCOUNTER, "note_date", LABEL, "capture").count())
     cohort = Cohort(index_hits)
-    history_hits = checkpoint(cohort.search(history, annotate, book).select(*MENTION_COLUMNS))
+    history_hits = checkpoint(cohort.select(merged_mentions(annotate(cohort.screen(history), book))))
     tables = FeatureTables(
-        positive_table(history_hits, cohort.select(history)),
+        cohort_positive_table(cohort, history_hits, history),
         model_table(history_hits),
         index_table(index_hits),
         labelled(union_all([index_hits, history_hits])),
@@ -126,6 +151,6 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, out_dir: str | None, context: int) -> FeatureRun:
     site = Warehouse(spark, data_dir)
-    sources = site.path("index_notes"), site.path("historical_notes")
+    sources = site.index_notes(), site.historical_notes()
     destination = Destination(output_folder(spark, out_dir, "features"))
     return run_feature_job(spark, *sources, site.rule_book(), destination, context=context)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.operators.partitioning import spread
-from chartsift.plans.feature_job import Destination, run_feature_job
+from chartsift.plans.feature_job import Destination, FeatureRun, run_feature_job
 from chartsift.rules import STANDARD_LABEL_RULES, LabelRule
 from chartsift.schema import DATASETS
 from chartsift.sources.deliveries import CSV, SAS, bad_records, check_headers, load_deliveries, read_records
@@ -16,7 +17,7 @@ from chartsift.sources.options import InputOptions
 from chartsift.sources.rule_files import accepted_rule_table, read_lines, vet_rule_lines
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
-from chartsift.storage.outputs import write_parquet
+from chartsift.storage.outputs import run_together, write_parquet
 from chartsift.storage.scratch import checkpoint, output_folder
 
 
@@ -47,11 +48,14 @@ def quarantine_csv_records(
 
 def build_features_from_sas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole job over the delivered SAS files and return the stacked tables, as written."""
-    folder = output_folder(spark, out_dir, "sas-features")
-    intake = load_deliveries(_export_files(spark, data_dir), files.join(folder, "intake"), [SAS])
-    extracts = [delivered_notes(intake, dataset) for dataset in DATASETS]
-    book = Warehouse(spark, data_dir).rule_book()
-    return run_feature_job(spark, *extracts, book, Destination(folder)).tables.stacked()
+    destination = Destination(output_folder(spark, out_dir, "sas-features"))
+    return _run_on_deliveries(spark, data_dir, [SAS], destination).tables.stacked()
+
+
+def export_cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole job over all delivered files, and return the cleaning tallies that it wrote beside its tables."""
+    destination = Destination(output_folder(spark, out_dir, "export-features"), tally_files=True)
+    return _run_on_deliveries(spark, data_dir, [CSV, SAS], destination).cleaning_tally
 
 
 def vet_rule_file(
@@ -64,5 +68,11 @@ def vet_rule_file(
     return vetted
 
 
+def _run_on_deliveries(spark: SparkSession, data_dir: str, formats: list[str], destination: Destination) -> FeatureRun:
+    intake = load_deliveries(_export_files(spark, data_dir), files.join(destination.outpath, "intake"), formats)
+    extracts = run_together(spark, [partial(delivered_notes, intake, dataset) for dataset in DATASETS])
+    return run_feature_job(spark, *extracts, Warehouse(spark, data_dir).rule_book(), destination)
+
+
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("export_files")

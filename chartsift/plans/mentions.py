@@ -12,6 +12,7 @@ from chartsift.operators.hits import annotate, earned_labels, unnest_hits, with_
 from chartsift.operators.revisions import current_notes
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT
 from chartsift.sources.warehouse import Warehouse
+from chartsift.storage.scratch import checkpoint
 
 
 def extract_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def annotate_cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort history's hits, counted per note, rule and wording, with every label that each could earn."""
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
-    hits = Cohort.find(site.index_notes(), book).search(site.historical_notes(), annotate, book)
+    cohort = Cohort.find(site.index_notes(), book)
+    hits = annotate(cohort.screen(site.historical_notes()), book)
     columns = [INDEX_ENCOUNTER, "note_id", "rule_id", "capture", "concept", "term"]
-    counted = hits.groupBy(*columns, LABEL).agg(F.count("*").alias("occurrences"))
+    counted = cohort.select_notes(checkpoint(hits.groupBy(*columns, LABEL).agg(F.count("*").alias("occurrences"))))
     return counted.select(*columns, F.array_join(earned_labels(book), ",").alias("all_labels"), LABEL, "occurrences")
 
 

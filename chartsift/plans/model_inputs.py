@@ -72,13 +72,12 @@ def feature_evidence(spark: SparkSession, data_dir: str, context: int = 40) -> D
     """For each row of ``nlp_model``, how many notes and rules support it, and its first passage."""
     site = Warehouse(spark, data_dir)
     book = site.rule_book().labelled()
-    hits = Cohort.find(site.index_notes(), book).search(
-        drop_own_encounter(site.historical_notes()), annotate, book, context=context, offsets=True
-    )
+    cohort = Cohort.find(site.index_notes(), book)
+    hits = annotate(cohort.screen(drop_own_encounter(site.historical_notes())), book, context=context, offsets=True)
     key = [INDEX_ENCOUNTER, "note_date", LABEL]
     evidence = hits.groupBy(*key).agg(
         F.count_distinct("note_id").alias("notes"),
         F.size(F.collect_set("rule_id")).cast("bigint").alias("rules"),
         F.min(F.struct("note_id", "start_offset", "rule_id", snippet().alias("snippet"))).alias("first"),
     )
-    return evidence.select(*key, "notes", "rules", "first.note_id", "first.rule_id", "first.snippet")
+    return cohort.select(evidence).select(*key, "notes", "rules", "first.note_id", "first.rule_id", "first.snippet")

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.cleaning import OPENING_LENGTH, excluding_step
 from chartsift.operators.cleaning import clean, cleaning_tally
 from chartsift.operators.cohort import Cohort
-from chartsift.operators.frames import by_dataset, with_costly_column
-from chartsift.operators.history import drop_own_encounter, keep_in_window
-from chartsift.schema import DATASETS, ENCOUNTER, INDEX_ENCOUNTER, NOTE_COLUMNS, TEXT
+from chartsift.operators.frames import with_costly_column
+from chartsift.operators.history import drop_own_encounter, index_encounter, keep_in_window
+from chartsift.plans.feature_job import publish_tally
+from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, NOTE_COLUMNS, TEXT
 from chartsift.sources.warehouse import Warehouse
-from chartsift.storage import files
-from chartsift.storage.outputs import run_together, write_csv
 from chartsift.storage.scratch import output_folder
 
 
@@ -45,15 +42,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """How many notes each cleaning pattern acted on; written as one tab-separated tally per extract."""
     site = Warehouse(spark, data_dir)
     steps = site.rule_book(rules=False, labels=False).cleaning
-    folder = output_folder(spark, out_dir, "cleaning-audit")
-
-    def audit(dataset: str) -> DataFrame:
-        tally = cleaning_tally(site.table(f"{dataset}_notes"), steps)
-        return write_csv(tally, files.join(folder, f"{dataset}.tsv"), separator="\t")
-
-    return by_dataset(*run_together(spark, [partial(audit, name) for name in DATASETS])).select(
-        "dataset", "pattern", "frequency"
-    )
+    tally = cleaning_tally(site.all_notes(), steps, by=["dataset"])
+    return publish_tally(tally, output_folder(spark, out_dir, "cleaning-audit"))
 
 
 def filter_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +56,5 @@ def select_cohort_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned notes of the cohort's encounters, from both extracts."""
     site = Warehouse(spark, data_dir)
     cohort = Cohort.find(site.index_notes(), site.rule_book())
-    notes = by_dataset(cohort.select(site.index_notes(), ENCOUNTER), cohort.select(site.historical_notes()))
-    return notes.select("dataset", "note_id", *NOTE_COLUMNS)
+    screened = cohort.screen(site.all_notes().withColumn("encounter", index_encounter()), "encounter")
+    return cohort.select_notes(screened, "encounter").select("dataset", "note_id", *NOTE_COLUMNS)

@@ -31,8 +31,8 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     index_notes = clean(site.index_notes().where(F.col(ENCOUNTER).isNotNull()), book)
     at_index = checkpoint(furthest(index_notes.select(ENCOUNTER, let(of_column(rules_in, TEXT, book), _index_stage))))
     cohort = Cohort(at_index.where(F.col("reached") == _STAGE_NO["in_cohort"]))
-    history = cohort.search(site.historical_notes(), with_rules, book)
-    in_history = history.select(INDEX_ENCOUNTER, _history_stage(F.col("rules")))
+    history = with_rules(cohort.screen(site.historical_notes()), book)
+    in_history = cohort.select(furthest(history.select(INDEX_ENCOUNTER, _history_stage(F.col("rules")))), ENCOUNTER)
 
     rows = [
         F.struct(

@@ -9,7 +9,7 @@ from chartsift.functions.expressions import constant
 from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.cohort import Cohort
-from chartsift.operators.features import MENTION_COLUMNS, features_from_hits
+from chartsift.operators.features import features_from_hits, merged_mentions
 from chartsift.operators.frames import compare_rows
 from chartsift.operators.hits import annotate, matched_rules, reassign_hits
 from chartsift.rules import Rule, RuleBook
@@ -38,8 +38,7 @@ def compare_editions(index_notes: DataFrame, history: DataFrame, current: RuleBo
 
     index_hits = annotate(index_notes, both.with_rules(rule for rule in both.rules if rule.pattern in admitting))
     index_hits = checkpoint(index_hits.select(ENCOUNTER, "note_date", "rule_id", "capture").distinct())
-    history_hits = Cohort(index_hits).search(history, matched_rules, both)
-    history_hits = checkpoint(history_hits.select(*MENTION_COLUMNS, "rule_id").distinct())
+    history_hits = checkpoint(merged_mentions(matched_rules(Cohort(index_hits).screen(history), both), "rule_id"))
 
     def tables(book: RuleBook) -> DataFrame:
         hits = (reassign_hits(found, both.rules, book) for found in (index_hits, history_hits))

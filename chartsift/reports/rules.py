@@ -76,8 +76,7 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     members = index_rows.groupBy(ENCOUNTER).agg(F.min("low").alias("low"), F.max("high").alias("high"))
     members = members.select(ENCOUNTER, sole_rule.alias("member_rule"))
     model_rows = (
-        Cohort(index_rows)
-        .search(drop_own_encounter(site.historical_notes()), matched_rules, searched)
+        matched_rules(Cohort(index_rows).screen(drop_own_encounter(site.historical_notes())), searched)
         .groupBy(INDEX_ENCOUNTER, "note_date", LABEL)
         .agg(*extremes)
         .join(members, F.col(INDEX_ENCOUNTER).eqNullSafe(F.col(ENCOUNTER)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -67,6 +69,20 @@ STANDARD_LABEL_RULES = (
 Cleaner = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class ReportingCleaner:
+    """A site's cleaner that also says what it removed, so that a run can tally that.
+
+    ``outcome`` takes the raw text, which may be null, and gives a struct of the cleaned ``text`` and the array
+    ``reported``: any names, each as often as it should be counted.
+    """
+
+    outcome: Callable[[Column], Column]
+
+    def __call__(self, text: Column) -> Column:
+        return self.outcome(text)["text"]
+
+
 @dataclass(frozen=True)
 class RuleBook:
     """Search rules together with the cleaning before them and the labelling after them.
@@ -94,6 +110,13 @@ class RuleBook:
         """Every label that the label rules can give, in step order."""
         return list(dict.fromkeys(entry.concept_term for entry in self.label_rules))
 
+    @property
+    def edition(self) -> str:
+        """A digest by which stored results can tell that they were made under other rules."""
+        if self.cleaner is not None:
+            raise ValueError("stored results cannot tell when a site cleaner changes; use cleaning steps")
+        return hashlib.sha256(json.dumps([self.rules, self.label_rules, self.cleaning]).encode()).hexdigest()[:32]
+
     def labels_of(self, rule: Rule) -> list[str]:
         """All labels that a rule earns, in step order."""
         return list(dict.fromkeys(entry.concept_term for entry in self.label_rules if entry.applies_to(rule)))

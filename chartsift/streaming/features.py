@@ -49,17 +49,18 @@ def stream_nlp_positive(
     # Every note feeds its encounter's zero row, which has no patient. A note that counts also feeds
     # its patient's row, and retires the zero row for good.
     patients = F.array_distinct(F.array(F.lit(None), F.when(F.col("counts"), F.col(PATIENT))))
+    cohort = Cohort.find(site.index_notes(), book)
     facts = (
-        Cohort.find(site.index_notes(), book)
-        .search(site.stream("historical_notes"), with_rules, book)
+        with_rules(cohort.screen(site.stream("historical_notes")), book)
         .withColumn("counts", identified & (F.size("rules") > 0))
         .select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), F.explode(patients).alias(PATIENT), "counts", "note_date")
-        .withColumn("note_date", F.when(F.col(PATIENT).isNotNull(), F.col("note_date")))
-        .dropDuplicates()
     )
-    rows = facts.groupBy(ENCOUNTER, PATIENT).agg(
-        F.count("note_date").alias("note_count"), (F.col(PATIENT).isNull() & F.bool_or("counts")).alias(DELETED)
+    # Each task merges its notes into sets of dates, which the calendar bounds, before any shuffle or join.
+    dates = F.collect_set(F.when(F.col(PATIENT).isNotNull(), F.col("note_date")))
+    counted = facts.groupBy(ENCOUNTER, PATIENT).agg(
+        F.size(dates).cast("bigint").alias("note_count"), (F.col(PATIENT).isNull() & F.bool_or("counts")).alias(DELETED)
     )
+    rows = cohort.select(counted, ENCOUNTER)
     run = StreamRun.at(spark, out_dir, "positive-stream", interval)
     columns = f"{ENCOUNTER} bigint, {PATIENT} bigint, note_count bigint"
     return run.upsert(rows, MergeTable(spark, run.path("nlp_positive"), columns, [ENCOUNTER, PATIENT])).drop(PATIENT)

@@ -79,7 +79,10 @@ def stream_cleaning_audit(
 def stream_late_history_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Notes in a flagged encounter's window that were filed or changed on or after the day of the visit."""
+    """Notes in a flagged encounter's window that were filed or changed on or after the day of the visit.
+
+    The stored table has a row per late revision, so a message that is sent twice needs no stream state.
+    """
     site = Warehouse(spark, data_dir)
     visits = index_windows(site.table("encounters")).select(INDEX_ENCOUNTER, PATIENT, "enc_date")
     # A message is late for the visits between its note's date and its filing: for most messages, no day at all.
@@ -87,18 +90,20 @@ def stream_late_history_alerts(
         site.stream("note_feed", for_text_work=False)
         .select(*_MESSAGE_KEY, PATIENT, ENCOUNTER, "note_date", F.to_date("filed_at").alias("filed_on"))
         .where(F.col("filed_on") > F.col("note_date"))
-        .dropDuplicates(_MESSAGE_KEY)
         .withColumn("start_date", F.date_add("note_date", 1))
         .withColumn("end_date", F.least("filed_on", F.date_add("note_date", LOOKBACK_DAYS)))
     )
-    alerts = (
-        drop_own_encounter(attach_in_window(delays, visits, day="enc_date"))
-        .groupBy(INDEX_ENCOUNTER, "note_id")
-        .agg(F.count("*").alias("late_revisions"), F.min(F.datediff("filed_on", "enc_date")).alias("days_late"))
-    )
     run = StreamRun.at(spark, out_dir, "alert-stream", interval)
-    columns = f"{INDEX_ENCOUNTER} bigint, note_id bigint, late_revisions bigint, days_late int"
-    return run.upsert(alerts, MergeTable(spark, run.path("alerts"), columns, [INDEX_ENCOUNTER, "note_id"]))
+    columns = f"{INDEX_ENCOUNTER} bigint, note_id bigint, revision int, days_late int"
+    alerts = MergeTable(spark, run.path("alerts"), columns, [INDEX_ENCOUNTER, *_MESSAGE_KEY])
+
+    def raise_alerts(batch: str, messages: DataFrame) -> None:
+        late = drop_own_encounter(attach_in_window(messages.distinct(), visits, day="enc_date", spread_by=["note_id"]))
+        alerts.merge(batch, late.withColumn("days_late", F.datediff("filed_on", "enc_date")))
+
+    run.each_batch(delays, raise_alerts)
+    by_note = alerts.read().groupBy(INDEX_ENCOUNTER, "note_id")
+    return by_note.agg(F.count("*").alias("late_revisions"), F.min("days_late").alias("days_late"))
 
 
 def stream_patient_label_state(

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from chartsift.operators.attach import attach_in_window, attach_on_keys
-from tests.support.sessions import bag
+from tests.support.sessions import NO_ADAPTIVE_HELP, bag, largest_partition_share, settings
 
 
 @pytest.fixture(params=["default", "as_if_large"])
@@ -29,7 +29,24 @@ def test_slicing_crowded_keys_keeps_every_pair(spark, slice_rows):
     assert bag(joined) == bag((*a, b[2]) for a in left for b in right if a[:2] == b[:2])
 
 
-def test_a_note_meets_exactly_the_windows_that_hold_it(spark):
+def test_copies_of_one_row_are_sliced_too(spark):
+    left, right = (spark.createDataFrame([(1, 7)] * count, "patient bigint, note int") for count in (1001, 2))
+    with settings(spark, NO_ADAPTIVE_HELP):
+        joined = attach_on_keys(left, right, ["patient"], slice_rows=10)
+        assert largest_partition_share(joined) < 0.25
+        assert bag(joined) == bag([(1, 7, 7)] * 2002)
+
+
+def test_one_patients_windows_of_one_period_can_be_spread(spark):
+    day = date(2024, 1, 1)
+    windows = spark.createDataFrame([(1, n, day, day) for n in range(999)], ["studyid", "id", "start_date", "end_date"])
+    with settings(spark, NO_ADAPTIVE_HELP):
+        notes = spark.createDataFrame([(1, day)], ["studyid", "note_date"])
+        assert largest_partition_share(attach_in_window(windows, notes, spread_by=["id"])) < 0.25
+
+
+@pytest.mark.parametrize("spread_by", [[], ["visit"]])
+def test_a_note_meets_exactly_the_windows_that_hold_it(spark, spread_by):
     chance = random.Random(4)
 
     def day():
@@ -40,6 +57,7 @@ def test_a_note_meets_exactly_the_windows_that_hold_it(spark):
     attached = attach_in_window(
         spark.createDataFrame(windows, "studyid bigint, visit int, start_date date, end_date date"),
         spark.createDataFrame(notes, "studyid bigint, note int, note_date date"),
+        spread_by=spread_by,
     )
     expected = [
         (visit, note)

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
-from chartsift import CleaningStep, Database, Destination, Rule, cli, python_cleaner, run_feature_job
+from chartsift import CleaningStep, Database, Destination, InputError, Rule, cli, python_cleaner, run_feature_job
 from chartsift.sources.database import TableExistsError
 from chartsift.storage.outputs import write_csv
 from tests.support import example
@@ -114,6 +114,28 @@ def test_an_existing_table_stops_the_run_until_overwrite_is_set(spark, sources):
         assert [bag(database.read(spark, name)) for name in NAMES.values()] == EXPECTED
 
 
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_a_bad_connection_fails_before_any_note_is_read(spark, overwrite):
+    unreachable = Database(new_database().url.replace("create=true;", ""))
+    with pytest.raises(InputError, match="cannot connect") as failure:
+        run_feature_job(spark, "absent.csv", "absent.csv", BOOK, Destination(database=unreachable, overwrite=overwrite))
+    assert "secret" not in str(failure.value)
+
+
+def test_a_site_cleaners_reports_are_tallied_and_written(spark, sources, tmp_path):
+    def without_long_words(text):
+        if text is None:
+            return None, ["null"]
+        return re.sub(r"\w{9,}", "", text), ["long" for _ in re.finditer(r"\w{9,}", text)]
+
+    book = replace(BOOK, cleaner=python_cleaner(without_long_words))
+    run = run_feature_job(spark, sources[0], sources[1][:3], book, Destination(str(tmp_path), tally_files=True))
+    assert bag(run.cleaning_tally) == bag([("index", "long", 3), ("index", "null", 1)])
+    assert bag(run.tables.nlp_index) == bag([example.INDEX[0], example.INDEX[3]])
+    (empty_tally,) = (tmp_path / run.stamp / "historical.tsv").glob("part-*")
+    assert empty_tally.read_text() == "pattern\tfrequency\n"
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_rewritten(spark, monkeypatch):
     write, attempts = DataFrameWriter.jdbc, []
 
@@ -153,8 +175,10 @@ def test_the_command_runs_from_an_argument_file(spark, sources, tmp_path):
     (tmp_path / "cleaning.tsv").write_text("exclude\taddiction\n")
     (tmp_path / "job.args").write_text(f"-i\n{tmp_path}/index.csv\n-s\n{tmp_path}/history\n-r\n{tmp_path}/rules.tsv\n")
 
-    cli.main([f"@{tmp_path}/job.args", "--outpath", f"{tmp_path}/out", "--cleaning-file", f"{tmp_path}/cleaning.tsv"])
+    cleaning = ["--cleaning-file", f"{tmp_path}/cleaning.tsv", "--write-tallies"]
+    cli.main([f"@{tmp_path}/job.args", "--outpath", f"{tmp_path}/out", *cleaning])
     (run_folder,) = (tmp_path / "out").iterdir()
+    assert read_with_python(run_folder / "index.tsv") == ({"pattern\tfrequency"}, [["addiction\t1"]])
     _, records = read_with_python(run_folder / f"nlp_index_{run_folder.name}")
     assert bag(records) == bag(map(str, row) for row in example.INDEX[:-1])
     checks = spark.read.parquet(str(run_folder / "historical_intake" / "file_checks"))

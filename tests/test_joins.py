@@ -19,4 +19,4 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     with settings(spark, NO_ADAPTIVE_HELP):
         joined = salted_join(rows, table, "key", ["id"], "left")
         assert largest_partition_share(joined) < 0.25
-        assert bag(joined) == bag((n, None, "hot") if n % 5 else (n, n, "five" if n == 5 else None) for n in range(3000))
+        assert bag(joined) == bag((n, None, "hot") if n % 5 else (n, n, {5: "five"}.get(n)) for n in range(3000))

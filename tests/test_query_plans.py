@@ -6,15 +6,21 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from chartsift import Warehouse
+from chartsift import Rule, Warehouse, build_features
+from chartsift.operators import features
 from chartsift.operators.cohort import Cohort
 from chartsift.operators.extracts import condensed_history, index_windows
+from chartsift.operators.features import cohort_model_table
 from chartsift.operators.hits import matched_rules
+from chartsift.operators.joins import FILTER_WORDS_SETTING
 from chartsift.operators.partitioning import SMALL_INPUT_SETTING
 from chartsift.plans.features import nlp_index
 from chartsift.plans.notes import filter_history_window
+from tests.support import brute_force
+from tests.support.example import VISIT, historical_note, index_note
 from tests.support.jobs import all_jobs
-from tests.support.sessions import CORES, settings
+from tests.support.sessions import AS_IF_LARGE, CORES, NO_ADAPTIVE_HELP, bag, largest_partition_share, settings
+from tests.support.sites import RULE_TABLES, Site
 
 JOBS = all_jobs()
 SEARCH = "regexp_extract_all("
@@ -61,18 +67,47 @@ def test_text_is_searched_once_in_the_jvm_and_never_shuffled(spark, small_site,
     plan = nodes(JOBS[name](spark, small_site.dir))
     assert sum(expressions.count(SEARCH) for _, _, expressions in plan) == 1
     assert not [columns for operator, columns, _ in plan if "Exchange" in operator and "note_text" in columns]
-    assert not [operator for operator, _, _ in plan if re.search("Python|Arrow|Cartesian|Broadcast", operator)]
+    assert not [operator for operator, _, _ in plan if re.search("Python|Arrow|Cartesian|NestedLoop", operator)]
+    assert all("_filter_bits" in columns for operator, columns, _ in plan if operator == "BroadcastExchange")
 
 
-def test_a_small_cohort_drops_notes_before_they_are_searched(spark, small_site):
+@pytest.mark.parametrize("chosen", [{SMALL_INPUT_SETTING: "0"}, AS_IF_LARGE], ids=["small", "large"])
+def test_history_is_screened_then_searched_then_merged_whatever_the_cohort_and_the_rules(spark, small_site, chosen):
     site = Warehouse(spark, small_site.dir)
-    book = site.rule_book()
-    with settings(spark, {SMALL_INPUT_SETTING: "0"}):
-        plan = nodes(Cohort.find(site.index_notes(), book).search(site.historical_notes(), matched_rules, book))
-    operators = [operator for operator, _, _ in plan]
+    book = site.rule_book().with_rules(Rule(number, "MOOD", "anxiety", f"anxi{number}?") for number in range(500))
+    with settings(spark, chosen):
+        plan = nodes(cohort_model_table(Cohort.find(site.index_notes(), book), site.historical_notes(), book))
     (search,) = [place for place, (_, _, expressions) in enumerate(plan) if SEARCH in expressions]
-    assert search < operators.index("BroadcastHashJoin")
-    assert not [operator for operator in operators if operator.startswith("Exchange")]
+    scan = next(place for place, (name, _, _) in enumerate(plan) if name.startswith("Scan parquet"))
+    assert "_filter_bits" in [expressions for name, _, expressions in plan[search:scan] if "Join" in name][-1]
+    assert not [name for name, _, _ in plan[search:scan] if re.search("Exchange|Python|Arrow", name)]
+    assert [name for name, _, _ in plan[:search] if re.search("Exchange|Aggregate", name)][-1] == "HashAggregate"
+
+
+def test_a_saturated_screen_changes_no_result(spark, odd_site):
+    expected = bag(brute_force.feature_rows(*odd_site.extracts(), odd_site.book()))
+    with settings(spark, {FILTER_WORDS_SETTING: "1"}):
+        assert bag(JOBS["build_feature_tables"](spark, odd_site.dir)) == expected
+
+
+def test_a_whole_run_reads_each_text_column_once(spark, small_site, monkeypatch):
+    plans, checkpoint = [], features.checkpoint
+    monkeypatch.setattr(features, "checkpoint", lambda rows: plans.append(nodes(rows)) or checkpoint(rows))
+    site = Warehouse(spark, small_site.dir)
+    search = features.search_extracts(site.index_notes(), site.historical_notes(), site.rule_book())
+    plans += [nodes(search.tables.stacked()), nodes(search.cleaning_tally)]
+    assert sum("Scan" in name and "note_text" in columns for plan in plans for name, columns, _ in plan) == 2
+    assert bag(search.cleaning_tally) == bag(JOBS["cleaning_audit"](spark, small_site.dir))
+
+
+def test_a_dominant_encounters_notes_are_shared_among_tasks(spark, small_site, tmp_path):
+    site = Site(tmp_path).copy(small_site, *RULE_TABLES).add("index_notes", [index_note(1, 100, "anxious")])
+    site.add("historical_notes", [historical_note(1, 100, 9, VISIT, "bullied") | {"note_id": n} for n in range(2000)])
+    tables = Warehouse(spark, site.dir)
+    with settings(spark, NO_ADAPTIVE_HELP):
+        debugging = build_features(tables.index_notes(), tables.historical_notes(), site.book(), context=5).nlp_regex
+        for rows in (JOBS["select_cohort_notes"](spark, site.dir), debugging):
+            assert largest_partition_share(rows) < 0.25
 
 
 def test_a_small_input_is_searched_on_all_cores(spark, small_site):
