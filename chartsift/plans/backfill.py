@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators.features import FeatureTables, build_features
-from chartsift.operators.frames import by_dataset, small_table, union_all
+from chartsift.operators.frames import by_dataset, digest_of, small_table, union_all
 from chartsift.operators.history import index_encounter
+from chartsift.operators.joins import salted_join
 from chartsift.rules import RuleBook
-from chartsift.schema import DATASETS, ENCOUNTER, INDEX_ENCOUNTER, PATIENT, TEXT
+from chartsift.schema import DATASETS, ENCOUNTER, INDEX, INDEX_ENCOUNTER, PATIENT, TEXT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.journal import Journal
 from chartsift.storage.outputs import run_together, write_parquet
-from chartsift.storage.scratch import output_folder
+from chartsift.storage.scratch import checkpoint, output_folder
 
 MONTH = "index_month"
 # The name of the month of encounters whose index notes have no date.
 UNDATED = "undated"
 
+_NOTE_FIELDS = (PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", TEXT)
 _MONTHS_COLUMNS = f"encounter bigint, {MONTH} date"
 _NOTES_COLUMNS = (
     "studyid bigint, index_pat_enc_csn_id bigint, pat_enc_csn_id bigint, note_date date, note_text string,"
@@ -41,7 +42,8 @@ class Backfill:
 
     An encounter belongs to the month of its earliest index note. Months are named by their first day,
     or ``undated``. A month counts as done once a journal entry names the folder that holds all three
-    of its tables; what a stopped run left half-written is never read.
+    of its tables; what a stopped run left half-written is never read. It is pending again when the rules
+    change, or the digest of its notes does.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -49,58 +51,66 @@ class Backfill:
         self._journal = Journal(spark, folder)
 
     def prepare(self, index_notes: DataFrame, historical_notes: DataFrame) -> None:
-        """Sort both extracts by month, once, so that building a month reads only that month's notes."""
-        if self._journal.state:
-            return
-        inputs = self._journal.new_folder()
-        first_month = F.trunc(F.min("note_date"), "month").alias(MONTH)
-        months = index_notes.groupBy(F.col(ENCOUNTER).alias("encounter")).agg(first_month)
-        months = write_parquet(months, self._journal.path(inputs, "months"))
-
+        """Set aside the notes of each month that is new or has changed, so that building it reads only its own."""
         notes = by_dataset(index_notes, historical_notes)
-        notes = notes.select("dataset", PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", TEXT)
-        notes = _with_month(notes, index_encounter(), months)
-        notes.write.partitionBy(MONTH, "dataset").parquet(self._journal.path(inputs, "notes"))
+        notes = notes.select(index_encounter().alias("encounter"), "dataset", *_NOTE_FIELDS)
+        first_month = F.trunc(F.min(F.when(F.col("dataset") == INDEX, F.col("note_date"))), "month").alias(MONTH)
+        encounters = notes.groupBy("encounter").agg(
+            first_month, digest_of(*notes.columns).alias("digest"), F.bool_or(F.col("dataset") == INDEX).alias("known")
+        )
+        encounters = checkpoint(encounters.where("known"))
+        digests = dict(encounters.groupBy(_month_name()).agg(digest_of("digest")).collect())
+
+        state = {"months": {}, "done": {}} | self._journal.state
+        current = {month: each for month, each in state["months"].items() if each["digest"] == digests.get(month)}
+        if self._journal.state and current.keys() == digests.keys() == state["months"].keys():
+            return
+        inputs, changed = self._journal.new_folder(), sorted(digests.keys() - current.keys())
+        month_of = encounters.where(_in_months(changed)).select("encounter", MONTH)
+        month_of = write_parquet(month_of, self._journal.path(inputs, "months"))
+        # Each task writes one file, sorted so that Parquet's statistics let a reader skip the other months.
+        in_order = salted_join(notes, month_of, "encounter", [ENCOUNTER, "note_date"]).sortWithinPartitions(MONTH)
+        in_order.write.parquet(self._journal.path(inputs, "notes"))
 
-        names = sorted(name for (name,) in months.select(_month_name()).distinct().collect())
-        self._journal.commit("prepare", {"inputs": inputs, "months": names, "done": {}})
+        months = current | {month: {"folder": inputs, "digest": digests[month]} for month in changed}
+        done = {month: piece for month, piece in state["done"].items() if month in current}
+        self._journal.commit("prepare", {"months": months, "done": done})
 
     def pending(self, book: RuleBook) -> list[str]:
         """The months that are not done, or were done under other rules, earliest first."""
-        state, edition = self._journal.state, _edition(book)
-        return [month for month in state["months"] if state["done"].get(month, {}).get("edition") != edition]
+        state, edition = self._journal.state, book.edition
+        return sorted(month for month in state["months"] if state["done"].get(month, {}).get("edition") != edition)
 
     def build(self, months: Sequence[str], book: RuleBook) -> None:
         """Build or rebuild the given months, and then record them as done. Other months are left alone."""
-        state = self._journal.state
-        notes = self._read(_NOTES_COLUMNS, state["inputs"], "notes", months)
-        month_of = self._read(_MONTHS_COLUMNS, state["inputs"], "months", months)
+        state, folder = self._journal.state, self._journal.new_folder()
+        finished = dict.fromkeys(months, {"folder": folder, "edition": book.edition})
+        inputs = {month: state["months"][month] for month in months}
+        notes, month_of = self._read(inputs, "notes", _NOTES_COLUMNS), self._read(inputs, "months", _MONTHS_COLUMNS)
         tables = build_features(*(notes.where(F.col("dataset") == name).drop(MONTH) for name in DATASETS), book)
-        folder = self._journal.new_folder()
 
         def write(name: str, rows: DataFrame) -> None:
-            divided = _with_month(rows, F.col(rows.columns[0]), month_of).write.partitionBy(MONTH)
-            divided.parquet(self._journal.path(folder, name))
+            dated = rows.join(month_of, rows[0].eqNullSafe(F.col("encounter"))).drop("encounter")
+            dated.write.partitionBy(MONTH).parquet(self._journal.path(folder, name))
 
         run_together(self._spark, [partial(write, name, rows) for name, rows in tables.by_name().items()])
-        finished = dict.fromkeys(months, {"folder": folder, "edition": _edition(book)})
         self._journal.commit("build", {**state, "done": state["done"] | finished})
 
     def read(self) -> FeatureTables:
         """The tables of the finished months, each with ``index_month``."""
+        done = self._journal.state["done"]
+        return FeatureTables(**{name: self._read(done, name, columns) for name, columns in _TABLE_COLUMNS.items()})
+
+    def _read(self, pieces: Mapping[str, Mapping[str, str]], table: str, columns: str) -> DataFrame:
+        """Of each month, the rows in the ``folder`` that its piece names."""
         months_in: dict[str, list[str]] = {}
-        for month, piece in self._journal.state["done"].items():
+        for month, piece in pieces.items():
             months_in.setdefault(piece["folder"], []).append(month)
-
-        def table(name: str, columns: str) -> DataFrame:
-            pieces = [self._read(columns, folder, name, months) for folder, months in months_in.items()]
-            return union_all(pieces or [small_table(self._spark, [], columns)])
-
-        return FeatureTables(**{name: table(name, columns) for name, columns in _TABLE_COLUMNS.items()})
-
-    def _read(self, columns: str, folder: str, table: str, months: Sequence[str]) -> DataFrame:
-        stored = self._spark.read.schema(columns).parquet(self._journal.path(folder, table))
-        return stored.where(_month_name().isin(*months))
+        stored = [
+            self._spark.read.schema(columns).parquet(self._journal.path(folder, table)).where(_in_months(months))
+            for folder, months in months_in.items()
+        ]
+        return union_all(stored or [small_table(self._spark, [], columns)])
 
 
 def backfill_features_by_month(
@@ -109,27 +119,24 @@ def backfill_features_by_month(
     """Backfill a site's extracts and return the stacked tables, as stored.
 
     The work is done in runs of a few months. Each run starts afresh from the stored progress, just as a
-    restart of the job on the same ``out_dir`` does.
+    restart of the job on the same ``out_dir`` does. A restart also redoes the months whose notes have changed.
     """
     if months_per_run < 1:
         raise ValueError("months_per_run must be at least 1")
     site = Warehouse(spark, data_dir)
     book, folder = site.rule_book(), output_folder(spark, out_dir, "backfill")
+    Backfill(spark, folder).prepare(site.index_notes(), site.historical_notes())
     while True:
         backfill = Backfill(spark, folder)
-        backfill.prepare(site.index_notes(), site.historical_notes())
         if not (pending := backfill.pending(book)):
             return backfill.read().stacked(MONTH)
         backfill.build(pending[:months_per_run], book)
 
 
-def _edition(book: RuleBook) -> str:
-    return hashlib.sha256(json.dumps([book.rules, book.label_rules, book.cleaning]).encode()).hexdigest()
-
-
 def _month_name() -> Column:
     return F.coalesce(F.col(MONTH).cast("string"), F.lit(UNDATED))
 
 
-def _with_month(rows: DataFrame, encounter: Column, months: DataFrame) -> DataFrame:
-    return rows.join(months, encounter.eqNullSafe(F.col("encounter"))).drop("encounter")
+def _in_months(months: Sequence[str]) -> Column:
+    dated = F.col(MONTH).isin([date.fromisoformat(month) for month in months if month != UNDATED])
+    return dated | F.col(MONTH).isNull() if UNDATED in months else dated

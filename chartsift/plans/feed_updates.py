@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsift.operators.attach import attach_in_window
 from chartsift.operators.extracts import condensed_history, index_windows
 from chartsift.operators.features import model_table
-from chartsift.operators.frames import compare_rows
+from chartsift.operators.frames import compare_rows, digest_of, table_digest
 from chartsift.operators.hits import with_labels
-from chartsift.operators.revisions import current_notes, newest
+from chartsift.operators.joins import mark_by_keys, screen_by_keys
+from chartsift.operators.revisions import newest
 from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT
 from chartsift.sources.warehouse import Warehouse
@@ -21,6 +23,7 @@ from chartsift.storage.scratch import checkpoint, output_folder
 from chartsift.storage.tables import DELETED, MergeTable
 
 _NOTE_IDENTITY = "note_id bigint, revision int, studyid bigint, pat_enc_csn_id bigint, note_date date"
+_FILING = ["note_id", PATIENT, ENCOUNTER]
 
 
 class NoteTable:
@@ -41,33 +44,62 @@ class NoteTable:
 
 
 class NoteLabels:
-    """The labels of every note's newest revision. With them, updates never search a stored note again."""
+    """The labels of every note's newest revision. With them, updates never search a stored note again.
+
+    A revision that moves a note leaves a tombstone under its former patient and encounter. So the rows of a
+    patient, or of an encounter, tell by themselves which notes are current, and a delivery scans the table
+    twice: once to ``resolve`` its own notes, and once for the ``current`` notes around them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = f"{_NOTE_IDENTITY}, labels array<string>"
-        self._table = MergeTable(spark, folder, columns, ["note_id"], version="revision")
+        columns = f"{_NOTE_IDENTITY}, labels array<string>, rank bigint"
+        self._table = MergeTable(spark, folder, columns, _FILING, version="rank")
 
     def has(self, delivery: str) -> bool:
         return self._table.has(delivery)
 
-    def merge(self, delivery: str, changes: DataFrame) -> None:
-        self._table.merge(delivery, changes)
-
-    def label(self, messages: DataFrame, book: RuleBook) -> DataFrame:
-        """Search a delivery once, giving the ``changes`` that the other methods take."""
-        return checkpoint(newest(with_labels(messages, book).select(self._table.read_versions().columns)))
-
-    def touched(self, changes: DataFrame) -> DataFrame:
-        """The labelled versions, old and new, of the changed notes: all that the changes can add or withdraw."""
-        earlier = self._table.read_versions().join(changes, "note_id", "left_semi")
-        return earlier.unionByName(changes).where(F.size("labels") > 0)
-
-    def current(self, changes: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The labelled notes, as they will be after the changes, that agree with a row of ``wanted``."""
-        versions = self._table.read_versions().unionByName(changes)
-        candidates = versions.where(F.size("labels") > 0).join(wanted, wanted.columns, "left_semi")
-        notes = current_notes(versions.join(candidates.select("note_id"), "note_id", "left_semi"))
-        return notes.where(F.size("labels") > 0).join(wanted, wanted.columns, "left_semi")
+    def merge(self, delivery: str, resolved: DataFrame) -> None:
+        self._table.merge(delivery, self._changes(resolved))
+
+    def resolve(self, messages: DataFrame, book: RuleBook) -> DataFrame:
+        """Search a delivery once, and pair each version of its notes, stored or new, with the note's ``winner``."""
+        stored = self._table.read_versions()
+        ranked = with_labels(messages, book).withColumn("rank", 2 * F.col("revision").cast("bigint") + 1)
+        arrived = checkpoint(newest(ranked.select(stored.columns)))
+        note_ids = arrived.select("note_id")
+        earlier = screen_by_keys(stored, F.col("note_id"), note_ids).join(note_ids, "note_id", "left_semi")
+        versions = earlier.unionByName(arrived).select("note_id", F.struct("*").alias("version"))
+        winner = F.max_by("version", "version.rank").over(Window.partitionBy("note_id"))
+        return checkpoint(versions.select("version.*", winner.alias("winner")))
+
+    def touched(self, resolved: DataFrame) -> DataFrame:
+        """The labelled versions, old and new, of the delivered notes: all that the delivery can add or withdraw."""
+        return resolved.where(F.size("labels") > 0).drop("winner")
+
+    def current(self, resolved: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+        """The labelled notes, as they will be after the delivery, of some patients or encounters, and a few more.
+
+        ``wanted`` gives a table of values for ``studyid``, ``pat_enc_csn_id`` or both.
+        """
+        versions = self._table.read_versions().unionByName(self._changes(resolved))
+        for column, values in wanted.items():
+            versions = mark_by_keys(versions, f"wanted_{column}", F.col(column), values)
+        marks = [f"wanted_{column}" for column in wanted]
+        notes = newest(versions.where(F.array_contains(F.array(*marks), True)).drop(*marks), version="rank")
+        return checkpoint(notes.where(~F.col(DELETED) & (F.size("labels") > 0)))
+
+    def _changes(self, resolved: DataFrame) -> DataFrame:
+        """Each winner, and a tombstone that ranks just below it for every other filing of its note."""
+        is_winner = F.col(PATIENT).eqNullSafe(F.col(f"winner.{PATIENT}"))
+        is_winner &= F.col(ENCOUNTER).eqNullSafe(F.col(f"winner.{ENCOUNTER}"))
+        return resolved.dropDuplicates(_FILING).select(
+            *_FILING,
+            "winner.revision",
+            "winner.note_date",
+            F.when(is_winner, F.col("winner.labels")).alias("labels"),
+            (F.col("winner.rank") - (~is_winner).cast("int")).alias("rank"),
+            (F.col(f"winner.{DELETED}") | ~is_winner).alias(DELETED),
+        )
 
 
 class ModelTable:
@@ -84,14 +116,15 @@ class ModelTable:
         self._windows = index_windows(encounters)
         self._book = book
 
-    def read(self) -> DataFrame:
-        return self._rows.read()
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The rows, now or right after the named delivery."""
+        return self._rows.read(as_of)
 
     def merge(self, delivery: str, messages: DataFrame) -> None:
         """Apply a delivery of messages, unless one of that name has been applied before."""
         if self._notes.has(delivery):
             return
-        changes = self._notes.label(messages, self._book)
+        changes = self._notes.resolve(messages, self._book)
         windows = checkpoint(self._affected_windows(changes))
         stored = self._rows.read().join(windows, INDEX_ENCOUNTER, "left_semi")
         compared = compare_rows(stored, self._rebuild(windows, changes))
@@ -107,10 +140,10 @@ class ModelTable:
         return self._windows.join(as_history.union(touched.select(ENCOUNTER)).distinct(), INDEX_ENCOUNTER, "left_semi")
 
     def _rebuild(self, windows: DataFrame, changes: DataFrame) -> DataFrame:
-        own_notes = self._notes.current(changes, windows.select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER)))
-        admitted = own_notes.select(F.col(ENCOUNTER).alias(INDEX_ENCOUNTER)).distinct()
-        patient_notes = self._notes.current(changes, windows.select(PATIENT).distinct())
-        facts = patient_notes.select(PATIENT, ENCOUNTER, "note_date", F.explode("labels").alias(LABEL))
+        wanted = {PATIENT: windows.select(PATIENT), ENCOUNTER: windows.select(INDEX_ENCOUNTER)}
+        notes = self._notes.current(changes, wanted)
+        admitted = notes.select(F.col(ENCOUNTER).alias(INDEX_ENCOUNTER)).distinct()
+        facts = notes.select(PATIENT, ENCOUNTER, "note_date", F.explode("labels").alias(LABEL))
         return model_table(condensed_history(windows.join(admitted, INDEX_ENCOUNTER, "left_semi"), facts))
 
 
@@ -130,11 +163,11 @@ class LabelRegister:
         """Recount the entries that a delivery bears on, unless one of that name has been applied before."""
         if self._notes.has(delivery):
             return
-        changes = self._notes.label(messages, self._book)
+        changes = self._notes.resolve(messages, self._book)
         touched = self._notes.touched(changes).select(PATIENT, F.explode("labels").alias(LABEL))
         entries = checkpoint(touched.dropna().distinct())
         counts = (
-            self._notes.current(changes, entries.select(PATIENT))
+            self._notes.current(changes, {PATIENT: entries.select(PATIENT)})
             .withColumn(LABEL, F.explode("labels"))
             .groupBy(PATIENT, LABEL)
             .agg(
@@ -152,13 +185,14 @@ class LabelRegister:
 def merge_note_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored notes table, one month of filing at a time, and return the live notes.
 
-    Started again on the same ``out_dir``, the job skips the months that it has merged, unless they have
-    gained messages since.
+    A delivery is known by its month and a digest of its messages. So, started again on the same ``out_dir``, the
+    job skips exactly the months whose messages it has merged.
     """
     table = NoteTable(spark, output_folder(spark, out_dir, "notes"))
     feed = Warehouse(spark, data_dir).table("note_feed")
     dated = feed.withColumn("month", F.date_format("filed_at", "yyyy-MM"))
-    deliveries = {month: f"{month}_{count}" for month, count in sorted(dated.groupBy("month").count().collect())}
+    digests = dated.groupBy("month").agg(digest_of("note_id", "revision")).collect()
+    deliveries = {month: f"{month}_{digest}" for month, digest in sorted(digests)}
     pending = [month for month, delivery in deliveries.items() if not table.has(delivery)]
 
     # One pass sorts the pending messages by month, so that each merge reads only its own.
@@ -174,15 +208,20 @@ def upsert_feed_features(
 ) -> DataFrame:
     """Store the model table as of ``cutoff``, merge what was filed since, and report on every row.
 
-    ``change_kind`` tells whether the update ``inserted``, ``deleted`` or ``kept`` the row.
+    ``change_kind`` tells whether the update ``inserted``, ``deleted`` or ``kept`` the row. A restart, or a run
+    after more messages were filed, still compares with the first state. If the rules, the encounters or the
+    messages before the cutoff have changed, so has that state, and a new table is begun beside the old one.
     """
     site = Warehouse(spark, data_dir)
-    table = ModelTable(spark, output_folder(spark, out_dir, "feed-model"), site.table("encounters"), site.rule_book())
-    feed, is_earlier = site.table("note_feed"), F.col("filed_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    # Names that include the sizes keep a later run from skipping a delivery that has grown.
-    earlier, later = feed.agg(F.count_if(is_earlier), F.count_if(~is_earlier)).first()
-    table.merge(f"before-{cutoff}_{earlier}", feed.where(is_earlier))
-    before = table.read()
-    table.merge(f"since-{cutoff}_{later}", feed.where(~is_earlier))
+    feed, encounters, book = site.table("note_feed"), site.table("encounters"), site.rule_book()
+    is_earlier = F.col("filed_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    digests = dict(feed.groupBy(is_earlier).agg(digest_of("note_id", "revision")).collect())
+    first, update = f"before_{digests.get(True)}", f"since_{digests.get(False)}"
+    origin = f"{first}_{book.edition}_{table_digest(index_windows(encounters))}"
+
+    table = ModelTable(spark, files.join(output_folder(spark, out_dir, "feed-model"), origin), encounters, book)
+    table.merge(first, feed.where(is_earlier))
+    table.merge(update, feed.where(~is_earlier))
+    before = table.read(as_of=first)
     kind = F.when(F.col("before") == 0, "inserted").when(F.col("after") == 0, "deleted").otherwise("kept")
     return compare_rows(before, table.read()).select(*before.columns, kind.alias("change_kind"))

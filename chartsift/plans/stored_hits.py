@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartsift.functions.expressions import constant
 from chartsift.operators.features import FeatureTables, features_from_hits
-from chartsift.operators.frames import union_all
+from chartsift.operators.frames import table_digest, union_all
 from chartsift.operators.hits import annotate, reassign_hits
 from chartsift.rules import CleaningStep, LabelRule, Rule, RuleBook
 from chartsift.schema import HISTORICAL, INDEX, LABEL, TEXT
@@ -20,7 +21,7 @@ from chartsift.storage.scratch import output_folder
 
 
 class HitStore:
-    """The unlabelled hits of a fixed set of notes, kept with the rules and cleaning that produced them.
+    """The unlabelled hits of a set of notes, kept with a digest of the notes and the rules and cleaning used.
 
     A hit carries all columns of its note except the text. ``origin`` tells whether the last
     refresh ``searched`` for it or ``reused`` it.
@@ -43,17 +44,19 @@ class HitStore:
         schema = StructType.fromJson(state["schema"])
         return self._spark.read.schema(schema).parquet(self._journal.path(state["folder"]))
 
-    def refresh(self, notes: DataFrame, book: RuleBook) -> None:
+    def refresh(self, notes: DataFrame, book: RuleBook, *, compare_text: bool = False) -> None:
         """Bring the store to the book's rules, searching ``notes`` only for patterns that it lacks.
 
         Hits of dropped patterns are deleted, and those of kept ones are renamed after the new rules.
-        Other cleaning steps mean other text, and then nothing is reused.
+        Nothing is reused if the cleaning steps or the notes have changed. Notes are compared by all columns but
+        the text, which is then not even read, unless ``compare_text`` is set.
         """
         if book.cleaner is not None:
             raise ValueError("a hit store cannot tell when a site cleaner changes; use cleaning steps")
-        stored = self.book
-        reusable = stored.rules if stored.cleaning == book.cleaning else ()
-        if self._journal.state and reusable == book.rules:
+        stored, digest = self.book, table_digest(notes if compare_text else notes.drop(TEXT))
+        is_current = stored.cleaning == book.cleaning and self._journal.state.get("notes") == digest
+        reusable = stored.rules if is_current else ()
+        if is_current and reusable == book.rules:
             return
         known = {rule.pattern for rule in reusable}
         unknown = book.with_rules(rule for rule in book.rules if rule.pattern not in known)
@@ -65,7 +68,7 @@ class HitStore:
         folder = self._journal.new_folder()
         hits.write.parquet(self._journal.path(folder))
         state = {"folder": folder, "schema": hits.schema.jsonValue(), "rules": book.rules, "cleaning": book.cleaning}
-        self._journal.commit("refresh", state)
+        self._journal.commit("refresh", {**state, "notes": digest})
 
     def labelled_by(self, label_rules: Sequence[LabelRule]) -> DataFrame:
         """The stored hits with the ``concept_term`` that the given label rules assign."""
@@ -85,7 +88,7 @@ def relabel_stored_hits(
 ) -> DataFrame:
     """The stacked feature tables under other label rules, by default the site's term rules alone.
 
-    The notes are searched only if ``out_dir`` does not hold their hits yet.
+    The notes are searched only if ``out_dir`` does not hold the hits of notes with just these ids and dates.
     """
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
@@ -97,12 +100,20 @@ def relabel_stored_hits(
 
 
 def refresh_hits_for_draft_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move the stored hits of the index notes from the current rules to the draft rules."""
+    """Move the stored hits of the index notes from the current rules to the draft rules.
+
+    A hit's ``origin`` is ``reused`` if the current rules have its pattern, and otherwise ``searched``.
+    """
     site = Warehouse(spark, data_dir)
     book, notes = site.rule_book(labels=False), site.index_notes().select("note_id", TEXT)
+    draft = book.with_rules(site.draft_rules())
     store = HitStore(spark, output_folder(spark, out_dir, "index-hits"))
     if not store.book.rules:
-        store.refresh(notes, book)
-    store.refresh(notes, book.with_rules(site.draft_rules()))
+        store.refresh(notes, book, compare_text=True)
+    store.refresh(notes, draft, compare_text=True)
+
+    known = {rule.pattern for rule in book.rules}
+    carried_over = constant([rule.rule_id for rule in draft.rules if rule.pattern in known], "array<bigint>")
+    origin = F.when(F.array_contains(carried_over, F.col("rule_id")), "reused").otherwise("searched").alias("origin")
     line_no = F.col("rule_id").alias("line_no")
-    return store.read().select("note_id", line_no, "hit_pos", "capture", "concept", "term", "origin").distinct()
+    return store.read().select("note_id", line_no, "hit_pos", "capture", "concept", "term", origin).distinct()

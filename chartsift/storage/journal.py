@@ -24,23 +24,39 @@ class Journal:
         self._spark = spark
         self._root = str(root)
         self._folder = self.path("journal")
-        entries = files.list_names(spark, self._folder)
-        self._names = {entry.removesuffix(".json").partition("-")[2] for entry in entries}
-        self.length = len(entries)
-        self.state: dict[str, Any] = {}
-        if entries:
-            self.state = json.loads(files.read_text(spark, files.join(self._folder, entries[-1])))
+        self._entries = files.list_names(spark, self._folder)
+        self._numbers = {entry.removesuffix(".json").partition("-")[2]: at for at, entry in enumerate(self._entries)}
+        self._states: dict[int, dict[str, Any]] = {}
+
+    @property
+    def length(self) -> int:
+        return len(self._entries)
+
+    @property
+    def state(self) -> dict[str, Any]:
+        """What the last commit recorded; nothing before the first."""
+        return self.state_at(self.length - 1) if self._entries else {}
+
+    def state_at(self, number: int) -> dict[str, Any]:
+        if number not in self._states:
+            entry = files.join(self._folder, self._entries[number])
+            self._states[number] = json.loads(files.read_text(self._spark, entry))
+        return self._states[number]
 
     def has(self, name: str) -> bool:
         """Whether a commit of that name has been made."""
-        return quote(name, safe="") in self._names
+        return quote(name, safe="") in self._numbers
+
+    def number_of(self, name: str) -> int:
+        """How many commits came before the last one of that name."""
+        return self._numbers[quote(name, safe="")]
 
     def commit(self, name: str, state: dict[str, Any]) -> None:
-        encoded = quote(name, safe="")
-        files.publish_text(self._spark, self._folder, f"{self.length:010d}-{encoded}.json", json.dumps(state))
-        self._names.add(encoded)
-        self.length += 1
-        self.state = state
+        encoded, number = quote(name, safe=""), self.length
+        entry = f"{number:010d}-{encoded}.json"
+        files.publish_text(self._spark, self._folder, entry, json.dumps(state))
+        self._entries.append(entry)
+        self._numbers[encoded], self._states[number] = number, state
 
     def new_folder(self) -> str:
         """An unused folder name, relative to the root so that the whole can be moved."""

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators.frames import small_table
 from chartsift.operators.revisions import newest
+from chartsift.storage import files
 from chartsift.storage.journal import Journal
 
 DELETED = "is_deleted"
 _BATCH_NUMBER = "batch_no"
 
 
+class Part(NamedTuple):
+    entry: int
+    folder: str
+    size: int
+
+
 class AppendTable:
-    """A table to which batches add rows. ``columns`` is a DDL column list."""
+    """A table to which batches add rows. ``columns`` is a DDL column list.
+
+    Each batch is one data folder. Its journal entry names that folder and the entry that it builds on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str) -> None:
         self._spark = spark
@@ -27,46 +38,43 @@ class AppendTable:
     def batch_count(self) -> int:
         return self._journal.length
 
-    @property
-    def folders(self) -> list[str]:
-        """The data folders that make up the table, oldest first."""
-        return self._journal.state.get("folders", [])
+    def parts(self, as_of: str | None = None) -> list[Part]:
+        """The folders that make up the table, now or right after the named batch, oldest first."""
+        parts, number = [], self.batch_count - 1 if as_of is None else self._journal.number_of(as_of)
+        while number >= 0:
+            state = self._journal.state_at(number)
+            parts.append(Part(number, state["folder"], state["bytes"]))
+            number = state["builds_on"]
+        return parts[::-1]
 
     def has(self, batch: str) -> bool:
         return self._journal.has(batch)
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add the rows, unless the batch has been applied before."""
-        self._commit(batch, rows, self.folders)
-
-    def replace(self, batch: str, rows: DataFrame) -> None:
-        """Make the rows the table's whole content, unless the batch has been applied before."""
-        self._commit(batch, rows, [])
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not change what this returns."""
-        return self._read(self.folders)
+    def append(self, batch: str, rows: DataFrame, *, replacing: Sequence[Part] = ()) -> None:
+        """Add the rows, perhaps in place of the last few parts, unless the batch has been applied before."""
+        if self.has(batch):
+            return
+        folder = self._journal.new_folder()
+        rows.to(self._empty.schema).write.parquet(self._journal.path(folder))
+        size = files.total_bytes(self._spark, self._journal.path(folder))
+        builds_on = self._journal.state_at(replacing[0].entry)["builds_on"] if replacing else self.batch_count - 1
+        self._journal.commit(batch, {"folder": folder, "bytes": size, "builds_on": builds_on})
+
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The given parts, or the table as it is now. Later batches do not change what this returns."""
+        paths = [self._journal.path(part.folder) for part in (self.parts() if parts is None else parts)]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def read_last_batch(self) -> DataFrame:
-        return self._read(self.folders[-1:])
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(*map(self._journal.path, folders))
-
-    def _commit(self, batch: str, rows: DataFrame, kept: Sequence[str]) -> None:
-        if not self.has(batch):
-            folder = self._journal.new_folder()
-            rows.to(self._empty.schema).write.parquet(self._journal.path(folder))
-            self._journal.commit(batch, {"folders": [*kept, folder]})
+        return self.read(self.parts()[-1:])
 
 
 class MergeTable:
     """A table with one row per ``key``, in which batches insert, update and delete rows.
 
     A merge writes only its own changes, and reading picks the newest row of each key. When more than
-    ``max_folders`` sets of changes would pile up, they are folded into one.
+    ``max_folders`` sets of changes would pile up, the recent ones are folded into one. An older folder is
+    rewritten only once those after it have outgrown it, so a row is rewritten a logarithmic number of times.
 
     The newest row is the one with the highest value in the ``version`` column or, without one, the one
     merged last. Deletions are remembered, so that an older version cannot bring a row back.
@@ -98,17 +106,19 @@ class MergeTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.withColumn(_BATCH_NUMBER, F.lit(self._changes.batch_count))
-        if len(self._changes.folders) < self._max_folders:
-            self._changes.append(batch, changes)
-        else:
-            stored = self._changes.read()
-            everything = stored.unionByName(changes.select(stored.columns))
-            self._changes.replace(batch, newest(everything, self._key, self._version))
-
-    def read(self) -> DataFrame:
-        """The live rows. Later merges do not change what this returns."""
-        rows = self._changes.read()
-        if len(self._changes.folders) > 1:
+        parts, folded = self._changes.parts(), []
+        if len(parts) >= self._max_folders:
+            outgrown = (at for at, part in enumerate(parts) if part.size <= sum(each.size for each in parts[at + 1 :]))
+            folded = parts[min(next(outgrown, len(parts)), self._max_folders - 1) :]
+            stored = self._changes.read(folded)
+            changes = newest(stored.unionByName(changes.select(stored.columns)), self._key, self._version)
+        self._changes.append(batch, changes, replacing=folded)
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The live rows, now or right after the named batch. Later merges do not change what this returns."""
+        parts = self._changes.parts(as_of)
+        rows = self._changes.read(parts)
+        if len(parts) > 1:
             rows = newest(rows, self._key, self._version)
         return rows.where(~F.col(DELETED)).drop(DELETED, _BATCH_NUMBER)
 

@@ -51,6 +51,19 @@ def test_a_lower_version_neither_overwrites_nor_revives(spark, tmp_path, max_fol
     assert bag(table.read()) == bag([("kept", 2), ("back", 3)])
 
 
+def test_routine_folds_leave_the_base_alone_and_journal_entries_stay_small(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id bigint", ["id"], max_folders=3)
+    table.merge("base", spark.range(100_000))
+    base = set(table.read().inputFiles())
+    for number in range(1, 8):
+        table.merge(str(number), spark.range(-number, 1 - number))
+    files_now = table.read().inputFiles()
+    assert base < set(files_now)
+    assert len({path.rpartition("/")[0] for path in files_now}) <= 3
+    assert (table.read().count(), table.read(as_of="2").count()) == (100_007, 100_002)
+    assert max(entry.stat().st_size for entry in (tmp_path / "journal").glob("*.json")) < 120
+
+
 def test_a_table_can_be_copied_elsewhere(spark, tmp_path):
     AppendTable(spark, str(tmp_path / "here"), "id bigint").append("1", spark.range(2))
     shutil.copytree(tmp_path / "here", tmp_path / "there")
