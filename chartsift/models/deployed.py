@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from chartsift.models.training import probability_of
 from chartsift.operators.features import FeatureTables, build_features, feature_matrix
+from chartsift.plans.model_inputs import model_feature_matrix
 from chartsift.schema import ENCOUNTER, InputError
+from chartsift.sources.rule_files import collect_configuration
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
 from chartsift.storage.outputs import write_parquet
 from chartsift.storage.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -31,19 +36,28 @@ class Scorecard:
         """Read JSON such as ``{"intercept": -2.0, "weights": {"note_count": 0.1, "n_suicide": 0.9}}``."""
         return cls(**json.loads(files.read_text(spark, path)))
 
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str]) -> Scorecard:
+        """Read rows of ``feature`` and ``weight``. Repeats add up, and other names than ``features`` are ignored."""
+        weights = dict(collect_configuration(table.groupBy("feature").agg(F.sum("weight"))))
+        intercept = weights.pop("intercept", 0.0)
+        if unknown := sorted(set(weights) - set(features)):
+            log.warning("The model has weights for unknown features, which count as 0: %s", ", ".join(unknown))
+        return cls(intercept, {name: weights.get(name, 0.0) for name in features})
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
     def score(self, matrix: DataFrame) -> DataFrame:
-        """Add ``score`` and ``main_factor``, the column that raises the score most, if any does."""
+        """Add ``log_odds``, ``score`` and ``main_factor``, the column that raises the score most, if any does."""
         if unknown := sorted(set(self.weights) - set(matrix.columns)):
             raise InputError(f"the model needs features that the labels do not give: {', '.join(unknown)}")
         terms = {name: F.col(f"`{name}`") * float(weight) for name, weight in self.weights.items()}
         logit = sum(terms.values(), F.lit(float(self.intercept)))
         factors = [F.struct(term.alias("term"), F.lit(name).alias("name")) for name, term in terms.items()]
         largest = F.array_max(F.array(*factors))
-        return matrix.withColumns(
-            {"score": 1 / (1 + F.exp(-logit)), "main_factor": F.when(largest["term"] > 0, largest["name"])}
+        return matrix.withColumn("log_odds", logit).withColumns(
+            {"score": 1 / (1 + F.exp(-F.col("log_odds"))), "main_factor": F.when(largest["term"] > 0, largest["name"])}
         )
 
 
@@ -73,3 +87,11 @@ def score_cohort(
     tables = build_features(site.index_notes(), site.historical_notes(), book)
     scores = score_features(tables, book.label_names, str(model_path), threshold)
     return write_parquet(scores, files.join(output_folder(spark, out_dir, "scores"), "scores"))
+
+
+def score_with_deployed_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each cohort encounter's risk by the model in the site's ``deployed_model`` table, and its main factor."""
+    matrix = model_feature_matrix(spark, data_dir)
+    model = Scorecard.from_table(Warehouse(spark, data_dir).table("deployed_model"), matrix.drop(ENCOUNTER).columns)
+    scores = model.score(matrix).select(ENCOUNTER, "note_count", "log_odds", "score", "main_factor")
+    return write_parquet(scores, files.join(output_folder(spark, out_dir, "scores"), "scores"))

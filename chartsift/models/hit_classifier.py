@@ -16,7 +16,7 @@ from chartsift.operators.partitioning import spread
 from chartsift.schema import ENCOUNTER, VERDICTS
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage import files
-from chartsift.storage.outputs import run_together, write_parquet
+from chartsift.storage.outputs import write_parquet
 from chartsift.storage.scratch import output_folder
 
 # Chart review shows this many characters on each side of a hit.
@@ -40,27 +40,30 @@ def classify_hits(
     hits = annotate(site.index_notes(), site.rule_book(labels=False), context=REVIEW_CONTEXT)
     predictions = classify(hits.select("note_id", ENCOUNTER, "rule_id", "hit_pos", *_PASSAGE), model)
     folder = output_folder(spark, out_dir, "hit-classifier")
-    run_together(
-        spark,
-        [
-            lambda: model.save(files.join(folder, "model")),
-            lambda: write_parquet(predictions, files.join(folder, "index_hits")),
-        ],
-    )
+    if model:
+        model.save(files.join(folder, "model"))
+    write_parquet(predictions, files.join(folder, "index_hits"))
     return classify(reviews, model).select("review_id", "fold", "verdict", "predicted", "affirmed_score")
 
 
-def train_classifier(reviews: DataFrame) -> LogisticRegressionModel:
-    """Fit a multinomial logistic regression to the passages that have one of the four verdicts."""
+def train_classifier(reviews: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a multinomial logistic regression to the passages that have one of the four verdicts, if two occur."""
     number = F.array_position(F.lit(list(VERDICTS)), F.col("verdict")) - 1
-    decided = reviews.withColumn("label", number).where(F.col("label") >= 0)
-    examples = training.with_blank_examples(decided, "label", len(VERDICTS), dict.fromkeys(_PASSAGE, ""))
+    examples = reviews.select(*_PASSAGE, number.alias("label")).where(F.col("label") >= 0)
+    if not training.has_two_classes(examples, "label"):
+        return None
     regression = LogisticRegression(family="multinomial", regParam=0.05, maxIter=25, tol=1e-3)
     return regression.fit(_with_features(spread(examples)))
 
 
-def classify(passages: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``predicted`` verdict, and the probability of ``affirmed`` as ``affirmed_score``."""
+def classify(passages: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add the ``predicted`` verdict, and the probability of ``affirmed`` as ``affirmed_score``.
+
+    Without a model every hit is taken at its word, as the rules take it: ``affirmed``, with a score of 0.5.
+    """
+    if model is None:
+        score = F.lit(training.UNINFORMED_SCORE)
+        return passages.withColumns({"predicted": F.lit("affirmed"), "affirmed_score": score})
     return model.transform(_with_features(passages)).select(
         *passages.columns,
         F.lit(list(VERDICTS))[F.col("prediction").cast("int")].alias("predicted"),

@@ -64,7 +64,8 @@ def predict_encounter_outcome(
     """Train on the cohort encounters before ``cutoff`` and give every dated one a ``score``, its risk.
 
     The scores come from the model as it was saved. ``report.json`` names the model's inputs and gives its
-    area under the ROC curve on the later encounters.
+    area under the ROC curve on the later encounters. Unless both outcomes occur before the cutoff there is no
+    model, and every score is 0.5.
     """
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
@@ -72,16 +73,16 @@ def predict_encounter_outcome(
     names, inputs = _risk_inputs(tables, site.table("encounters"), book.label_names)
     cases = checkpoint(training.with_outcomes(inputs, site, cutoff))
 
-    features = array_to_vector(F.col("inputs"))
-    examples = training.with_blank_examples(
-        training.training_cases(cases), "needed_care", 2, {"inputs": [0.0] * len(names)}
-    )
-    regression = LogisticRegression(labelCol="needed_care", regParam=0.05, tol=1e-4)
+    cases = cases.withColumn("features", array_to_vector(F.col("inputs")))
+    examples, score = training.training_cases(cases), F.lit(training.UNINFORMED_SCORE)
     folder = output_folder(spark, out_dir, "outcome-model")
-    regression.fit(examples.withColumn("features", features)).save(files.join(folder, "model"))
+    if training.has_two_classes(examples, "needed_care"):
+        regression = LogisticRegression(labelCol="needed_care", regParam=0.05, tol=1e-4)
+        regression.fit(examples).save(files.join(folder, "model"))
+        cases = LogisticRegressionModel.load(files.join(folder, "model")).transform(cases)
+        score = training.probability_of(1)
 
-    scored = LogisticRegressionModel.load(files.join(folder, "model")).transform(cases.withColumn("features", features))
-    scored = scored.select(ENCOUNTER, "fold", "needed_care", training.probability_of(1).alias("score"))
+    scored = cases.select(ENCOUNTER, "fold", "needed_care", score.alias("score"))
     report = {"features": names, "test_auc": training.held_out_auc(scored)}
     files.publish_text(spark, folder, "report.json", json.dumps(report))
     return scored

@@ -14,14 +14,15 @@ from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.frames import first_rows, with_costly_column
 from chartsift.operators.hits import annotate
+from chartsift.operators.joins import screen_by_keys
 from chartsift.operators.partitioning import broadcast_if_small
 from chartsift.rules import RuleBook
 from chartsift.schema import LABEL, PATIENT, TEXT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.scratch import checkpoint
 
-_TOKEN = r"(?U)\w+|[.,;:!?]"
-_MAX_WORDS = 6
+_CLAUSE_ENDS = ".,;:!?"
+_TOKEN = rf"(?U)\w+|[{_CLAUSE_ENDS}]"
 # Enough context to hold the two tokens before a hit and the one after it.
 _CONTEXT = 40
 # A frame must have held this many different captures, and a phrase must follow this many different leads.
@@ -41,6 +42,9 @@ def suggest_rule_terms(spark: SparkSession, data_dir: str, per_label: int = 10)
 def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> DataFrame:
     """Rank unmatched phrases under the label that they seem to stand for.
 
+    Frames are learned from all notes, and a phrase may run to the end of its clause. Only the counts of patients
+    leave out the notes without one.
+
     Columns:
         kind: ``misspelling`` (of the capture in ``resembles``), ``word`` or ``phrase``.
         patients: how many patients' notes use it like a hit.
@@ -48,7 +52,6 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
         lift: how many times more often than usual its patients have the label.
         pattern: a pattern for the rule file.
     """
-    notes = notes.where(F.col(PATIENT).isNotNull())
     hits = annotate(notes, book.labelled(), context=_CONTEXT).select(
         PATIENT,
         LABEL,
@@ -83,23 +86,29 @@ def _tokens(text: Column) -> Column:
 
 def _fills(notes: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
     """Distinct patient, frame and ``suggestion``: the shortest run of words that fills the frame and has no hit."""
-    frames = broadcast_if_small(frames)
-    lead = F.concat_ws(" ", F.get("tokens", F.col("at") - 1), "token").alias("lead")
+    frame_table = broadcast_if_small(frames)
+    tokenized = with_costly_column(clean(notes, book), "tokens", _tokens(F.col(TEXT)))
+    tokenized = with_costly_column(tokenized, "ends", F.transform("tokens", lambda token: token.isin(*_CLAUSE_ENDS)))
+    places = tokenized.select(PATIENT, "tokens", "ends", F.posexplode("tokens").alias("at", "token"))
+
+    # Screens pick the few tokens that can open or close a frame, and those are merged before anything is joined.
+    lead = F.concat_ws(" ", F.get("tokens", F.col("at") - 1), "token")
+    to_clause_end = F.array_position(F.array_append(F.slice("ends", F.col("at") + 2, F.size("ends")), True), True)
+    rest = F.slice("tokens", F.col("at") + 2, to_clause_end).alias("rest")
+    clauses = screen_by_keys(places, lead, frames.select("lead")).select(PATIENT, lead.alias("lead"), rest)
+    followers = clauses.select("*", F.posexplode("rest").alias("length", "follower"))
     fills = (
-        with_costly_column(clean(notes, book), "tokens", _tokens(F.col(TEXT)))
-        .select(PATIENT, "tokens", F.posexplode("tokens").alias("at", "token"))
-        .select(PATIENT, lead, F.slice("tokens", F.col("at") + 2, _MAX_WORDS + 1).alias("rest"))
-        .join(frames, "lead", "left_semi")
-        .select("*", F.posexplode("rest").alias("length", "follower"))
+        screen_by_keys(followers, F.struct(*_FRAME), frames.select(F.struct(*_FRAME).alias("frame")))
+        .distinct()
         .withColumn("suggestion", F.array_join(F.slice("rest", 1, F.col("length")), " "))
-        .join(frames, _FRAME, "left_semi")
         .where(F.col("suggestion").rlike(r"\A[\p{L} ]+\z"))
+        .join(frame_table, _FRAME, "left_semi")
         .groupBy(PATIENT, "lead", "rest")
         .agg(F.min(F.struct("suggestion", "follower")).alias("shortest"))
         .select(PATIENT, "lead", "rest", "shortest.*")
     )
     # Words that lead up to a hit, as in "nausea on <drug>", need no rule of their own.
-    clause = F.substring_index(F.array_join("rest", " "), ".", 1)
+    clause = F.array_join("rest", " ")
     is_matched = F.size(rules_in(clause, book)) > 0
     unmatched = with_costly_column(fills, "is_matched", is_matched).where(~F.col("is_matched"))
     return unmatched.select(PATIENT, "suggestion", *_FRAME).distinct()
@@ -135,7 +144,7 @@ def _without_fragments(phrases: DataFrame) -> DataFrame:
 
 def _affinities(fills: DataFrame, hits: DataFrame) -> DataFrame:
     """Per phrase and label: the ``lift`` among patients with hits, and its z-score as ``evidence``."""
-    profiles = checkpoint(hits.groupBy(PATIENT).agg(F.collect_set(LABEL).alias("labels")))
+    profiles = checkpoint(hits.dropna(subset=PATIENT).groupBy(PATIENT).agg(F.collect_set(LABEL).alias("labels")))
     share = F.count("*") / profiles.agg(F.count("*")).scalar()
     usual = profiles.select(F.explode("labels").alias(LABEL)).groupBy(LABEL).agg(share.alias("share"))
 
@@ -160,6 +169,7 @@ def _near_spellings(phrases: DataFrame, hits: DataFrame) -> DataFrame:
         long_enough = rows.where(F.length(text) >= _MIN_MISSPELLED_LENGTH)
         return long_enough.withColumn("key", F.explode(F.array_distinct(shortened)))
 
-    wordings = hits.where(F.size(F.split("wording", " ")) <= _MAX_WORDS).groupBy(LABEL, "wording").count()
+    longest = phrases.agg(F.max(F.length("suggestion"))).scalar()
+    wordings = hits.where(F.length("wording") <= longest + 1).groupBy(LABEL, "wording").count()
     near = with_keys(phrases, "suggestion").join(with_keys(wordings, "wording"), "key")
     return near.groupBy("suggestion", LABEL).agg(F.max_by("wording", F.struct("count", "wording")).alias("resembles"))

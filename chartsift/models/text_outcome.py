@@ -32,7 +32,8 @@ def predict_outcome_from_text(
     """Give every dated index encounter a ``score``, its risk, from the words of its index and historical notes.
 
     The ``model``, which takes the output of ``with_word_features``, is saved with a ``report.json``. The
-    encounters outside the cohort are written, highest risk first, as ``review_list``.
+    encounters outside the cohort are written, highest risk first, as ``review_list``. Unless both outcomes occur
+    before the cutoff there is no model, and every score is 0.5.
     """
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
@@ -45,22 +46,18 @@ def predict_outcome_from_text(
     )
     cases = checkpoint(training.with_outcomes(visits, site, cutoff))
 
-    examples = training.with_blank_examples(training.training_cases(cases), "needed_care", 2, {"words": []})
-    regression = LogisticRegression(labelCol="needed_care", regParam=0.03, standardization=False, maxIter=25, tol=1e-4)
-    model = regression.fit(with_word_features(examples))
+    examples, score = training.training_cases(cases), F.lit(training.UNINFORMED_SCORE)
+    folder = output_folder(spark, out_dir, "text-model")
+    if training.has_two_classes(examples, "needed_care"):
+        options = {"regParam": 0.03, "standardization": False, "maxIter": 25, "tol": 1e-4}
+        model = LogisticRegression(labelCol="needed_care", **options).fit(with_word_features(examples))
+        model.save(files.join(folder, "model"))
+        cases, score = model.transform(with_word_features(cases)), training.probability_of(1)
 
-    score = training.probability_of(1).alias("score")
-    scored = model.transform(with_word_features(cases)).select(ENCOUNTER, "in_cohort", "fold", "needed_care", score)
-    scored = checkpoint(scored)
+    scored = checkpoint(cases.select(ENCOUNTER, "in_cohort", "fold", "needed_care", score.alias("score")))
     overlooked = scored.where(~F.col("in_cohort")).select(ENCOUNTER, "score").orderBy(F.desc("score"), ENCOUNTER)
-    folder = output_folder(spark, out_dir, "text-model")
-    auc, *_ = run_together(
-        spark,
-        [
-            lambda: training.held_out_auc(scored),
-            lambda: model.save(files.join(folder, "model")),
-            lambda: write_csv(overlooked, files.join(folder, "review_list")),
-        ],
+    auc, _ = run_together(
+        spark, [lambda: training.held_out_auc(scored), lambda: write_csv(overlooked, files.join(folder, "review_list"))]
     )
     files.publish_text(spark, folder, "report.json", json.dumps({"test_auc": auc}))
     return scored

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.operators.frames import small_table
 from chartsift.schema import ENCOUNTER
 from chartsift.sources.warehouse import Warehouse
 
@@ -18,6 +17,8 @@ log = logging.getLogger(__name__)
 
 # Encounters before this day train the outcome models; later ones test them.
 OUTCOME_CUTOFF = date(2024, 3, 1)
+# The score of every case when no model can be fitted.
+UNINFORMED_SCORE = 0.5
 
 
 def fold(day: str, cutoff: date) -> Column:
@@ -36,15 +37,12 @@ def training_cases(cases: DataFrame) -> DataFrame:
     return cases.where((F.col("fold") == "train") & F.col("needed_care").isNotNull())
 
 
-def with_blank_examples(examples: DataFrame, label: str, class_count: int, blank: dict[str, object]) -> DataFrame:
-    """Add one example without evidence for each class, so that even a site with no such cases gets a model.
-
-    ``blank`` gives the values of the input columns. Only these and the label are kept.
-    """
-    examples = examples.select(*blank, label)
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in examples.dtypes)
-    added = small_table(examples.sparkSession, [{**blank, label: number} for number in range(class_count)], columns)
-    return examples.unionByName(added)
+def has_two_classes(examples: DataFrame, label: str) -> bool:
+    """Whether there is anything to learn. If not, the jobs fit and save no model, and this logs a warning."""
+    if examples.agg(F.min(label) < F.max(label)).first()[0]:
+        return True
+    log.warning("The training rows do not have two different classes, so every score is %s", UNINFORMED_SCORE)
+    return False
 
 
 def probability_of(class_number: int) -> Column:

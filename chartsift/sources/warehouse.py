@@ -32,6 +32,7 @@ SCHEMAS = {
     "hit_reviews": (
         "review_id bigint, precontext string, capture string, postcontext string, verdict string, reviewed_on date"
     ),
+    "deployed_model": "weight_id bigint, feature string, weight double",
     "regex_rules": "rule_id bigint, concept string, term string, pattern string",
     "label_rules": "step bigint, field string, keyword string, concept_term string",
     "cleaning_rules": "step bigint, kind string, pattern string",

@@ -15,11 +15,12 @@ from chartsift import CleaningStep, LabelRule, Rule, RuleBook
 from chartsift.sources.warehouse import SCHEMAS
 from tests.support.odd_files import odd_deliveries
 
-RULE_TABLES = ("regex_rules", "label_rules", "cleaning_rules", "draft_rule_lines")
+RULE_TABLES = ("regex_rules", "label_rules", "cleaning_rules", "draft_rule_lines", "deployed_model")
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
     "boolean": pa.bool_(),

@@ -107,6 +107,21 @@ def test_everyone_is_scored_and_later_outcomes_have_no_influence(spark, odd_site
     assert [row.score for row in again] == pytest.approx([row.score for row in scored], abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "change"),
+    [
+        (predict_encounter_outcome, "encounter_outcomes", {"needed_care": 1}),
+        (predict_outcome_from_text, "encounter_outcomes", {"needed_care": None}),
+        (classify_hits, "hit_reviews", {"verdict": "negated"}),
+    ],
+)
+def test_without_two_classes_there_is_no_model_but_a_warning(spark, small_site, tmp_path, caplog, job, table, change):
+    site = with_table(small_site, tmp_path / "site", table, [row | change for row in small_site.rows(table)])
+    assert {row[-1] for row in job(spark, site.dir, tmp_path / "out").collect()} == {0.5}
+    assert "do not have two different classes" in caplog.text
+    assert not (tmp_path / "out" / "model").exists()
+
+
 def test_the_hit_classifier_agrees_with_later_verdicts(spark, large_site, tmp_path):
     reviews = classify_hits(spark, large_site.dir, tmp_path).toPandas()
     test = reviews[(reviews.fold == "test") & reviews.verdict.isin(VERDICTS)]
@@ -202,6 +217,17 @@ def test_suggestions_are_the_phrases_that_are_used_like_hits(spark):
     ]
 
 
+def test_frames_are_learned_from_notes_without_a_patient_and_phrases_may_be_long(spark):
+    book = RuleBook([Rule(1, "MOOD", "anxiety", "anxiety|panic|dread")])
+    frames = ["Struggles with {}.", "Main concern is {}.", "Talked about {}."]
+    phrase = "a knot in the stomach before every single school day"
+    # Made-up notes: only those without a patient show how hits are used.
+    notes = [(None, frame.format(word)) for frame in frames for word in ("anxiety", "panic", "dread")]
+    notes += [(patient, f"Panic! {frame.format(phrase)}") for frame in frames for patient in (1, 2)]
+    suggested = suggest_terms(spark.createDataFrame(notes, "studyid bigint, note_text string"), book)
+    assert [(row.suggestion, row.patients) for row in suggested.collect()] == [(phrase, 2)]
+
+
 def test_suggestions_recover_rules_that_were_held_out(spark, large_site):
     book = large_site.book()
     held_out = {"depressed mood": "depression", "anxious worry": "anxiety", "substance use": "drug"}
