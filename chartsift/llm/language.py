@@ -28,6 +28,8 @@ _FIBONACCI_MULTIPLIER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 16
 
 _CALIBRATION_EVERY = 5
+# A language with fewer sampled texts than this needs them all for training.
+_LEAST_TEXTS_TO_SPARE = 15
 _EXCERPT_CHARACTERS = (8, 20, 50, 150)
 
 
@@ -36,17 +38,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     # One row per hash bucket. Row 0 stays zero, and so do the rows of subwords that training never saw.
     embeddings: np.ndarray
+    seen: np.ndarray
     output: np.ndarray
     # The logits of a text with n subwords are scaled by sharpness * n / (n + half_evidence).
     sharpness: float = 1.0
     half_evidence: float = 0.0
-    # A prediction whose probability is not above this is rejected.
+    # A prediction is rejected unless its probability, and the share of the subwords that were seen, exceed these.
     threshold: float = 0.5
+    known_threshold: float = 0.0
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the output layer's values, its number of subwords, and the share of them that are known."""
         is_subword = np.arange(len(self.embeddings)) > 0
-        sums = _sum_over_subwords(texts, np.column_stack([self.embeddings, is_subword, self.embeddings.any(axis=1)]))
+        sums = _sum_over_subwords(texts, np.column_stack([self.embeddings, is_subword, self.seen]))
         count = np.maximum(sums[:, -2], 1)
         return sums[:, :-2] / count[:, None] @ self.output, count, sums[:, -1] / count
 
@@ -56,13 +60,13 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``language``, ``score`` and ``rejected`` for non-null texts."""
         choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        rejected = ~readable
         if self.languages and readable.any():
             logits, count, known = self.logits(texts.filter(readable))
             chances = self.probabilities(logits, count)
             choice[readable], score[readable] = chances.argmax(axis=1), chances.max(axis=1)
-            rejected[readable] = (score[readable] <= self.threshold) | (known < 0.5)
+            rejected[readable] = (score[readable] <= self.threshold) | (known <= self.known_threshold)
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, score, rejected], ["language", "score", "rejected"])
 
@@ -101,12 +105,13 @@ def train_language_model(
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
 
     held_out = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
+    for label in np.flatnonzero(np.bincount(labels) >= _LEAST_TEXTS_TO_SPARE):
         held_out[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     chance = np.random.default_rng(0)
     model = LanguageModel(
         tuple(languages),
         np.zeros((1 + (1 << hash_bits), dimensions), np.float32),
+        np.zeros(1 + (1 << hash_bits), bool),
         chance.normal(size=(dimensions, len(languages))).astype(np.float32),
     )
     _descend(model, sample["text"].filter(~held_out), labels[~held_out], epochs, learning_rate, chance)
@@ -119,10 +124,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``language``, ``score`` and ``rejected`` for every row, from its whole text alone.
 
     The score is the calibrated probability of the language; a tie goes to the first in alphabetical order. A
-    prediction is rejected if the score is too low, or if most subwords are unknown, as in a script that the
-    model never saw. A null text, or one without a letter, is ``und`` with score 0 and is rejected, and so is
-    every text if the model knows no language. Rows with null or repeated ids each give a row, other columns are
-    ignored, and an empty table gives no row.
+    prediction is rejected if the score is too low, or if far more subwords are unknown than in held-out texts, as in
+    a script that the model never saw. A null text, or one without a letter, is ``und`` with score 0 and is
+    rejected. A model that knows no language says ``und`` to the others too, but has no ground to reject them. Rows
+    with null or repeated ids each give a row, other columns are ignored, and an empty table gives no row.
     """
     found = model.identify(docs.sparkSession, F.col("text"))
     return texts_of(docs).select("doc_id", found.alias("found")).select("doc_id", "found.*")
@@ -181,6 +186,7 @@ def _descend(
     for start, end in zip(offsets, offsets[1:]):
         buckets = np.concatenate(_subwords(letters[start:end], len(embeddings) - 1))
         buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
+        model.seen[buckets] = True
         bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
 
     # A small sample is gone through more often, so that it too gets enough steps.
@@ -205,7 +211,7 @@ def _calibrated(
         starts = chance.integers([max(1, len(text) - size) for text in texts])
         examples += [text[start : start + size] for text, start in zip(texts, starts)]
     truth = np.resize(labels, len(examples))
-    logits, count, _ = model.logits(pa.array(examples))
+    logits, count, known = model.logits(pa.array(examples))
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, count)[np.arange(len(truth)), truth] + 1e-6).mean()
@@ -218,7 +224,8 @@ def _calibrated(
     right = np.cumsum(chances.argmax(axis=1)[surest_first] == truth[surest_first])
     accepted = np.flatnonzero(right >= precision * np.arange(1, len(right) + 1)).max(initial=-1) + 1
     first_rejected = chances.max(axis=1)[surest_first[accepted:]].max(initial=0)
-    return replace(model, threshold=float(np.clip(first_rejected, 0.5, precision)))
+    usually_known = float(np.quantile(known[: len(texts)], 0.05))
+    return replace(model, threshold=float(np.clip(first_rejected, 0.5, precision)), known_threshold=usually_known / 2)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

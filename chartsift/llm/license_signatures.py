@@ -94,7 +94,7 @@ _WORDINGS = [
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("fsfap", "royalty", "copying and distribution of this file (?:[^ ]+ ){1,9}?without royalty"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
-    ("perl", "perl", "under the same terms as (?:the )?perl(?: ?5)?(?: programming language system)? itself"),
+    ("perl", "perl perl5", "under the same terms as (?:the )?perl(?: ?5)?(?: programming language system)? itself"),
     ("ruby", "ruby", "under the same (?:terms|~) as ruby"),
     ("commons-clause", "sell", "the ~ does not grant to you the right to sell the software"),
     ("elastic-2", "hosted", "you may not provide the software to third parties as a hosted or managed service"),

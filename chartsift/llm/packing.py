@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,6 +20,10 @@ from chartsift.llm.tokenizing import ID_TYPE, TextEncoder
 from chartsift.operators.partitioning import core_count
 
 _SHORTEST_CUT = 64
+_EVENING_TURNS = 12
+
+# A total length, and the indexes of the lengths that make it up.
+Window = tuple[int, list[int]]
 
 
 def pack_documents(
@@ -130,20 +136,22 @@ def plan_pool(doc_tokens: np.ndarray, capacity: int, max_padding: float) -> tupl
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indexes of ``lengths`` in near-equal windows, starting from the fewest that could hold them.
 
-    Whenever a window exceeds ``capacity`` the count rises by what the excess would fill, and by a step that
-    doubles every few attempts, which bounds the attempts on lengths that pack badly.
+    As long as a window exceeds ``capacity``, the count rises by what the excess would fill and the overfull
+    windows are differenced with the new ones. The least rise doubles every few attempts, which bounds the
+    attempts on lengths that pack badly.
     """
-    count, attempt = math.ceil(sum(lengths) / capacity), 0
-    while True:
-        windows = differencing_partition(lengths, count)
+    windows = differencing_partition(lengths, math.ceil(sum(lengths) / capacity))
+    for attempt in itertools.count():
+        windows = _evened_out(windows, lengths, capacity)
         excess = sum(max(0, total - capacity) for total, _ in windows)
         if not excess:
-            return [members for _, members in windows]
-        count, attempt = count + max(math.ceil(excess / capacity), 1 << attempt // 4), attempt + 1
+            break
+        windows += [(0, [])] * max(math.ceil(excess / capacity), 1 << attempt // 4)
+    return [members for _, members in windows if members]
 
 
-def differencing_partition(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
-    """Split indexes into at most ``count`` windows of near-equal total: (total, members) for each.
+def differencing_partition(lengths: Sequence[int], count: int) -> list[Window]:
+    """Split the indexes of ``lengths`` into at most ``count`` windows of near-equal total.
 
     Every length starts as a partial partition with one window in use. The two partitions whose fullest and
     emptiest windows differ most are merged so that their imbalances oppose each other: the fullest window of
@@ -168,6 +176,23 @@ def differencing_partition(lengths: Sequence[int], count: int) -> list[tuple[int
     return partitions[0][3] if partitions else []
 
 
+def _evened_out(windows: list[Window], lengths: Sequence[int], capacity: int) -> list[Window]:
+    """Difference each overfull window once more, together with a roomy one, and keep what is more even.
+
+    Many-way differencing tends to give all windows the same number of members. Two-way differencing does not.
+    """
+    for turn in range(_EVENING_TURNS):
+        windows.sort()
+        roomy = bisect_right(windows, capacity, key=lambda window: window[0])
+        for nth in range(min(roomy, len(windows) - roomy)):
+            low, high = (nth + turn * turn) % roomy, -1 - nth
+            members = windows[low][1] + windows[high][1]
+            halves = differencing_partition([lengths[member] for member in members], 2)
+            if max(halves)[0] < windows[high][0]:
+                windows[low], windows[high] = ((total, [members[at] for at in half]) for total, half in halves)
+    return windows
+
+
 def _offsets_in_sequences(length: np.ndarray, sequence: np.ndarray) -> np.ndarray:
     order = np.argsort(sequence, kind="stable")
     before = offsets_of(length[order])[:-1]

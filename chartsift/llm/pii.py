@@ -162,7 +162,7 @@ def find_spans(
         def of_kind(entry: Column) -> Column:
             matches, gaps = F.regexp_extract_all(whole, entry["pattern"], 0), F.split(whole, entry["pattern"], -1)
             spans = let(matches, lambda found: let(gaps, lambda between: _spans(entry, found, between)))
-            confirmed = F.filter(spans, lambda span: (span["score"] >= min_score) & is_valid(span["kind"], span["text"]))
+            confirmed = F.filter(spans, lambda span: (span.score >= min_score) & is_valid(span.kind, span.text))
             return F.transform(confirmed, lambda span: span.dropFields("text"))
 
         gated = F.array(*(F.when(whole.rlike(each.gate), number) for number, each in enumerate(recognizers)))

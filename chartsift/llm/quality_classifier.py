@@ -44,7 +44,7 @@ class Features(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, hash_bits: int) -> Features:
-        """For each word: itself, its stems, and the shape of its end together with whether it is said twice."""
+        """For each word: itself, its stems and the shape of its end. A word said twice is, the second time, blank."""
         words = Words.of(texts)
         counts = np.diff(words.text_offsets)
         row = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
@@ -53,12 +53,12 @@ class Features(NamedTuple):
         tail = _bytes_at(words.folded, np.maximum(words.starts, words.ends - 8), size)
         word = _mixed(_mixed(head) + size.astype(np.uint64)) ^ tail
 
-        echo = np.zeros(len(word), np.uint64)
-        echo[1:] = (word[1:] == word[:-1]) & (row[1:] == row[:-1])
         shapes = np.frombuffer(_SHAPE_BYTES, np.uint8)
         ending = shapes[_bytes_at(words.original, words.ends - 2, 4).view(np.uint8)].view(np.uint64)
+        echoes = np.flatnonzero((word[1:] == word[:-1]) & (row[1:] == row[:-1])) + 1
+        word[echoes] = head[echoes] = ending[echoes] = 0
 
-        kinds = [word, ending << np.uint64(1) | echo, *(head & np.uint64((1 << 8 * n) - 1) for n in _STEM_BYTES)]
+        kinds = [word, ending, *(head & np.uint64((1 << 8 * length) - 1) for length in _STEM_BYTES)]
         hashes = np.concatenate([_mixed(_mixed(values) + np.uint64(kind)) for kind, values in enumerate(kinds)])
         row = np.tile(row, len(kinds))
         share = (1 / (counts + _DAMPING_WORDS)).astype(np.float32)

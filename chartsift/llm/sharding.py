@@ -35,7 +35,8 @@ def assign_shards(
 
     Documents take their turn arc by arc, so the walk needs only the count of each arc, and the documents are
     shuffled once, to be numbered within theirs. An arc with more than ``rows_per_task`` rows, such as that of a
-    hot key, is sliced by id and text. ``docs`` are read more than once and must give the same rows each time.
+    hot key, is sliced by id, and also by text if the ids are too alike. So text is normally read only once, but
+    ``docs`` must give the same rows each time they are read.
 
     Null is a key like any other, and repeated rows each get a slot. Columns named ``shard`` or ``slot`` are
     replaced; all others, texts of any length included, are carried along. An empty table stays empty.
@@ -44,20 +45,14 @@ def assign_shards(
         raise ValueError("shard_count and virtual_nodes must be positive, and slack must not be negative")
     points, owners = ring(shard_count, virtual_nodes)
     placed = docs.select(
-        F.struct(*docs.drop("shard", "slot")).alias("row"),
+        F.struct("*").dropFields("shard", "slot").alias("row"),
         F.xxhash64(key).alias("position"),
+        F.xxhash64(F.lit("lot"), "doc_id").alias("id_lot"),
         F.xxhash64("text", "doc_id").alias("lot"),
     ).withColumn("arc", _count_below(points, F.col("position")) % len(points))
 
-    arcs = dict(placed.groupBy("arc").count().collect())
-    slices = [max(1, math.ceil(arcs.get(arc, 0) / rows_per_task)) for arc in range(len(points))]
-    slice_count = constant(slices, "array<int>")[F.col("arc")]
-    placed = placed.withColumn("slice", F.pmod("lot", slice_count))
-    cells = [(arc, 0, rows) for arc, rows in arcs.items() if slices[arc] == 1]
-    if len(cells) < len(arcs):
-        cells += map(tuple, placed.where(slice_count > 1).groupBy("arc", "slice").count().collect())
-
-    runs = walk_ring(sorted(cells), owners, capacities(sum(arcs.values()), shard_count, slack))
+    placed, cells = _sliced(placed, len(points), rows_per_task)
+    runs = walk_ring(sorted(cells), owners, capacities(sum(rows for _, _, rows in cells), shard_count, slack))
     columns = {name: pa.array([run[at] for run in runs], pa.int64()) for at, name in enumerate(_RUN_COLUMNS)}
     run_table = broadcast_if_small(docs.sparkSession.createDataFrame(pa.table(columns)), len(runs))
 
@@ -113,6 +108,21 @@ def walk_ring(cells: Iterable[tuple[int, int, int]], owners: Sequence[int], limi
     return runs
 
 
+def _sliced(placed: DataFrame, arc_count: int, rows_per_task: int) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The rows with the ``slice`` of their arc, and the cells (arc, slice, rows): one per task's worth of an arc."""
+    arcs = dict(placed.groupBy("arc").count().collect())
+    slices = [max(1, math.ceil(arcs.get(arc, 0) / rows_per_task)) for arc in range(arc_count)]
+    slice_count = constant(slices, "array<int>")[F.col("arc")]
+    whole = [(arc, 0, rows) for arc, rows in arcs.items() if slices[arc] == 1]
+    for lot in ("id_lot", "lot"):
+        sliced = placed.withColumn("slice", F.pmod(lot, slice_count))
+        crowded = sliced.where(slice_count > 1).groupBy("arc", "slice").count()
+        parts = list(map(tuple, crowded.collect())) if len(whole) < len(arcs) else []
+        if all(rows <= 2 * rows_per_task for _, _, rows in parts):
+            break
+    return sliced, whole + parts
+
+
 def _count_below(points: list[int], position: Column) -> Column:
     """Binary search in a sorted literal."""
     in_order = constant(points, "array<bigint>")
