@@ -91,13 +91,14 @@ def train_language_model(
     dimensions: int = 14,
     epochs: int = 2,
     learning_rate: float = 2.0,
-    precision: float = 0.99,
+    threshold: float = 0.5,
 ) -> LanguageModel:
     """Fit a model on the documents with a label and a letter, or on a sample of them within the two bounds.
 
     Four fifths of the sample train the embeddings and the output layer by stochastic gradient descent. The
-    other fifth, whole and in short excerpts, calibrates the probabilities and sets the lowest threshold at which
-    the accepted predictions reach ``precision``. Without such documents the model knows no language.
+    other fifth, whole and in short excerpts, calibrates the probabilities, so that ``threshold`` is a real chance of
+    being right: by default a prediction is rejected if it is no more likely right than wrong. Without labelled
+    documents the model knows no language.
     """
     labelled = docs.select(F.col(label_column).cast("string").alias("label"), whole_text().alias("text"))
     usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -113,11 +114,12 @@ def train_language_model(
         np.zeros((1 + (1 << hash_bits), dimensions), np.float32),
         np.zeros(1 + (1 << hash_bits), bool),
         chance.normal(size=(dimensions, len(languages))).astype(np.float32),
+        threshold=threshold,
     )
     _descend(model, sample["text"].filter(~held_out), labels[~held_out], epochs, learning_rate, chance)
     if not held_out.any():
         return model
-    return _calibrated(model, sample["text"].filter(held_out).to_pylist(), labels[held_out], precision, chance)
+    return _calibrated(model, sample["text"].filter(held_out).to_pylist(), labels[held_out], chance)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -203,7 +205,7 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel, texts: list[str], labels: np.ndarray, precision: float, chance: np.random.Generator
+    model: LanguageModel, texts: list[str], labels: np.ndarray, chance: np.random.Generator
 ) -> LanguageModel:
     """Temperature scaling that depends on length. Excerpts supply the hard cases that whole texts lack."""
     examples = list(texts)
@@ -218,14 +220,8 @@ def _calibrated(
 
     grid = ((2 ** (power / 2), half) for power in range(-4, 11) for half in (0, 10, 30, 100, 300, 1000))
     model = min((replace(model, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=loss)
-
-    chances = model.probabilities(logits, count)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    right = np.cumsum(chances.argmax(axis=1)[surest_first] == truth[surest_first])
-    accepted = np.flatnonzero(right >= precision * np.arange(1, len(right) + 1)).max(initial=-1) + 1
-    first_rejected = chances.max(axis=1)[surest_first[accepted:]].max(initial=0)
     usually_known = float(np.quantile(known[: len(texts)], 0.05))
-    return replace(model, threshold=float(np.clip(first_rejected, 0.5, precision)), known_threshold=usually_known / 2)
+    return replace(model, known_threshold=usually_known / 2)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

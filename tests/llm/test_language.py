@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,19 @@ def test_scores_of_short_unseen_texts_match_their_accuracy(model, data_root):
     chance = random.Random(2)
     rows = given_rows(data_root, "documents", "text", "lang", scale="sf0.1")[5000:]
     excerpts = [text[(start := chance.randrange(len(text))) : start + chance.randrange(5, 40)] for text, _ in rows]
-    found = model.predict(pa.array(excerpts))
+    found = replace(model, threshold=0.8).predict(pa.array(excerpts))
     right = np.array(found.field("language").to_pylist()) == [lang for _, lang in rows]
     score, rejected = found.field("score").to_numpy(), np.array(found.field("rejected").to_pylist())
     assert abs(score.mean() - right.mean()) < 0.05
     assert right[~rejected].mean() > 0.97 > 0.85 > right[rejected].mean()
 
 
+def test_some_wrong_labels_do_not_get_clean_documents_rejected(spark, data_root, tmp_path):
+    rows = given_rows(data_root, "documents", "doc_id", "text", "lang")
+    docs = documents(spark, tmp_path, [(n, text, lang if n % 10 else rows[n - 1][2]) for n, text, lang in rows])
+    assert drop_unidentified(docs, train_language_model(docs)).count() >= 0.99 * len(rows)
+
+
 def test_an_unknown_script_is_rejected(model):
     found = model.predict(pa.array(["Это предложение написано по-русски. " * 20, "这是一个中文句子。" * 20]))
     assert [(each["language"] in model.languages, each["rejected"]) for each in found.to_pylist()] == [(True, True)] * 2
