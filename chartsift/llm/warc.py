@@ -77,8 +77,8 @@ def write_archives(
 
     records = (
         captures.repartition(archives, "capture")
-        .join(_originals(heads, min_revisit_bytes).repartition(archives, "capture"), "capture", "left")
         .withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy("capture")) - 1)
+        .join(_originals(heads, min_revisit_bytes), "capture", "left")
         .mapInArrow(_encode_batches, "value binary")
     )
     records.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
