@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartsift.functions.expressions import let
+from chartsift.functions.expressions import constant, let
 
+# A power of two, because window hashes are built by doubling.
 REPEAT_WINDOW = 8
 
 # Java's \s is ASCII white space.
 _WORD = r"\S+"
-# A word of running prose: letters, no capital but the first, and at most one ordinary mark after it.
-_PLAIN_WORD = r"(?<!\S)[(\"“«¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’，、。-]*+[.,;:?!)\"”»]?(?!\S)"
+# A word of running prose has letters, no capital but the first, and at most one ordinary mark after them.
+_START_OF_OTHER_WORD = r"(?<!\S)(?![(\"“«¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’，、。-]*+[.,;:?!)\"”»]?(?!\S))\S"
+_SMALL_LETTERS_AND_SPACE = r"[\p{Ll}\s\p{Lo}\p{M}]+"
 
 
 def text_statistics(text: Column) -> Column:
@@ -25,46 +27,61 @@ def text_statistics(text: Column) -> Column:
     ``n_digits``, ``n_stops`` (full stops that end a word) and ``n_exclamations``.
     """
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def count(pattern: str, within: Column = text) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, parts: Column) -> Column:
+        hashes, lines, marks = parts["hashes"], parts["lines"], parts["marks"]
         columns = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= 3)),
-            "n_plain_words": occurrences(_PLAIN_WORD),
-            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_repeat_words": _repeat_words(words),
+            "n_plain_words": F.size(words) - count(_START_OF_OTHER_WORD),
+            "n_stutters": F.size(F.filter(hashes, lambda word, at: word == F.get(hashes, at - 1))),
+            "n_repeat_words": _repeat_words(words, hashes),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_symbols": occurrences("[#*$%&|<>]"),
-            "n_non_letters": occurrences(r"[^\p{L}\p{M}\s]"),
-            "n_capitals": occurrences(r"\p{Lu}"),
-            "n_digits": occurrences("[0-9]"),
-            "n_stops": occurrences(r"\.(?!\S)"),
-            "n_exclamations": occurrences("!"),
+            "n_symbols": count("[#*$%&|<>]", marks),
+            "n_non_letters": count(r"\P{L}", marks),
+            "n_capitals": count(r"\p{Lu}", marks),
+            "n_digits": count("[0-9]", marks),
+            "n_stops": count(r"\.(?!\S)"),
+            "n_exclamations": count("!", marks),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in columns.items()))
+        return F.struct(*(value.cast("bigint").alias(name) for name, value in columns.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(
-        F.regexp_extract_all(text, F.lit(_WORD), 0), lambda words: let(worded_lines, lambda lines: counts(words, lines))
-    )
+    def from_words(words: Column) -> Column:
+        # Most counts need only the words' hashes, or only the few characters that are not small letters.
+        parts = F.struct(
+            F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+            F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, "").alias("marks"),
+        )
+        return let(parts, lambda bound: counts(words, bound))
 
+    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), from_words)
 
-def _repeat_words(words: Column) -> Column:
-    """Hashes clear the many texts without a repeat. In the others, sorting brings equal windows together."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+def _repeat_words(words: Column, word_hashes: Column) -> Column:
+    """Hashes find the windows that may repeat, of which most texts have none. Their words then decide."""
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["key"] == F.get(in_order, at - 1)["key"]) | (entry["key"] == F.get(in_order, at + 1)["key"])
+    def doubled(hashes: Column, width: Column) -> Column:
+        kept = F.size(hashes) - width
+        return F.zip_with(
+            F.slice(hashes, 1, kept),
+            F.slice(hashes, width + 1, kept),
+            lambda first, second: first.bitwiseXOR(F.call_function("shiftrightunsigned", second, width)),
+        )
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def keyed(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
+
+    def starts_with_twins(entries: Column) -> Column:
+        def twins(ordered: Column) -> Column:
+            return F.filter(ordered, lambda each, at: each.key.isin(*(F.get(ordered, at + by).key for by in (-1, 1))))
+
+        return let(F.sort_array(entries), twins)["start"]
 
     def covered(starts: Column) -> Column:
         # The last start has no successor, and `least` skips the null.
@@ -72,13 +89,11 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
 
     def from_hashes(hashes: Column) -> Column:
-        def entry(digest: Column, at: Column) -> Column:
-            key = F.struct(digest.alias("digest"), F.array_join(window(at + 1), " ").alias("words"))
-            return F.struct(key.alias("key"), at.alias("start"))
-
-        exactly = let(let(F.sort_array(F.transform(hashes, entry)), repeated_starts), covered)
+        suspects = starts_with_twins(F.transform(hashes, keyed))
+        spelled = F.transform(suspects, lambda at: keyed(F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " "), at))
+        exactly = let(F.sort_array(starts_with_twins(spelled)), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exactly).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    widths = constant([1 << power for power in range(REPEAT_WINDOW.bit_length() - 1)], "array<int>")
+    window_hashes = F.aggregate(widths, word_hashes.cast("array<bigint>"), doubled)
     return F.when(F.size(words) > REPEAT_WINDOW, let(window_hashes, from_hashes)).otherwise(0)
