@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.operators.partitioning import broadcast_if_small
-from chartsift.storage.scratch import checkpoint
+from chartsift.operators.joins import lookup
+from chartsift.storage.scratch import checkpoint_in_loop
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,21 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[tuple[DataFrame, int]] = []
     edges = _simplified(edges)
     while node_bound := 2 * edges.count():
-        merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
+        merge = checkpoint_in_loop(_lowest_neighbours(edges, seed=len(merges)))
         merges.append((merge, node_bound))
-        names = broadcast_if_small(merge, node_bound)
-        edges = _simplified(_renamed(_renamed(edges, "a", names), "b", names))
+        edges = _simplified(_renamed(_renamed(edges, "a", merge, node_bound), "b", merge, node_bound))
 
     components, known_bound = merges.pop() if merges else (edges.toDF("node", "component"), 0)
     for merge, node_bound in reversed(merges):
-        components = checkpoint(_renamed(merge, "component", broadcast_if_small(components, known_bound)))
+        components = checkpoint_in_loop(_renamed(merge, "component", components, known_bound))
         known_bound = node_bound
     return components
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return checkpoint_in_loop(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -43,7 +42,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("lowest.id", "lowest.rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they merged into."""
-    joined = rows.join(merge.toDF(column, "merged"), column, "left")
+def _renamed(rows: DataFrame, column: str, merge: DataFrame, node_bound: int) -> DataFrame:
+    """Replace the nodes in ``column`` by what they merged into. A hub's rows are spread by their other column."""
+    joined = lookup(rows, merge.toDF(column, "merged"), node_bound, column, rows.drop(column).columns, "left")
     return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.operators.partitioning import fits_broadcast
+
 FILTER_WORDS_SETTING = "spark.chartsift.keyFilterWords"
 DEFAULT_FILTER_WORDS = 1 << 20
 
@@ -47,6 +49,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence
     return salted.join(copies.drop(_OTHER_KEY), _SALT, how).drop(_SALT)
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, table_rows: int, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on a non-null ``key``: by broadcast if the caller's bound on ``table_rows`` allows it, else salted."""
+    if fits_broadcast(rows.sparkSession, table_rows):
+        return rows.join(table.hint("broadcast"), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
 def _key_filter(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Column]:
     """The filter's table, and the condition on which a row that passes joins it."""
     words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))

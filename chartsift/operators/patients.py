@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.components import connected_components
+from chartsift.operators.joins import lookup
 from chartsift.schema import ENCOUNTER, PATIENT
 from chartsift.storage.scratch import checkpoint
 
@@ -19,10 +20,11 @@ def patient_groups(notes: DataFrame) -> DataFrame:
     # Linking everyone to the encounter's first patient connects the same ids as linking all pairs would.
     extremes = filings.dropna().groupBy(ENCOUNTER).agg(F.min(PATIENT).alias("a"), F.max(PATIENT).alias("last"))
     shared = checkpoint(extremes.where(F.col("a") != F.col("last")))
-    components = connected_components(filings.join(shared, ENCOUNTER).select("a", F.col(PATIENT).alias("b")))
+    ties = lookup(filings.dropna(), shared, shared.count(), ENCOUNTER, [PATIENT])
+    components = connected_components(ties.select("a", F.col(PATIENT).alias("b")))
 
     groups = checkpoint(components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size")))
-    linked = components.join(groups, "component").withColumnRenamed("node", PATIENT)
+    linked = lookup(components, groups, groups.count(), "component", ["node"]).withColumnRenamed("node", PATIENT)
     everyone = filings.select(PATIENT).distinct().join(linked, PATIENT, "left")
     return everyone.select(
         PATIENT, F.coalesce("first", PATIENT).alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")

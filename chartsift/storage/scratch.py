@@ -34,6 +34,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_in_loop(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but the result forgets the optimizer's estimate of its size.
+
+    The estimate of a join is the product of its sides'. Handed on from turn to turn, its number of digits grows
+    exponentially, until planning never ends.
+    """
+    spark, kept = rows.sparkSession, checkpoint(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(kept.rdd(), kept.schema()), spark)
+
+
 def store(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: it is compressed, and later reads skip the columns they do not need."""
     spark = rows.sparkSession
