@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from chartsift.llm.arrays import Words, binary_array, offsets_of, raw_bytes, text_blocks
 from chartsift.llm.documents import texts_of, type_of, whole_text
 from chartsift.llm.posting_lists import POSITION_TYPE, PostingLists, find_windows
-from chartsift.operators.joins import salted_join
-from chartsift.operators.partitioning import fits_broadcast
+from chartsift.operators.joins import lookup
 from chartsift.storage.scratch import checkpoint, store
 
 # The row of this term, which no word equals, lists a segment's documents or a query block's items.
@@ -74,10 +73,7 @@ class PositionalIndex:
         if window < 1 or slop < 0:
             raise ValueError("window must be positive, and slop must not be negative")
         queries, words = _query_postings(items, block_words)
-        if fits_broadcast(items.sparkSession, words):
-            wanted = self.postings.join(queries.hint("broadcast"), "term")
-        else:
-            wanted = salted_join(self.postings, queries, "term", ["segment"])
+        wanted = lookup(self.postings, queries, words, "term", ["segment"])
 
         def search_segment(group: pa.Table) -> pa.Table:
             return _search_segment(group, window, slop)
