@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.joins import lookup
+from chartsift.operators.partitioning import core_count
 from chartsift.storage.scratch import checkpoint_in_loop
 
+_ROWS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of an edge (``a``, ``b``) between different nodes, a ``component``: one of its members.
@@ -18,22 +21,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis", 2020). The merges are then composed from the last to the first.
     """
     merges: list[tuple[DataFrame, int]] = []
-    edges = _simplified(edges)
+    edges = checkpoint_in_loop(_simplified(edges))
     while node_bound := 2 * edges.count():
-        merge = checkpoint_in_loop(_lowest_neighbours(edges, seed=len(merges)))
+        merge = _kept(_lowest_neighbours(edges, seed=len(merges)), node_bound)
         merges.append((merge, node_bound))
-        edges = _simplified(_renamed(_renamed(edges, "a", merge, node_bound), "b", merge, node_bound))
+        for end in "ab":
+            edges = _renamed(edges, end, merge, node_bound)
+        edges = _kept(_simplified(edges), node_bound)
 
     components, known_bound = merges.pop() if merges else (edges.toDF("node", "component"), 0)
     for merge, node_bound in reversed(merges):
-        components = checkpoint_in_loop(_renamed(merge, "component", components, known_bound))
-        known_bound = node_bound
+        components, known_bound = _kept(_renamed(merge, "component", components, known_bound), node_bound), node_bound
     return components
 
 
+def _kept(rows: DataFrame, at_most: int) -> DataFrame:
+    """A checkpoint whose partitions become fewer as the graph shrinks, down to one per core."""
+    return checkpoint_in_loop(rows.coalesce(max(core_count(rows.sparkSession), at_most // _ROWS_PER_TASK)))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return checkpoint_in_loop(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
