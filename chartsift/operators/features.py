@@ -46,10 +46,13 @@ class FeatureTables(NamedTuple):
 
 
 class Search(NamedTuple):
-    """The feature tables, and per ``dataset`` the ``frequency`` with which the cleaning reported each ``pattern``."""
+    """All that one pass over both extracts gives."""
 
     tables: FeatureTables
+    # Per `dataset`, the `frequency` with which the cleaning reported each `pattern`.
     cleaning_tally: DataFrame
+    # Merged rows whose `count` adds up to the number of rows of `nlp_regex`, if there is one.
+    regex_counts: DataFrame | None = None
 
 
 def build_features(
@@ -93,13 +96,16 @@ def search_extracts(
     def apply_mode(hits: DataFrame) -> DataFrame:
         return under_every_label(hits, book) if label_mode == "all" else hits
 
-    def survey(notes: DataFrame, hits: Column) -> DataFrame:
+    def searched(notes: DataFrame, hits: Column) -> DataFrame:
         cleaned = clean_and_report(notes, book) if tally else without_reports(clean(notes, book))
         found = with_costly_column(cleaned, "hits", hits)
+        if not context:
+            return found
         # Hits stay nested, so that a note's text is stored once; and as Parquet, so that it is read back only once.
-        return store(found.withColumn(TEXT, F.when(_has_label(), F.col(TEXT))), "findings") if context else found
+        found = found.withColumn("has_label", F.exists(F.col("hits")[LABEL], F.isnotnull))
+        return store(found.withColumn(TEXT, F.when(F.col("has_label"), F.col(TEXT))), "findings")
 
-    at_index = survey(index_notes, of_column(hits_in, TEXT, book.labelled(), context=context))
+    at_index = searched(index_notes, of_column(hits_in, TEXT, book.labelled(), context=context))
     visit = [ENCOUNTER, "note_date"]
     index_facts = checkpoint(_facts(at_index, visit).groupBy(*visit, "rule_id", LABEL, "capture", "pattern").count())
     cohort = Cohort(labelled(index_facts))
@@ -110,7 +116,7 @@ def search_extracts(
     else:
         history = cohort.screen(historical_notes.where(counts)).withColumn("wanted", F.lit(True))
     search = of_column(hits_in, TEXT, book, context=context) if context else of_column(rules_in, TEXT, book)
-    in_history = survey(history, F.when(F.col("wanted"), search).otherwise(F.array()))
+    in_history = searched(history, F.when(F.col("wanted"), search).otherwise(F.array()))
     history_facts = _facts(in_history, [PATIENT, ENCOUNTER, "note_date"])
     history_facts = history_facts.withColumn(INDEX_ENCOUNTER, F.when(F.col("wanted"), F.col(INDEX_ENCOUNTER)))
     history_facts = checkpoint(merged_mentions(history_facts, "wanted", "rule_id", "pattern"))
@@ -121,12 +127,15 @@ def search_extracts(
         cohort.select(model_table(mentions)),
         index_table(apply_mode(index_facts)),
     )
-    if context:
-        members = cohort.select_notes(in_history.where(_has_label()))
-        nlp_regex = regex_table(apply_mode(unnest_hits(at_index)), apply_mode(unnest_hits(members)))
-        tables = tables._replace(nlp_regex=nlp_regex)
     reports = by_dataset(*(facts.select("pattern", "count").dropna() for facts in (index_facts, history_facts)))
-    return Search(tables, reports.groupBy("dataset", "pattern").agg(F.sum("count").alias("frequency")))
+    cleaning_tally = reports.groupBy("dataset", "pattern").agg(F.sum("count").alias("frequency"))
+    if not context:
+        return Search(tables, cleaning_tally)
+
+    members = cohort.select_notes(in_history.where("has_label"))
+    nlp_regex = regex_table(apply_mode(unnest_hits(at_index)), apply_mode(unnest_hits(members)))
+    regex_counts = labelled(union_all([apply_mode(index_facts), cohort.select(mentions)])).select("count")
+    return Search(tables._replace(nlp_regex=nlp_regex), cleaning_tally, regex_counts)
 
 
 def features_from_hits(index_hits: DataFrame, history_hits: DataFrame, history: DataFrame) -> FeatureTables:
@@ -199,10 +208,6 @@ def feature_matrix(tables: FeatureTables, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _has_label() -> Column:
-    return F.exists(F.col("hits")[LABEL], F.isnotnull)
-
-
 def _facts(found: DataFrame, details: Sequence[str]) -> DataFrame:
     """At least a row per note, with each hit and each reported ``pattern`` in one of them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartsift.operators.cohort import Cohort, cohort_ids
 from chartsift.operators.features import index_table, model_table
 from chartsift.operators.hits import annotate, matched_rules, with_rules
+from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, PATIENT
 from chartsift.sources.warehouse import Warehouse
 from chartsift.storage.tables import DELETED, MergeTable
@@ -45,13 +46,20 @@ def stream_nlp_positive(
     """Keep ``nlp_positive`` current as historical notes arrive. The index notes, and so the cohort, stand still."""
     site = Warehouse(spark, data_dir)
     book = site.rule_book()
+    rows = running_counts(site.stream("historical_notes"), Cohort.find(site.index_notes(), book), book)
+    run = StreamRun.at(spark, out_dir, "positive-stream", interval)
+    columns = f"{ENCOUNTER} bigint, {PATIENT} bigint, note_count bigint"
+    return run.upsert(rows, MergeTable(spark, run.path("nlp_positive"), columns, [ENCOUNTER, PATIENT])).drop(PATIENT)
+
+
+def running_counts(history: DataFrame, cohort: Cohort, book: RuleBook) -> DataFrame:
+    """``nlp_positive`` as one aggregate by encounter and patient, in which ``is_deleted`` retires a zero row."""
     identified = F.col(PATIENT).isNotNull() & F.col(INDEX_ENCOUNTER).isNotNull()
     # Every note feeds its encounter's zero row, which has no patient. A note that counts also feeds
     # its patient's row, and retires the zero row for good.
     patients = F.array_distinct(F.array(F.lit(None), F.when(F.col("counts"), F.col(PATIENT))))
-    cohort = Cohort.find(site.index_notes(), book)
     facts = (
-        with_rules(cohort.screen(site.stream("historical_notes")), book)
+        with_rules(cohort.screen(history), book)
         .withColumn("counts", identified & (F.size("rules") > 0))
         .select(F.col(INDEX_ENCOUNTER).alias(ENCOUNTER), F.explode(patients).alias(PATIENT), "counts", "note_date")
     )
@@ -60,7 +68,4 @@ def stream_nlp_positive(
     counted = facts.groupBy(ENCOUNTER, PATIENT).agg(
         F.size(dates).cast("bigint").alias("note_count"), (F.col(PATIENT).isNull() & F.bool_or("counts")).alias(DELETED)
     )
-    rows = cohort.select(counted, ENCOUNTER)
-    run = StreamRun.at(spark, out_dir, "positive-stream", interval)
-    columns = f"{ENCOUNTER} bigint, {PATIENT} bigint, note_count bigint"
-    return run.upsert(rows, MergeTable(spark, run.path("nlp_positive"), columns, [ENCOUNTER, PATIENT])).drop(PATIENT)
+    return cohort.select(counted, ENCOUNTER)

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ from chartsift.operators.features import cohort_model_table
 from chartsift.operators.hits import matched_rules
 from chartsift.operators.joins import FILTER_WORDS_SETTING
 from chartsift.operators.partitioning import SMALL_INPUT_SETTING
+from chartsift.plans.backfill import Backfill
 from chartsift.plans.features import nlp_index
 from chartsift.plans.notes import filter_history_window
+from chartsift.streaming.features import running_counts
 from tests.support import brute_force
 from tests.support.example import VISIT, historical_note, index_note
 from tests.support.jobs import all_jobs
@@ -100,15 +103,23 @@ def test_a_whole_run_reads_each_text_column_once(spark, small_site, monkeypatch)
     assert bag(search.cleaning_tally) == bag(JOBS["cleaning_audit"](spark, small_site.dir))
 
 
-def test_a_dominant_encounters_notes_are_shared_among_tasks(spark, small_site, tmp_path):
-    site = Site(tmp_path).copy(small_site, *RULE_TABLES).add("index_notes", [index_note(1, 100, "anxious")])
-    site.add("historical_notes", [historical_note(1, 100, 9, VISIT, "bullied") | {"note_id": n} for n in range(2000)])
-    tables = Warehouse(spark, site.dir)
+def test_a_dominant_encounters_notes_are_merged_first_or_shared_among_tasks(spark, small_site, tmp_path):
+    site = Site(tmp_path / "in").copy(small_site, *RULE_TABLES).add("index_notes", [index_note(1, -1, "anxious")])
+    site.add("historical_notes", [historical_note(1, -1, n, VISIT, "bullied") | {"note_id": n} for n in range(2000)])
+    index_notes, history = Warehouse(spark, site.dir).index_notes(), Warehouse(spark, site.dir).historical_notes()
     with settings(spark, NO_ADAPTIVE_HELP):
-        debugging = build_features(tables.index_notes(), tables.historical_notes(), site.book(), context=5).nlp_regex
+        debugging = build_features(index_notes, history, site.book(), context=5).nlp_regex
         for rows in (JOBS["select_cohort_notes"](spark, site.dir), debugging):
             assert largest_partition_share(rows) < 0.25
 
+        Backfill(spark, str(tmp_path / "out")).prepare(index_notes, history)
+        assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/data/*/notes/*.parquet")) < 500
+
+        plan = nodes(running_counts(history, Cohort(index_notes), site.book()))
+        (search,) = [place for place, (_, _, expressions) in enumerate(plan) if SEARCH in expressions]
+        after_search = [name for name, _, _ in plan[:search] if re.search("Exchange|Aggregate|Join", name)]
+        assert after_search[-1] == "ObjectHashAggregate"
+
 
 def test_a_small_input_is_searched_on_all_cores(spark, small_site):
     site = Warehouse(spark, small_site.dir)
