@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before it kept, and the folder of the corpus tables. All but the
-last return the columns of the documents.
+last return the columns of the documents, extra ones included. Texts that are null or have no letter go in the
+first stage, and all but one of repeated rows in the second. Nulls elsewhere are carried along, texts of any length
+are treated whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -34,11 +36,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags such as ``<EMAIL>``, and bring ``n_chars`` up to date."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by tags such as ``<EMAIL>``. ``n_chars`` changes by as much as the text's length."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    return redact_personal_data(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
