@@ -68,7 +68,6 @@ _WORDINGS = [
     ("apache-2", "compliance", "you may not use this file except in compliance with the ~"),
     ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor ~"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
-    ("gpl", "redistribute", "free software you can redistribute it and or modify it under the terms of the gnu gpl"),
     ("gpl", "copyleft", "the gnu general public ~ is a free copyleft ~"),
     ("gpl-1+", "either", "general public ~ as published by the free software foundation either #1 +later"),
     ("gpl-2+", "either", "gnu general public ~ as published by the free software foundation either #2"),

@@ -22,7 +22,7 @@ from chartsift.llm.quality_rules import weigh_quality
 from chartsift.llm.sharding import assign_shards
 from chartsift.llm.simhash import near_duplicate_groups
 from chartsift.llm.warc import read_archives, write_archives
-from chartsift.operators.partitioning import broadcast_if_small
+from chartsift.operators.joins import lookup, screen_by_keys
 from chartsift.storage import files
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -113,7 +113,9 @@ def quality_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:
     harmless, quality = F.col("toxic") == 0, F.col("quality")
     grade = F.when(~harmless, TOXIC).when(harmless & (quality == 0), JUNK).when(harmless & (quality == 1), CLEAN)
     ratings = labels.groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    rated = docs.select("doc_id", "text").join(broadcast_if_small(ratings, labels.count()), "doc_id")
+    # Even if the ratings are too many to broadcast, only the rated documents' text is shuffled.
+    candidates = screen_by_keys(docs.select("doc_id", "text"), F.col("doc_id"), labels.select("doc_id"))
+    rated = lookup(candidates.dropna(subset="doc_id"), ratings, labels.count(), "doc_id", ["text"])
     return grade_documents(docs, train_ordinal_model(rated), min_grade=CLEAN)
 
 

@@ -35,6 +35,7 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_end(spark, data_r
         (5003, f"{english[1]} {items[0][1]} {english[2]}"),
         (5004, " ".join(reversed(english[3].split())) + " made.up@example.org"),
     ]
+    planted = [(doc_id, text, None, len(text)) for doc_id, text in planted]
     corpus = write_corpus(tmp_path / "in", documents=[*rows, *planted, *ODD_ROWS], benchmark=items)
 
     docs = first = queries.read_table(spark, corpus, "documents")
