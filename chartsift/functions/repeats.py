@@ -56,7 +56,7 @@ def without_deep_repeats(regex: str) -> str | None:
         elif text == ")" and len(groups) > 1:
             closed = groups.pop()
         elif token["repeat"] and repeated and repeated.varies:
-            if text in "*+" and not regex[token.end() :].strip(")"):
+            if text in ("*", "+") and not regex[token.end() :].strip(")"):
                 text += "+"
             closed = _Group(True, repeated.depth * _most_repeats(text))
         groups[-1].varies |= text == "|" or bool(token["repeat"] and not re.fullmatch(r"\{\d+\}.?", text))

@@ -33,6 +33,7 @@ DIALECT_CASES = [
     (r"(?s)(?:.|x)+?b", "a\nb"),
     (r"(?x) (?: a | b )+ c  # not (a group", "ab c abc"),
     (r"x(?:ab|a)*", "xaabb xb"),
+    (r"x(?:ab|a)*+", "xaabb xb"),
     (r"\\Z\[", "\\Z["),
 ]
 
