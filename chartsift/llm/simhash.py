@@ -119,8 +119,9 @@ def drop_near_duplicates(
         host_reach=host_reach,
     )
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    rows = docs.select(identity().alias("identity"), F.struct("*").alias("row"))
-    return rows.join(firsts, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    # With keys of exactly the same type, one shuffle of the text serves both the merging of repeats and the join.
+    rows = docs.select(identity().cast(firsts.schema[0].dataType).alias("identity"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["identity"]).join(firsts.distinct(), "identity").select("row.*")
 
 
 def _at_anchors(distinct: DataFrame, reach: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for their own results and intermediate columns.
@@ -85,3 +86,13 @@ def spaced_words(text: str | None) -> list[str]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many exchanges carry a column, even inside a struct. Adaptive execution must be off."""
+
+    def below(node: JavaObject) -> int:
+        own = node.nodeName() == "Exchange" and f'"name":"{column}"' in node.schema().json()
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -7,8 +7,17 @@ import xxhash
 
 from chartsift.llm.queries import simhash_groups
 from chartsift.llm.simhash import drop_near_duplicates, link_fingerprints
-from tests.llm.corpus import ODD_ROWS, documents, given_rows, lower_ascii, prose, spaced_words, write_corpus
-from tests.support.sessions import bag
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    given_rows,
+    lower_ascii,
+    prose,
+    shuffles_of,
+    spaced_words,
+    write_corpus,
+)
+from tests.support.sessions import NO_ADAPTIVE_HELP, bag, settings
 
 
 def fingerprint_by_python(text):
@@ -55,7 +64,9 @@ def test_anchors_lose_no_link_and_invent_none(spark, max_distance, host_reach):
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, tmp_path):
     copies = list(enumerate(["One  TEXT, copied\nvery often", "one text, copied very often"] * 450))
     docs = documents(spark, tmp_path, [*copies, *ODD_ROWS])
-    kept = drop_near_duplicates(docs)
+    with settings(spark, NO_ADAPTIVE_HELP):
+        kept = drop_near_duplicates(docs)
+        assert shuffles_of(kept, "text") == 1
     assert kept.dtypes == docs.dtypes
     dropped = [(9002, ""), ODD_ROWS[2], (None, None), (9009, "a repeated row")]
     assert bag(kept.select("doc_id", "text")) == bag([copies[0], *ODD_ROWS]) - bag(dropped)
