@@ -52,4 +52,4 @@ class Cohort:
 
     def select_notes(self, screened: DataFrame, key: str = INDEX_ENCOUNTER) -> DataFrame:
         """Like ``select``, for notes that cannot be merged. A busy member's notes are shared among tasks."""
-        return salted_join(screened, self._ids.distinct().toDF(key), key, ["note_id"])
+        return salted_join(screened, self._ids.distinct().toDF(key), key, screened.columns)

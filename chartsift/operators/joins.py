@@ -15,7 +15,10 @@ DEFAULT_FILTER_WORDS = 1 << 20
 
 SALTS = 4096
 _SALT = "_chartsift_salt"
+_OTHER_SALT = "_chartsift_other_salt"
 _OTHER_KEY = "_chartsift_key"
+_HOT_KEY = "_chartsift_hot_key"
+_KEY_ROWS = "_chartsift_key_rows"
 _WORD = "_filter_word"
 _BITS = "_filter_bits"
 
@@ -38,15 +41,24 @@ def mark_by_keys(rows: DataFrame, name: str, key: Column, keys: DataFrame) -> Da
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``key``, null matching null, with each key's rows dealt out by ``spread_by``.
+    """Join ``rows`` to ``table`` on ``key``, null matching null, with a hot key's rows dealt out by ``spread_by``.
 
-    A row of ``table`` is copied only for the salts that its key has among ``rows``: up to ``SALTS`` times for a
-    hot key, once for a key with one row. ``rows`` are read twice, so they should be a scan or stored.
+    A key is hot if it has more than one in ``SALTS`` of the rows, so fewer than ``SALTS`` keys are broadcast at any
+    size. Only their rows of ``table`` are copied, at most ``SALTS`` times. The ``key`` of ``rows`` is read
+    beforehand, and no other column, so they should be a scan or stored.
     """
-    salted = rows.withColumn(_SALT, F.struct(F.col(key), F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).alias("salt")))
-    wanted = salted.select(_SALT).distinct()
-    copies = wanted.join(table.withColumnRenamed(key, _OTHER_KEY), F.col(_SALT)[key].eqNullSafe(F.col(_OTHER_KEY)))
-    return salted.join(copies.drop(_OTHER_KEY), _SALT, how).drop(_SALT)
+    counts = rows.groupBy(F.col(key).alias(_HOT_KEY)).agg(F.count("*").alias(_KEY_ROWS))
+    hot = counts.where(F.col(_KEY_ROWS) * SALTS > counts.agg(F.sum(_KEY_ROWS)).scalar()).hint("broadcast")
+    salts = F.least(F.coalesce(_KEY_ROWS, F.lit(1)), F.lit(SALTS))
+
+    def salted(side: DataFrame, name: str, salt: Column) -> DataFrame:
+        counted = side.join(hot, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
+        return counted.withColumn(name, salt).drop(_HOT_KEY, _KEY_ROWS)
+
+    dealt = salted(rows, _SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted(table, _OTHER_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).withColumnRenamed(key, _OTHER_KEY)
+    meet = F.col(key).eqNullSafe(F.col(_OTHER_KEY)) & (F.col(_SALT) == F.col(_OTHER_SALT))
+    return dealt.join(copies, meet, how).drop(_OTHER_KEY, _SALT, _OTHER_SALT)
 
 
 def lookup(

@@ -69,7 +69,7 @@ class Backfill:
         month_of = encounters.where(_in_months(changed)).select("encounter", MONTH)
         month_of = write_parquet(month_of, self._journal.path(inputs, "months"))
         # Each task writes one file, sorted so that Parquet's statistics let a reader skip the other months.
-        in_order = salted_join(notes, month_of, "encounter", [ENCOUNTER, "note_date"]).sortWithinPartitions(MONTH)
+        in_order = salted_join(notes, month_of, "encounter", _NOTE_FIELDS).sortWithinPartitions(MONTH)
         in_order.write.parquet(self._journal.path(inputs, "notes"))
 
         months = current | {month: {"folder": inputs, "digest": digests[month]} for month in changed}

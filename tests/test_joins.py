@@ -20,3 +20,15 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
         joined = salted_join(rows, table, "key", ["id"], "left")
         assert largest_partition_share(joined) < 0.25
         assert bag(joined) == bag((n, None, "hot") if n % 5 else (n, n, {5: "five"}.get(n)) for n in range(3000))
+
+
+def test_a_salted_join_reads_the_spreading_column_once_and_matches_cold_keys_too(spark, tmp_path):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000).otherwise(-1).alias("key")
+    spark.range(30_000).select(key, F.col("id").cast("string").alias("text")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    table = spark.range(-1, 2500).select(F.col("id").cast("int").alias("key"), F.explode(F.lit([1, 2])).alias("value"))
+    with settings(spark, NO_ADAPTIVE_HELP):
+        joined = salted_join(rows, table, "key", ["text"])
+        assert joined._jdf.queryExecution().executedPlan().toString().count("text:string") == 1
+        assert largest_partition_share(joined) < 0.25
+        assert bag(joined) == bag(rows.join(table, "key"))

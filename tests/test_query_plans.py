@@ -121,6 +121,18 @@ def test_a_dominant_encounters_notes_are_merged_first_or_shared_among_tasks(spar
         assert after_search[-1] == "ObjectHashAggregate"
 
 
+def test_a_dominant_encounters_notes_are_shared_among_tasks_even_without_note_ids(spark, small_site, tmp_path):
+    site = Site(tmp_path).copy(small_site, *RULE_TABLES).add("index_notes", [index_note(1, -1, "anxious")])
+    notes = [historical_note(1, -1, 7, VISIT, f"bullied {n} times") | {"note_id": None} for n in range(2000)]
+    site.add("historical_notes", notes)
+    index_notes, history = Warehouse(spark, site.dir).index_notes(), Warehouse(spark, site.dir).historical_notes()
+    with settings(spark, NO_ADAPTIVE_HELP):
+        debugging = build_features(index_notes, history, site.book(), context=5).nlp_regex
+        for rows in (JOBS["select_cohort_notes"](spark, site.dir), debugging):
+            assert largest_partition_share(rows) < 0.25
+            assert rows.select("note_text").distinct().count() == 2001
+
+
 def test_a_small_input_is_searched_on_all_cores(spark, small_site):
     site = Warehouse(spark, small_site.dir)
     for notes in (site.index_notes(), site.historical_notes()):
