@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.llm.arrays import ROW_BYTES, binary_array, count_within, offsets_of, text_blocks
+from chartsift.llm.bundles import Census, unbundled
 from chartsift.llm.documents import share, type_of, whole_text
 from chartsift.llm.tokenizing import ID_TYPE, TextEncoder
 from chartsift.operators.partitioning import core_count
@@ -47,14 +48,15 @@ def pack_documents(
     at a time. Documents are cut only every ``capacity`` ids, unless a pool would then waste more than
     ``max_padding`` of its sequences.
 
-    A null or empty text is the one id ``end_id``. Rows with null or repeated ids are each packed. Other
-    columns are ignored, and an empty table gives no piece.
+    A null or empty text is the one id ``end_id``. Rows with null or repeated ids are each packed, and a row that
+    is repeated very often is shared among tasks. Other columns are ignored, and an empty table gives no piece.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     spark = docs.sparkSession
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES)).first()[0] or 0
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("lot", F.xxhash64("doc_id", "text"))
+    census = Census.take(texts, "lot", F.octet_length("text").cast("bigint") + ROW_BYTES, task_bytes)
+    size = census.total_bytes
     tasks = max(1, min(core_count(spark), 4 * size // pool_bytes), math.ceil(size / task_bytes))
     encoder = share(spark, TextEncoder(tokenizer_file))
     ending = np.array([end_id], ID_TYPE)
@@ -80,15 +82,11 @@ def pack_documents(
             )
             next_sequence += int(sequence.max()) + 1
 
-    lot = F.xxhash64("doc_id", "text")
-    return (
-        texts.repartition(tasks, lot)
-        .sortWithinPartitions(lot)
-        .mapInArrow(
-            pack_partition,
-            f"doc_id {type_of(docs, 'doc_id')}, start bigint, length bigint, ids binary, doc_tokens bigint,"
-            " sequence_id bigint, offset bigint",
-        )
+    dealt = census.bundled(texts).repartition(tasks, F.col("lot").bitwiseXOR(F.col("bundle")))
+    return unbundled(dealt.sortWithinPartitions("lot")).mapInArrow(
+        pack_partition,
+        f"doc_id {type_of(docs, 'doc_id')}, start bigint, length bigint, ids binary, doc_tokens bigint,"
+        " sequence_id bigint, offset bigint",
     )
 
 

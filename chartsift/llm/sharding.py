@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.expressions import constant
 from chartsift.operators.partitioning import broadcast_if_small
+from chartsift.storage.scratch import checkpoint
 
 _RUN_COLUMNS = ("arc", "slice", "first_rank", "end_rank", "shard", "first_slot")
 
@@ -35,8 +36,8 @@ def assign_shards(
 
     Documents take their turn arc by arc, so the walk needs only the count of each arc, and the documents are
     shuffled once, to be numbered within theirs. An arc with more than ``rows_per_task`` rows, such as that of a
-    hot key, is sliced by id, and also by text if the ids are too alike. So text is normally read only once, but
-    ``docs`` must give the same rows each time they are read.
+    hot key, is sliced by id, by text too if the ids are too alike, and by a stored running number if even the
+    texts are. So text is normally read only once, but ``docs`` must give the same rows each time they are read.
 
     Null is a key like any other, and repeated rows each get a slot. Columns named ``shard`` or ``slot`` are
     replaced; all others, texts of any length included, are carried along. An empty table stays empty.
@@ -114,8 +115,7 @@ def _sliced(placed: DataFrame, arc_count: int, rows_per_task: int) -> tuple[Data
     slices = [max(1, math.ceil(arcs.get(arc, 0) / rows_per_task)) for arc in range(arc_count)]
     slice_count = constant(slices, "array<int>")[F.col("arc")]
     whole = [(arc, 0, rows) for arc, rows in arcs.items() if slices[arc] == 1]
-    for lot in ("id_lot", "lot"):
-        sliced = placed.withColumn("slice", F.pmod(lot, slice_count))
+    for sliced in _slicings(placed, slice_count):
         crowded = sliced.where(slice_count > 1).groupBy("arc", "slice").count()
         parts = list(map(tuple, crowded.collect())) if len(whole) < len(arcs) else []
         if all(rows <= 2 * rows_per_task for _, _, rows in parts):
@@ -123,6 +123,15 @@ def _sliced(placed: DataFrame, arc_count: int, rows_per_task: int) -> tuple[Data
     return sliced, whole + parts
 
 
+def _slicings(placed: DataFrame, slice_count: Column) -> Iterator[DataFrame]:
+    """Ever costlier ways to give each row a ``slice``. The last splits even rows that are equal in every column."""
+    for lot in ("id_lot", "lot"):
+        yield placed.withColumn("slice", F.pmod(lot, slice_count))
+    by_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slice_count)
+    crowded = checkpoint(placed.where(slice_count > 1).withColumn("slice", by_number))
+    yield placed.where(slice_count == 1).withColumn("slice", F.lit(0)).union(crowded)
+
+
 def _count_below(points: list[int], position: Column) -> Column:
     """Binary search in a sorted literal."""
     in_order = constant(points, "array<bigint>")

@@ -95,7 +95,7 @@ def near_duplicate_groups(
     null id never names a group unless the group has no other. Other columns are ignored, and an empty table
     gives no row.
     """
-    prints = checkpoint(fingerprint_documents(docs, shingle_words))
+    prints = checkpoint(fingerprint_documents(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each row fans out widely, so adaptive execution must not merge these small partitions.
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).repartition(tasks))
@@ -105,7 +105,7 @@ def near_duplicate_groups(
     members = checkpoint(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, names, "component", ["fingerprint"]).select("fingerprint", "component_id")
-    return salted_join(prints, named, "fingerprint", ["doc_id"])
+    return salted_join(prints, named, "fingerprint", ["row"]).drop("row")
 
 
 def drop_near_duplicates(

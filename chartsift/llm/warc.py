@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chartsift.llm.bundles import Census, unbundled
 from chartsift.llm.warc_records import Record, compress, decode_records, encode_record, message, parse_headers
 from chartsift.operators.joins import salted_join
 from chartsift.operators.partitioning import core_count
@@ -27,6 +28,7 @@ _NO_TIME = "1970-01-01T00:00:00Z"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS_PER_BATCH = 1000
+_HEADER_BYTES = 512
 
 _CAPTURE = pa.schema(
     {
@@ -60,9 +62,9 @@ def write_archives(
     response record and the others become revisit records that point to it. The ids are kept in the extension
     fields ``WARC-Page-ID`` and ``WARC-Refers-To-Page-ID``. A file stands for about ``archive_bytes`` of pages.
 
-    Copies are found from digests alone. The pages themselves are shuffled once, on a key that a much-copied
-    payload does not skew. Spark writes the files, so the cluster's file systems, credentials and commit
-    protocol apply, and a lost task leaves no half archive.
+    Copies are found from digests alone. The pages themselves are shuffled once, on a key that neither a
+    much-copied payload nor a much-repeated row skews. Spark writes the files, so the cluster's file systems,
+    credentials and commit protocol apply, and a lost task leaves no half archive.
 
     Null html is an empty payload, a null URL is ``about:blank``, and a missing time is the epoch. Null ids
     rank last, ties are settled by a digest of the row, and of repeated rows only one is the response. Other
@@ -72,11 +74,15 @@ def write_archives(
     folder = output_folder(spark, folder, "archives")
     captures = _captures(pages, time_column)
     heads = store(captures.withColumn("size", F.length("payload").cast("bigint")).drop("payload"), "payloads")
-    size = heads.agg(F.sum(F.col("size") + F.octet_length("url") + 512)).first()[0] or 0
+    census = Census.take(heads, "capture", F.col("size") + F.octet_length("url") + _HEADER_BYTES, archive_bytes)
+    size = census.total_bytes
     archives = max(1, min(core_count(spark), size >> 20), math.ceil(size / archive_bytes))
 
+    # Each bundle of a repeated row counts as a capture of its own, whose copies are numbered from 0.
+    own_name = F.concat_ws("+", "capture", F.nullif("bundle", F.lit(0)))
+    captures, heads = (census.bundled(rows).withColumn("capture", own_name) for rows in (captures, heads))
     records = (
-        captures.repartition(archives, "capture")
+        unbundled(captures.repartition(archives, "capture"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy("capture")) - 1)
         .join(_originals(heads, min_revisit_bytes), "capture", "left")
         .mapInArrow(_encode_batches, "value binary")
@@ -116,7 +122,7 @@ def _originals(heads: DataFrame, min_bytes: int) -> DataFrame:
     """For each ``capture`` whose payload occurs more than once, the ``original`` that stores it."""
     large = heads.where(F.col("size") >= min_bytes)
     first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "capture", "url", "date"))
-    repeated = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    repeated = large.groupBy("digest").agg(first.alias("original"), F.sum("copies").alias("rows")).where("rows > 1")
     members = salted_join(large.select("capture", "digest"), repeated, "digest", ["capture"])
     return members.select("capture", "original").distinct()
 

@@ -28,6 +28,17 @@ def fingerprint_by_python(text):
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > shingles.total())
 
 
+def groups_by_python(rows):
+    prints = [(doc_id, fingerprint_by_python(text)) for doc_id, text in rows]
+    groups = [{at} for at in range(len(prints))]
+    for a, b in combinations(range(len(prints)), 2):
+        if (prints[a][1] ^ prints[b][1]).bit_count() <= 2:
+            merged = groups[a] | groups[b]
+            for at in merged:
+                groups[at] = merged
+    return [(doc_id, value, min(prints[at][0] for at in group)) for (doc_id, value), group in zip(prints, groups)]
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, data_root, tmp_path):
     chance = random.Random(8)
     rows = [*given_rows(data_root, "documents", "doc_id", "text", scale="sf0.001"), *ODD_ROWS[:11]]
@@ -36,15 +47,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, data_root, tmp_path):
         words[chance.randrange(len(words))] = "edited"
         rows.append((doc_id, " ".join(words)))
 
-    prints = [(doc_id, fingerprint_by_python(text)) for doc_id, text in rows]
-    groups = [{at} for at in range(len(prints))]
-    for a, b in combinations(range(len(prints)), 2):
-        if (prints[a][1] ^ prints[b][1]).bit_count() <= 2:
-            merged = groups[a] | groups[b]
-            for at in merged:
-                groups[at] = merged
-    assert any(len({prints[at][1] for at in group}) > 5 for group in groups)
-    expected = [(n, f"{value:016x}", min(prints[at][0] for at in group)) for (n, value), group in zip(prints, groups)]
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups_by_python(rows)]
+    assert max(Counter(first for _, first in {row[1:] for row in expected}).values()) > 5
     assert bag(simhash_groups(spark, write_corpus(tmp_path, documents=rows))) == bag(expected)
 
 
