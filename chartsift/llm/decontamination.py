@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartsift.llm.documents import identity
 from chartsift.llm.positional_index import PositionalIndex
-from chartsift.operators.partitioning import broadcast_if_small
+from chartsift.operators.joins import mark_by_keys
+from chartsift.operators.partitioning import fits_broadcast
 from chartsift.storage.scratch import checkpoint
 
 
@@ -43,11 +44,19 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, *, window: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, slop: int = 0) -> DataFrame:
-    """The rows, with all their columns, in which no window of a benchmark item occurs; see ``contamination``."""
+    """The rows, with all their columns, in which no window of a benchmark item occurs; see ``contamination``.
+
+    No text is shuffled if the contaminated rows' ids fit a broadcast. Otherwise a Bloom filter of them clears most
+    rows where they are read, and only the others are shuffled to be checked exactly.
+    """
     index = PositionalIndex.build(docs.select(identity().alias("doc_id"), "text"))
     leaks = checkpoint(index.search(benchmark, window=window, slop=slop).select("doc_id").distinct())
     rows = docs.select(identity().alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(leaks), "doc_id", "left_anti").select("row.*")
+    if fits_broadcast(docs.sparkSession, leaks.count()):
+        return rows.join(leaks.hint("broadcast"), "doc_id", "left_anti").select("row.*")
+    marked = mark_by_keys(rows, "suspect", F.col("doc_id"), leaks)
+    cleared = marked.where("suspect").join(leaks, "doc_id", "left_anti")
+    return marked.where("not suspect").union(cleared).select("row.*")
 
 
 def _covered(spans: Column) -> Column:

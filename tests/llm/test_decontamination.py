@@ -7,6 +7,7 @@ import pytest
 from chartsift.llm.decontamination import contamination, drop_contaminated
 from chartsift.llm.positional_index import PositionalIndex
 from chartsift.llm.queries import benchmark_overlap
+from chartsift.operators.joins import FILTER_WORDS_SETTING
 from tests.llm.corpus import ODD_ROWS, alphanumeric_words, documents, given_rows, write_corpus
 from tests.support.sessions import AS_IF_LARGE, bag, settings
 
@@ -88,8 +89,17 @@ def test_an_interrupted_passage_is_near_but_not_hit(spark, tmp_path):
     assert found == (1, 6, 0, [], 5, [(1, 6, 7, False)])
 
 
-def test_only_the_contaminated_rows_are_dropped_even_if_ids_repeat(spark, tmp_path):
+@pytest.mark.parametrize("chosen", [{}, AS_IF_LARGE], ids=["broadcast", "screened"])
+def test_only_the_contaminated_rows_are_dropped_even_if_ids_repeat(spark, tmp_path, chosen):
     docs = documents(spark, tmp_path, ODD_ROWS)
     items = spark.createDataFrame([(1, "another text"), (2, "without an id")], ITEM_COLUMNS)
     leaks = docs.where("text like 'another%' or text like '%without%'")
-    assert bag(drop_contaminated(docs, items)) == bag(docs) - bag(leaks)
+    with settings(spark, chosen):
+        assert bag(drop_contaminated(docs, items)) == bag(docs) - bag(leaks)
+
+
+def test_clean_rows_that_a_saturated_screen_suspects_are_kept(spark, tmp_path):
+    docs = documents(spark, tmp_path, [(n, "a leaked answer" if n % 2 else "clean words") for n in range(400)])
+    items = spark.createDataFrame([(1, "leaked answer")], ITEM_COLUMNS)
+    with settings(spark, AS_IF_LARGE | {FILTER_WORDS_SETTING: "1"}):
+        assert bag(drop_contaminated(docs, items)) == bag(docs.where("doc_id % 2 = 0"))
