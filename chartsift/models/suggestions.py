@@ -7,19 +7,22 @@ label; any other takes the label that its patients have most often beyond chance
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartsift.functions.expressions import let
 from chartsift.functions.matching import rules_in
 from chartsift.operators.cleaning import clean
 from chartsift.operators.frames import first_rows, with_costly_column
 from chartsift.operators.hits import annotate
 from chartsift.operators.joins import screen_by_keys
-from chartsift.operators.partitioning import broadcast_if_small
+from chartsift.operators.partitioning import broadcast_if_small, spread
 from chartsift.rules import RuleBook
 from chartsift.schema import LABEL, PATIENT, TEXT
 from chartsift.sources.warehouse import Warehouse
-from chartsift.storage.scratch import checkpoint
+from chartsift.storage.scratch import checkpoint, store
 
 _CLAUSE_ENDS = ".,;:!?"
 _TOKEN = rf"(?U)\w+|[{_CLAUSE_ENDS}]"
@@ -52,7 +55,9 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
         lift: how many times more often than usual its patients have the label.
         pattern: a pattern for the rule file.
     """
-    hits = annotate(notes, book.labelled(), context=_CONTEXT).select(
+    # What a patient's notes say counts once however often they say it. Both passes read the same cleaned text.
+    cleaned = store(clean(notes.select(PATIENT, TEXT).distinct(), book), "cleaned-notes")
+    hits = annotate(cleaned, replace(book.labelled(), cleaner=_unchanged), context=_CONTEXT).select(
         PATIENT,
         LABEL,
         F.array_join(_tokens(F.col("capture")), " ").alias("wording"),
@@ -63,7 +68,7 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
     frames = hits.groupBy(*_FRAME).agg(F.count("*").alias("hits"), F.count_distinct("wording").alias("wordings"))
     frames = checkpoint(frames.where((F.col("wordings") >= _MIN_VARIETY) & ~F.col("lead").rlike(r"(^|[.!?])$")))
 
-    fills = checkpoint(_fills(notes, book, frames))
+    fills = checkpoint(_fills(cleaned, book, frames))
     known = hits.select(F.col("wording").alias("suggestion")).distinct()
     phrases = _without_fragments(checkpoint(_hit_like_phrases(fills, frames).join(known, "suggestion", "left_anti")))
     affinities = _affinities(fills.join(broadcast_if_small(phrases), "suggestion", "left_semi"), hits)
@@ -80,36 +85,59 @@ def suggest_terms(notes: DataFrame, book: RuleBook, per_label: int = 10) -> Data
     )
 
 
+def _unchanged(text: Column) -> Column:
+    return text
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
-def _fills(notes: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
+def _clauses(tokens: Column) -> Column:
+    """An array per clause: the two tokens before it, or nulls, then its words and the mark that ends it."""
+
+    def is_end(at: Column) -> Column:
+        return F.coalesce(F.lit(_CLAUSE_ENDS).contains(F.get(tokens, at)), F.lit(True))
+
+    def cut_at(ends: Column) -> Column:
+        def clause(end: Column, number: Column) -> Column:
+            first = F.coalesce(F.get(ends, number - 1), F.lit(-1)) - 1
+            return F.transform(F.sequence(first, F.least(end, F.size(tokens) - 1)), lambda at: F.get(tokens, at))
+
+        return F.transform(ends, clause)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(tokens)), is_end), cut_at)
+
+
+def _fills(cleaned: DataFrame, book: RuleBook, frames: DataFrame) -> DataFrame:
     """Distinct patient, frame and ``suggestion``: the shortest run of words that fills the frame and has no hit."""
-    frame_table = broadcast_if_small(frames)
-    tokenized = with_costly_column(clean(notes, book), "tokens", _tokens(F.col(TEXT)))
-    tokenized = with_costly_column(tokenized, "ends", F.transform("tokens", lambda token: token.isin(*_CLAUSE_ENDS)))
-    places = tokenized.select(PATIENT, "tokens", "ends", F.posexplode("tokens").alias("at", "token"))
+    # A token is seen beside its own clause only. Beside its whole note, a note would cost the square of its length.
+    clauses = spread(cleaned).select(PATIENT, F.explode(let(_tokens(F.col(TEXT)), _clauses)).alias("tokens"))
+    places = clauses.select("*", F.posexplode("tokens").alias("at", "token"))
 
-    # Screens pick the few tokens that can open or close a frame, and those are merged before anything is joined.
+    # A screen picks the few tokens that can open a frame before anything is joined.
     lead = F.concat_ws(" ", F.get("tokens", F.col("at") - 1), "token")
-    to_clause_end = F.array_position(F.array_append(F.slice("ends", F.col("at") + 2, F.size("ends")), True), True)
-    rest = F.slice("tokens", F.col("at") + 2, to_clause_end).alias("rest")
-    clauses = screen_by_keys(places, lead, frames.select("lead")).select(PATIENT, lead.alias("lead"), rest)
-    followers = clauses.select("*", F.posexplode("rest").alias("length", "follower"))
+    rest = F.slice("tokens", F.col("at") + 2, F.size("tokens")).alias("rest")
+    openings = screen_by_keys(places, lead, frames.select("lead")).select(PATIENT, lead.alias("lead"), rest)
+    followers = frames.groupBy("lead").agg(F.collect_list("follower").alias("followers"))
+    openings = openings.join(broadcast_if_small(followers, frames.count()), "lead")
+
+    later = F.slice("rest", 2, F.size("rest"))
+    lengths = F.transform(F.array_intersect("followers", later), lambda follower: F.array_position(later, follower))
     fills = (
-        screen_by_keys(followers, F.struct(*_FRAME), frames.select(F.struct(*_FRAME).alias("frame")))
-        .distinct()
-        .withColumn("suggestion", F.array_join(F.slice("rest", 1, F.col("length")), " "))
+        with_costly_column(openings, "length", F.array_min(lengths).cast("int"))
+        .select(
+            PATIENT,
+            "lead",
+            F.get("rest", F.col("length")).alias("follower"),
+            F.array_join(F.slice("rest", 1, F.col("length")), " ").alias("suggestion"),
+            F.array_join("rest", " ").alias("clause"),
+        )
         .where(F.col("suggestion").rlike(r"\A[\p{L} ]+\z"))
-        .join(frame_table, _FRAME, "left_semi")
-        .groupBy(PATIENT, "lead", "rest")
-        .agg(F.min(F.struct("suggestion", "follower")).alias("shortest"))
-        .select(PATIENT, "lead", "rest", "shortest.*")
+        .distinct()
     )
     # Words that lead up to a hit, as in "nausea on <drug>", need no rule of their own.
-    clause = F.array_join("rest", " ")
-    is_matched = F.size(rules_in(clause, book)) > 0
+    is_matched = F.size(rules_in(F.col("clause"), book)) > 0
     unmatched = with_costly_column(fills, "is_matched", is_matched).where(~F.col("is_matched"))
     return unmatched.select(PATIENT, "suggestion", *_FRAME).distinct()
 

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Timer
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def deadline(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Make the jobs that are still running after that time fail."""
+    timer = Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+
+
 def bag(rows: DataFrame | Iterable[Iterable[object]]) -> Counter:
     """Rows as a multiset, with floating-point noise removed."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
