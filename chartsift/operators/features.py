@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -15,6 +16,7 @@ from chartsift.operators.cohort import Cohort
 from chartsift.operators.frames import by_dataset, union_all, with_costly_column
 from chartsift.operators.history import drop_own_encounter, in_window, is_own_encounter
 from chartsift.operators.hits import labelled, matched_rules, under_every_label, unnest_hits
+from chartsift.operators.partitioning import core_count, task_bytes
 from chartsift.rules import RuleBook
 from chartsift.schema import ENCOUNTER, INDEX_ENCOUNTER, LABEL, PATIENT, TEXT
 from chartsift.storage.scratch import checkpoint, store
@@ -22,6 +24,10 @@ from chartsift.storage.scratch import checkpoint, store
 _STACKED_COLUMNS = ("table_name", ENCOUNTER, "note_date", LABEL, "text_string", "note_count")
 _REGEX_NOTE_COLUMNS = ("note_id", PATIENT, INDEX_ENCOUNTER, ENCOUNTER, "note_date", "start_date", "end_date", TEXT)
 _REGEX_HIT_COLUMNS = ("rule_id", "hit_pos", "concept", "term", "capture", "precontext", "postcontext", LABEL)
+# About what a row of `nlp_regex` takes beside its note and its contexts.
+_REGEX_FIELD_BYTES = 160
+# Tasks get near-equal shares only if each share is made of many pieces.
+_PIECES_PER_TASK = 32
 
 
 class FeatureTables(NamedTuple):
@@ -93,6 +99,8 @@ def search_extracts(
     if label_mode not in ("last", "all"):
         raise ValueError(f"label_mode must be 'last' or 'all', not {label_mode!r}")
 
+    has_label = F.col("regex_rows") > 0
+
     def apply_mode(hits: DataFrame) -> DataFrame:
         return under_every_label(hits, book) if label_mode == "all" else hits
 
@@ -102,8 +110,9 @@ def search_extracts(
         if not context:
             return found
         # Hits stay nested, so that a note's text is stored once; and as Parquet, so that it is read back only once.
-        found = found.withColumn("has_label", F.exists(F.col("hits")[LABEL], F.isnotnull))
-        return store(found.withColumn(TEXT, F.when(F.col("has_label"), F.col(TEXT))), "findings")
+        found = found.withColumn("regex_rows", F.size(F.array_compact(F.col("hits")[LABEL])))
+        found = found.withColumn("row_bytes", F.octet_length(TEXT).cast("bigint") + 2 * context + _REGEX_FIELD_BYTES)
+        return store(found.withColumn(TEXT, F.when(has_label, F.col(TEXT))), "findings")
 
     at_index = searched(index_notes, of_column(hits_in, TEXT, book.labelled(), context=context))
     visit = [ENCOUNTER, "note_date"]
@@ -132,8 +141,9 @@ def search_extracts(
     if not context:
         return Search(tables, cleaning_tally)
 
-    members = cohort.select_notes(in_history.where("has_label"))
-    nlp_regex = regex_table(apply_mode(unnest_hits(at_index)), apply_mode(unnest_hits(members)))
+    visits = _deal_by_bytes(at_index.where(has_label), _regex_bytes(at_index))
+    members = _deal_by_bytes(cohort.select_notes(in_history.where(has_label)), _regex_bytes(in_history))
+    nlp_regex = regex_table(apply_mode(unnest_hits(visits)), apply_mode(unnest_hits(members)))
     regex_counts = labelled(union_all([apply_mode(index_facts), cohort.select(mentions)])).select("count")
     return Search(tables._replace(nlp_regex=nlp_regex), cleaning_tally, regex_counts)
 
@@ -208,6 +218,30 @@ def feature_matrix(tables: FeatureTables, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _regex_bytes(found: DataFrame) -> int:
+    """About how much of ``nlp_regex`` the stored findings make. Their text is not read for this."""
+    return found.agg(F.sum(F.col("regex_rows") * F.col("row_bytes"))).first()[0] or 0
+
+
+def _deal_by_bytes(found: DataFrame, total_bytes: int) -> DataFrame:
+    """Deal notes out to as many tasks as their rows of ``nlp_regex`` need, which take about ``total_bytes``.
+
+    Every hit repeats its note, so the size of the notes says little about that of the table. The hits of a long
+    note are shared among tasks in pieces, and its text is shuffled once per piece instead of once per hit.
+    """
+    spark = found.sparkSession
+    share = task_bytes(spark)
+    if total_bytes <= share:
+        return found
+    length = F.ceil(share / _PIECES_PER_TASK / F.col("row_bytes")).cast("int")
+    pieces = (
+        found.withColumn("hits", F.filter("hits", lambda hit: hit[LABEL].isNotNull()))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("regex_rows"), length)))
+        .withColumn("hits", F.slice("hits", F.col("first"), length))
+    )
+    return pieces.drop("first").repartition(max(core_count(spark), math.ceil(total_bytes / share)))
+
+
 def _facts(found: DataFrame, details: Sequence[str]) -> DataFrame:
     """At least a row per note, with each hit and each reported ``pattern`` in one of them.
 

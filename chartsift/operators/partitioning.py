@@ -13,6 +13,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 SMALL_INPUT_SETTING = "spark.chartsift.smallInputBytesPerCore"
 DEFAULT_SMALL_INPUT_BYTES = 128 * 1024 * 1024
 
+# One task reads a whole CSV file whose values may span lines, so a task should not write much more than this.
+TASK_BYTES_SETTING = "spark.chartsift.outputBytesPerTask"
+DEFAULT_TASK_BYTES = 64 * 1024 * 1024
+
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     """Whether a table of that many narrow rows may be sent to every executor."""
@@ -49,5 +53,10 @@ def is_small_input(rows: DataFrame) -> bool:
     return 0 < size < limit and files.count_inputs(rows) < core_count(spark)
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """About how much of a bulky table one task should produce."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism

@@ -22,6 +22,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A value may span lines, so one task has to read a whole file.
+_CSV_FILE_ROWS = 1_000_000
 
 Result = TypeVar("Result")
 
@@ -32,7 +34,7 @@ def new_stamp() -> str:
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> DataFrame:
     """Write a folder of CSV files with headers, and return the rows as stored."""
-    rows.write.options(**_CSV_OPTIONS).csv(folder, sep=separator)
+    rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_FILE_ROWS).csv(folder, sep=separator)
     return read_csv(rows.sparkSession, folder, rows.schema, separator)
 
 

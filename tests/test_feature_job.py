@@ -10,11 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 from chartsift import CleaningStep, Database, Destination, InputError, Rule, cli, python_cleaner, run_feature_job
+from chartsift.operators.partitioning import TASK_BYTES_SETTING
 from chartsift.sources.database import TableExistsError
 from chartsift.storage.outputs import write_csv
 from tests.support import example
 from tests.support.example import BOOK
-from tests.support.sessions import bag
+from tests.support.sessions import bag, settings
 
 EXPECTED = [bag(example.POSITIVE), bag(example.MODEL), bag(example.INDEX)]
 NAMES = {"nlp_positive": "positive", "nlp_model": "model", "nlp_index": "mentions"}
@@ -85,6 +86,18 @@ def test_the_log_has_counts_but_no_text_and_no_connection_string(spark, sources,
     assert not re.search("divorce|depressed|secret|jdbc", caplog.text + repr(destination))
 
 
+def test_a_long_notes_hits_are_shared_among_files_of_bounded_size(spark, tmp_path):
+    # A made-up note whose 600 labelled hits make 6 MB of the debugging table in each extract.
+    text, share = "depressed anxious " * 600, 500_000
+    visits = pd.DataFrame([example.index_note(1, 1, text)])
+    history = pd.DataFrame([example.historical_note(1, 1, 2, example.VISIT, text)] * 2)
+    with settings(spark, {TASK_BYTES_SETTING: str(share)}):
+        run = run_feature_job(spark, visits, history, BOOK, Destination(str(tmp_path)), context=4)
+    assert max(file.stat().st_size for file in tmp_path.glob("*/nlp_regex_*/*.csv")) < 1.5 * share
+    written = run.tables.nlp_regex.select("is_index", "hit_pos", "note_text")
+    assert bag(written) == bag((is_index, hit, text) for is_index in (1, 0, 0) for hit in range(600))
+
+
 def test_from_database_to_database_without_cutting_text(spark):
     source, long_text = new_database(), "safety plan " + "é" * 50_000
     visits = [example.index_note(1, 1, long_text), example.index_note(1, None, "safety plan"), *example.INDEX_NOTES]

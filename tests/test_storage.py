@@ -92,3 +92,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_one_task_writes_many_rows_as_several_csv_files(spark, tmp_path):
+    stored = write_csv(spark.range(0, 1_000_001, 1, 1), str(tmp_path / "out"))
+    assert len(stored.inputFiles()) == 2
+    assert stored.count() == 1_000_001
